@@ -143,3 +143,70 @@ BRONZE_MODELS = {
     "stg_employees": ("employee", stg_employees),
     "stg_state_census": ("state_census", stg_state_census),
 }
+
+
+# Reference SQL of the bronze models, for checking the DataFrame code with a
+# second engine (DuckDB) over the raw tables registered under their names.
+# Each constant is a list of common table expressions named like the models;
+# a query's reference SQL starts with ``WITH`` and one of these lists.
+def _sql_date(c: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim({c}), '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') THEN try_cast(trim({c}) AS DATE) END"
+
+
+def _sql_whole(c: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN try_cast(trim({c}) AS BIGINT) END"
+
+
+def _sql_decimal(c: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
+        f"THEN try_cast(trim({c}) AS DOUBLE) END"
+    )
+
+
+def _sql_account_columns() -> str:
+    parts = []
+    for _, p, id_col in PRODUCTS:
+        parts.append(
+            f"{id_col}, {_sql_date(p + '_open_date')} AS {p}_open_date, {_sql_date(p + '_closed_date')} AS {p}_closed_date, "
+            f"{p}_balance, {p}_status, {p}_default = 'Y' AS {p}_is_defaulted"
+        )
+    return ", ".join(parts)
+
+
+def _sql_payments(table: str, id_col: str) -> str:
+    return (
+        f"SELECT {id_col}, {_sql_date('payment_date')} AS payment_date, payment_amount, "
+        f"{_sql_date('payment_due_date')} AS payment_due_date, delinquent_payment = 'Y' AS is_delinquent, balance, loaded_at "
+        f"FROM {table}"
+    )
+
+
+BRONZE_SQL = f"""
+stg_customers AS (
+  SELECT custkey, first_name, last_name, street, city, state, postcode, country, phone,
+         {_sql_date('dob')} AS date_of_birth, gender, married = 'Y' AS is_married, ssn,
+         paycheck_dd = 'Y' AS has_direct_deposit, estimated_income, fico,
+         {_sql_date('registration_date')} AS registration_date
+  FROM bank_customer),
+stg_accounts AS (SELECT custkey, acctkey, products, {_sql_account_columns()} FROM bank_account),
+stg_credit_card_payments AS ({_sql_payments('credit_card_payment', 'cc_number')}),
+stg_mortgage_payments AS ({_sql_payments('mortgage_payment', 'mortgage_id')}),
+stg_auto_loan_payments AS ({_sql_payments('auto_loan_payment', 'auto_loan_id')}),
+stg_customer_profiles AS (
+  SELECT profilekey, custkey, career, professional_status, risk_appetite, customer_segment FROM customer_profile),
+stg_product_profiles AS (SELECT {', '.join(PRODUCT_PROFILE_COLUMNS)} FROM product_profile),
+stg_employees AS (
+  SELECT employee_id, first_name, last_name, title, manger_id AS manager_id, {_sql_date('start_date')} AS start_date,
+         street, city, state, postcode, country, phone, {_sql_date('dob')} AS date_of_birth
+  FROM employee),
+stg_state_census AS (
+  SELECT abbreviation, name AS state_name, region, division,
+         {_sql_whole('popestimate2019')} AS population_2019,
+         {_sql_whole('popest18plus2019')} AS population_18plus_2019,
+         {_sql_decimal('pcnt_popest18plus')} AS pct_population_18plus
+  FROM state_census WHERE CAST(trim(sumlev) AS INTEGER) = 40)
+"""
+
+# Reference SQL of each bronze model.
+BRONZE_MODEL_SQL = {name: f"WITH {BRONZE_SQL} SELECT * FROM {name}" for name in BRONZE_MODELS}

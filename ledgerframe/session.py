@@ -67,3 +67,13 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
 
     root = work_root(spark)
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpoint(df):
+    """Cut ``df``'s lineage by writing it to the shared checkpoint folder.
+
+    The write is reliable (it survives the loss of an executor), unlike a
+    local checkpoint; the folder comes from the session (see ``work_root``).
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import bronze, diagnostics, hierarchy, identity, incremental, quality, reports
+from ..operators import bronze, diagnostics, hierarchy, identity, incremental, quality, reports, retention
 from ..operators.gold import FACT_COLUMNS
 from ..session import fresh_folder
 from ..sources.raw import CORE_TABLES, PAYMENT_FEEDS
@@ -292,3 +292,87 @@ def bronze_models(spark, root) -> dict[str, DataFrame]:
     m = models(spark, root)
     return {name: getattr(m, name) for name in bronze.BRONZE_MODELS}
 
+
+
+# CRM, customer 360 and the retention-risk data product -------------------------
+
+RISK_HISTORY_MONTHS = ("2026-03", "2026-08")
+TIER_BEFORE = "2026-06-30"
+
+
+def bronze_crm_interactions(spark, root):
+    return models(spark, root).bronze_crm_interactions
+
+
+def bronze_crm_digital_activity(spark, root):
+    return models(spark, root).bronze_crm_digital_activity
+
+
+def slv_customer_360(spark, root):
+    """The customer 360 view, stored as the silver table ``slv_customer_360``."""
+    return Warehouse(spark).store(models(spark, root).slv_customer_360, "silver", "slv_customer_360")
+
+
+def publish_retention_risk(spark: SparkSession, product: DataFrame) -> DataFrame:
+    """Check the data product against its declared schema, then store it as
+    the gold table ``dp_customer_retention_risk`` with table and column
+    descriptions.  A schema difference raises before anything is written."""
+    checked = quality.enforce(product, retention.RETENTION_CONTRACT)
+    return Warehouse(spark).store(
+        checked, "gold", "dp_customer_retention_risk",
+        comment=retention.RETENTION_TABLE_COMMENT, column_comments=retention.RETENTION_COLUMN_COMMENTS,
+    )
+
+
+def dp_customer_retention_risk(spark, root):
+    return publish_retention_risk(spark, models(spark, root).dp_customer_retention_risk)
+
+
+def schema_contract_check(spark, root):
+    product = models(spark, root).dp_customer_retention_risk
+    return quality.schema_contract_report(spark, product, retention.RETENTION_CONTRACT)
+
+
+def documented_table_comments(spark, root):
+    dp_customer_retention_risk(spark, root)
+    return Warehouse(spark).table_comments("gold", "dp_customer_retention_risk")
+
+
+def retention_top_risk(spark, root):
+    return retention.top_risk(models(spark, root).dp_customer_retention_risk)
+
+
+def retention_segment_summary(spark, root):
+    return retention.segment_summary(models(spark, root).dp_customer_retention_risk)
+
+
+def retention_mortgage_by_state(spark, root):
+    m = models(spark, root)
+    return retention.mortgage_by_state(m.dp_customer_retention_risk, m.rpt_customer_risk)
+
+
+def retention_checklist_counts(spark, root):
+    m = models(spark, root)
+    return retention.checklist_counts(
+        m.dp_customer_retention_risk, m.stg_customers, m.bronze_crm_interactions, m.as_of
+    )
+
+
+def _risk_history(m: BankModels, dates) -> DataFrame:
+    return retention.risk_history(
+        m.dim_customers, m.rpt_customer_risk, m.bronze_crm_interactions, m.bronze_crm_digital_activity, dates
+    )
+
+
+def retention_risk_history(spark, root):
+    return _risk_history(models(spark, root), retention.month_ends(*RISK_HISTORY_MONTHS))
+
+
+def risk_tier_transitions(spark, root):
+    m = models(spark, root)
+    history = _risk_history(m, [retention.as_iso_date(TIER_BEFORE), m.as_of])
+    return retention.tier_transitions(history, TIER_BEFORE, m.as_of)
+
+
+def complaint_episodes(spark, root):
+    return retention.complaint_episodes(models(spark, root).bronze_crm_interactions)

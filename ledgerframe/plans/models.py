@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.columns import DEFAULT_AS_OF
-from ..operators import bronze, gold
+from ..operators import bronze, gold, retention
 from ..sources.raw import Sources
 
 
@@ -97,3 +97,14 @@ class BankModels:
     def owned_payments(self, *account_columns: str) -> DataFrame:
         """Owned payments with extra account columns (acctkey, closed_date, ...)."""
         return gold.owned_payments(self.stg_accounts, self.payments, account_columns)
+
+    # CRM-driven models
+    @cached_property
+    def slv_customer_360(self) -> DataFrame:
+        return retention.customer_360(
+            self.dim_customers, self.bronze_crm_interactions, self.bronze_crm_digital_activity, self.as_of
+        )
+
+    @cached_property
+    def dp_customer_retention_risk(self) -> DataFrame:
+        return retention.retention_risk(self.slv_customer_360, self.rpt_customer_risk)

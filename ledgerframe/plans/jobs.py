@@ -9,6 +9,8 @@ read back, so what a caller sees is what was committed.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import bronze, diagnostics, hierarchy, identity, incremental, quality, reports, retention
@@ -16,6 +18,7 @@ from ..operators.gold import FACT_COLUMNS
 from ..session import fresh_folder
 from ..sources.raw import CORE_TABLES, PAYMENT_FEEDS
 from ..sources.sinks import Warehouse
+from . import build
 from .models import BankModels
 
 
@@ -288,6 +291,25 @@ def reconcile_fact_with_silver(spark, root):
     return quality.row_difference(m.fct_payments, _fact_from_silver(spark.read.parquet(table)))
 
 
+# layer builds and checks -----------------------------------------------------
+
+STALE_AFTER = dt.timedelta(hours=24)
+
+
+def quality_report(spark, root):
+    return build.quality_report(spark, root)
+
+
+def layer_build(spark, root):
+    """The default build: bronze then gold, stored and checked model by model."""
+    return build.layer_build(spark, root)
+
+
+def bronze_refresh_if_stale(spark, root):
+    """Refresh stored bronze models older than a day, keep the others."""
+    return build.refresh_bronze_if_stale(spark, root, STALE_AFTER)
+
+
 def bronze_models(spark, root) -> dict[str, DataFrame]:
     m = models(spark, root)
     return {name: getattr(m, name) for name in bronze.BRONZE_MODELS}

@@ -42,7 +42,7 @@ class Warehouse:
         return f"{self.database(layer)}.{name}"
 
     def exists(self, layer: str | None, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database(layer))
+        return self.spark.catalog.tableExists(f"{self.database(layer)}.{name}")
 
     def write_table(
         self,

@@ -30,6 +30,41 @@ def monthly_payment_summary(fact: DataFrame) -> DataFrame:
     )
 
 
+def approx_distinct_payers_by_month(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct paying customers per payment month, and exact payments.
+
+    The estimate is a HyperLogLog++ sketch (relative standard deviation
+    ``rsd``), merged map-side: each task ships one fixed-size sketch per
+    month instead of its customer keys, so the cost does not grow with the
+    number of distinct customers.  Undated payments are left out.
+    """
+    dated = fact.where(F.col("payment_date").isNotNull())
+    return dated.groupBy(month_start("payment_date").alias("payment_month")).agg(
+        F.approx_count_distinct("custkey", rsd).cast("double").alias("approx_payers"),
+        F.count(F.lit(1)).alias("payments"),
+    )
+
+
+QUANTILES = (0.5, 0.9, 0.99)
+
+
+def approx_payment_amount_quantiles(fact: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate median, 90th and 99th percentile amount per product.
+
+    ``percentile_approx`` keeps a mergeable quantile summary per task whose
+    rank error is at most 1/``accuracy`` of the rows, so the three values
+    come from one pass with no sort of the amounts.
+    """
+    amounts = fact.where(F.col("payment_amount").isNotNull())
+    q = F.percentile_approx(F.col("payment_amount").cast("double"), list(QUANTILES), accuracy)
+    return amounts.groupBy("product_type").agg(
+        F.count(F.lit(1)).alias("payments"), q.alias("_q")
+    ).select(
+        "product_type", "payments",
+        F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"),
+    )
+
+
 def _delinquency_rollup(risk: DataFrame, keys: list[str], with_balance: bool) -> DataFrame:
     aggs = [
         F.count(F.lit(1)).alias("customers"),

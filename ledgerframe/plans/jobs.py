@@ -84,6 +84,14 @@ def monthly_payment_summary(spark, root):
     return reports.monthly_payment_summary(models(spark, root).fct_payments)
 
 
+def approx_distinct_payers_by_month(spark, root):
+    return reports.approx_distinct_payers_by_month(models(spark, root).fct_payments)
+
+
+def approx_payment_amount_quantiles(spark, root):
+    return reports.approx_payment_amount_quantiles(models(spark, root).fct_payments)
+
+
 def delinquency_by_segment(spark, root):
     return reports.delinquency_by_segment(models(spark, root).rpt_customer_risk)
 

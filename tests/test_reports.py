@@ -1,6 +1,9 @@
 """Reports against their reference SQL on DuckDB."""
 
+import bisect
+
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_matches_sql, sf_dir
 from ledgerframe.operators import reports as R
@@ -35,3 +38,39 @@ def test_report_matches_sql(spark, folder, name):
     m = BankModels(spark, sf_dir(folder))
     sql = getattr(R, name.upper() + "_SQL")
     assert_matches_sql(CASES[name](m), sf_dir(folder), sql)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.1"])
+def test_approx_payers_within_five_percent(spark, folder):
+    m = BankModels(spark, sf_dir(folder))
+    fact = m.fct_payments.where("payment_date IS NOT NULL")
+    exact = {
+        r.payment_month: (r.payers, r.payments)
+        for r in fact.groupBy(F.trunc("payment_date", "month").alias("payment_month")).agg(
+            F.count_distinct("custkey").alias("payers"), F.count(F.lit(1)).alias("payments")).collect()
+    }
+    approx = R.approx_distinct_payers_by_month(m.fct_payments).collect()
+    assert {r.payment_month for r in approx} == set(exact)
+    for r in approx:
+        payers, payments = exact[r.payment_month]
+        assert r.payments == payments
+        assert abs(r.approx_payers - payers) <= 0.05 * payers
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.1"])
+def test_approx_quantiles_within_rank_bound(spark, folder):
+    m = BankModels(spark, sf_dir(folder))
+    amounts = {}
+    for r in m.fct_payments.where("payment_amount IS NOT NULL").select("product_type", "payment_amount").collect():
+        amounts.setdefault(r.product_type, []).append(float(r.payment_amount))
+    result = R.approx_payment_amount_quantiles(m.fct_payments).collect()
+    assert {r.product_type for r in result} == set(amounts)
+    for r in result:
+        values = sorted(amounts[r.product_type])
+        n = len(values)
+        assert r.payments == n
+        for q, got in zip(R.QUANTILES, (r.p50, r.p90, r.p99)):
+            assert got in values
+            # some rank of the returned value lies within 0.01 * n of q * n
+            lo, hi = bisect.bisect_left(values, got) + 1, bisect.bisect_right(values, got)
+            assert lo - 0.01 * n <= q * n + 1 and hi + 0.01 * n >= q * n - 1

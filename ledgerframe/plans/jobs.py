@@ -16,7 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import bronze, diagnostics, hierarchy, identity, incremental, quality, reports, retention
 from ..operators.gold import FACT_COLUMNS
 from ..session import fresh_folder
-from ..sources.raw import CORE_TABLES, PAYMENT_FEEDS
+from ..sources.raw import CORE_TABLES, PAYMENT_FEEDS, stream_path
+from ..streaming import alerts as alert_stream
+from ..streaming import interactions as interaction_stream
+from ..streaming import payments as payment_stream
 from ..sources.sinks import Warehouse
 from . import build
 from .models import BankModels
@@ -299,6 +302,41 @@ def reconcile_fact_with_silver(spark, root):
     return quality.row_difference(m.fct_payments, _fact_from_silver(spark.read.parquet(table)))
 
 
+# streams ----------------------------------------------------------------------
+
+def _feed_paths(root) -> dict[str, str]:
+    return {product: stream_path(root, table) for product, (table, _) in PAYMENT_FEEDS.items()}
+
+
+def stream_payment_upsert(spark, root):
+    """Stream the payment feeds into an upserted silver table (all files
+    present, then stop) and read the table back."""
+    base = fresh_folder(spark, "stream_payment_upsert")
+    query = payment_stream.start_payment_upsert(
+        spark, _feed_paths(root), models(spark, root).stg_accounts, f"{base}/table", f"{base}/checkpoint"
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{base}/table").select(*incremental.SILVER_COLUMNS)
+
+
+def stream_interaction_daily_counts(spark, root):
+    base = fresh_folder(spark, "stream_interaction_daily_counts")
+    query = interaction_stream.start_daily_counts(
+        spark, stream_path(root, "crm_interactions"), f"{base}/deltas", f"{base}/checkpoint"
+    )
+    query.awaitTermination()
+    return interaction_stream.read_daily_counts(spark, f"{base}/deltas")
+
+
+def stream_delinquency_alerts(spark, root):
+    base = fresh_folder(spark, "stream_delinquency_alerts")
+    query = alert_stream.start_delinquency_alerts(
+        spark, _feed_paths(root), models(spark, root).stg_accounts, f"{base}/output", f"{base}/checkpoint"
+    )
+    query.awaitTermination()
+    return alert_stream.read_alerts(spark, f"{base}/output")
+
+
 # layer builds and checks -----------------------------------------------------
 
 STALE_AFTER = dt.timedelta(hours=24)

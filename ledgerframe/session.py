@@ -8,7 +8,9 @@ from pyspark.sql import SparkSession
 
 # Settings every job of the library relies on: ANSI casts (a malformed census
 # level must fail), UTC timestamps, and adaptive execution so that joins pick
-# broadcast or sort-merge at run time and skewed join keys are split.
+# broadcast or sort-merge at run time and skewed join keys are split.  The
+# streams keep every key they have seen (interaction ids, delinquent
+# payments), so their state lives in RocksDB on local disk, not in the heap.
 RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -16,6 +18,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -110,6 +110,29 @@ def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def stream_path(root: str, name: str) -> str:
+    """The path a file stream reads a raw table from.
+
+    A stream source needs a folder or a glob; ``{name.parquet}`` is a glob
+    that matches the table whether it is stored as one file or as a folder.
+    """
+    return f"{root.rstrip('/')}/{{{name}.parquet}}"
+
+
+def read_source_stream(
+    spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream the files arriving under ``path`` as raw table ``name``.
+
+    Files are taken oldest first; ``max_files_per_trigger`` bounds how many
+    one micro-batch takes, so a backlog is worked off in steady batches.
+    """
+    reader = spark.readStream.schema(RAW_SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(path)
+
+
 class Sources:
     """Lazy access to the raw tables stored as ``<root>/<name>.parquet``.
 

@@ -13,7 +13,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import bronze, diagnostics, hierarchy, identity, incremental, quality, reports, retention
+from ..operators import (
+    bronze, diagnostics, hierarchy, identity, incremental, propensity, quality, reports, retention,
+)
 from ..operators.gold import FACT_COLUMNS
 from ..session import fresh_folder
 from ..sources.raw import CORE_TABLES, PAYMENT_FEEDS, stream_path
@@ -302,6 +304,20 @@ def reconcile_fact_with_silver(spark, root):
     return quality.row_difference(m.fct_payments, _fact_from_silver(spark.read.parquet(table)))
 
 
+# learned scores ----------------------------------------------------------------
+
+def retention_close_request_model(spark, root):
+    m = models(spark, root)
+    return propensity.close_request_propensity(
+        m.dim_customers, m.stg_accounts, m.fct_payments, m.bronze_crm_interactions, m.bronze_crm_digital_activity
+    )
+
+
+def delinquency_propensity_model(spark, root):
+    m = models(spark, root)
+    return propensity.delinquency_propensity(m.dim_customers, m.stg_accounts, m.fct_payments)
+
+
 # streams ----------------------------------------------------------------------
 
 def _feed_paths(root) -> dict[str, str]:

@@ -22,6 +22,7 @@ from ..sources.raw import CORE_TABLES, PAYMENT_FEEDS, stream_path
 from ..streaming import alerts as alert_stream
 from ..streaming import interactions as interaction_stream
 from ..streaming import payments as payment_stream
+from ..sources import crm
 from ..sources.sinks import Warehouse
 from . import build
 from .models import BankModels
@@ -384,12 +385,16 @@ RISK_HISTORY_MONTHS = ("2026-03", "2026-08")
 TIER_BEFORE = "2026-06-30"
 
 
-def bronze_crm_interactions(spark, root):
-    return models(spark, root).bronze_crm_interactions
+def bronze_crm_interactions(spark, root, settings: crm.CrmSettings = crm.CrmSettings()):
+    """CRM contacts published in bronze: by default a live view over the CRM
+    database tables; ``settings`` switch to seed files or a stored table."""
+    columns = models(spark, root).bronze_crm_interactions.columns
+    return crm.publish_bronze(spark, root, "bronze_crm_interactions", "crm_interactions", columns, settings)
 
 
-def bronze_crm_digital_activity(spark, root):
-    return models(spark, root).bronze_crm_digital_activity
+def bronze_crm_digital_activity(spark, root, settings: crm.CrmSettings = crm.CrmSettings()):
+    columns = models(spark, root).bronze_crm_digital_activity.columns
+    return crm.publish_bronze(spark, root, "bronze_crm_digital_activity", "crm_digital_activity", columns, settings)
 
 
 def slv_customer_360(spark, root):

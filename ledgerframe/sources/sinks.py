@@ -113,13 +113,17 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {target} AS {select_sql}")
         return target
 
-    def register_external(self, layer: str, name: str, fmt: str, options: dict[str, str]) -> str:
+    def register_external(
+        self, layer: str, name: str, fmt: str, options: dict[str, str], schema: str | None = None
+    ) -> str:
         """Register an outside table (parquet folder, CSV files, JDBC table) in
-        a layer database without copying it."""
+        a layer database without copying it; ``schema`` (DDL column list)
+        declares its columns instead of inferring them."""
         target = self.qualified(layer, name)
-        opts = ", ".join(f"{k} {_sql_text(v)}" for k, v in options.items())
+        opts = ", ".join(f"`{k}` {_sql_text(v)}" for k, v in options.items())
+        columns = f" ({schema})" if schema else ""
         self.spark.sql(f"DROP TABLE IF EXISTS {target}")
-        self.spark.sql(f"CREATE TABLE {target} USING {fmt} OPTIONS ({opts})")
+        self.spark.sql(f"CREATE TABLE {target}{columns} USING {fmt} OPTIONS ({opts})")
         return target
 
     def table_comments(self, layer: str, name: str) -> DataFrame:

@@ -76,8 +76,15 @@ def full_refresh(owned: DataFrame) -> DataFrame:
 
 def write_months(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write silver rows partitioned by payment_month.  With dynamic partition
-    overwrite only the months present in ``df`` are replaced."""
-    df.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("payment_month").parquet(path)
+    overwrite only the months present in ``df`` are replaced.
+
+    The rows are first range-partitioned on (payment_month, payment_key):
+    each task then holds a contiguous slice of one or two months, so the
+    table gets about one file per task instead of one per task and month,
+    and a month far larger than the others is still split over many tasks.
+    """
+    ranged = df.repartitionByRange("payment_month", "payment_key")
+    ranged.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("payment_month").parquet(path)
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import month_start, payment_key
 from ..session import checkpoint
+from ..sources.sinks import read_parquet_or_none
 
 KEY_COLUMNS = ("custkey", "product_type", "product_id", "payment_date", "payment_due_date")
 SILVER_COLUMNS = (
@@ -87,17 +88,8 @@ def write_months(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     ranged.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("payment_month").parquet(path)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:  # a folder that does not exist yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
 def read_audit(spark: SparkSession, audit_path: str) -> DataFrame:
-    df = _read_or_none(spark, audit_path)
+    df = read_parquet_or_none(spark, audit_path)
     return df if df is not None else spark.createDataFrame([], AUDIT_SCHEMA)
 
 
@@ -120,10 +112,10 @@ def load_increment(
     if audit.where(F.col("run_date") == F.lit(run_date)).limit(1).count():
         return False
     pending_path = f"{audit_path.rstrip('/')}_pending"
-    pending = _read_or_none(spark, pending_path)
+    pending = read_parquet_or_none(spark, pending_path)
     saved = pending.where(F.col("run_date") == F.lit(run_date)).first() if pending is not None else None
 
-    target = _read_or_none(spark, target_path)
+    target = read_parquet_or_none(spark, target_path)
     empty = target is None or target.limit(1).count() == 0
     if saved is not None:
         mark, full = saved.high_water_mark, bool(saved.full_load)

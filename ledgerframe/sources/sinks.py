@@ -15,6 +15,18 @@ from pyspark.sql import functions as F
 
 from ..session import work_root
 
+def read_parquet_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet data under ``path``, or None when nothing was written there
+    yet (a first run, or a first batch that had no rows)."""
+    try:
+        reader = spark.read.schema(schema) if schema else spark.read
+        return reader.parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+
+
 LAYER_DATABASES = {"bronze": "bank_bronze", "silver": "bank_silver", "gold": "bank_gold", "seed": "bank_seed"}
 REFRESHED_AT = "ledgerframe.refreshed_at"
 

@@ -33,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.bronze import BRONZE_SQL
 from ..operators.gold import GOLD_SQL
+from ..sources.sinks import read_parquet_or_none
 from .payments import owned_payment_stream
 
 WINDOW_DAYS = 90
@@ -81,15 +82,6 @@ def current_alerts(alert_log: DataFrame) -> DataFrame:
     )
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
 def _write_batch(df: DataFrame, batch_id: int, path: str) -> None:
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -102,14 +94,14 @@ def alert_batch(spark: SparkSession, new_payments: DataFrame, batch_id: int, out
     """Record one batch of new delinquent payments and its new or moved alerts."""
     daily_path, alert_path = f"{output_path}/daily", f"{output_path}/alerts"
     _write_batch(daily_delinquent(new_payments), batch_id, daily_path)
-    deltas = _read_or_none(spark, daily_path)
+    deltas = read_parquet_or_none(spark, daily_path)
     if deltas is None:  # no delinquent payment has arrived yet
         return
     touched = deltas.where(F.col("batch_id") == batch_id).select("custkey").distinct()
     # deltas up to this batch: a rerun of it sees the same history and alerts
     history = deltas.where(F.col("batch_id") <= batch_id).join(touched, "custkey", "left_semi")
     fresh = first_alerts(history)
-    log = _read_or_none(spark, alert_path)
+    log = read_parquet_or_none(spark, alert_path)
     if log is not None:
         before = current_alerts(log.where(F.col("batch_id") < batch_id).join(touched, "custkey", "left_semi"))
         fresh = fresh.join(before, list(ALERT_COLUMNS), "left_anti")
@@ -142,7 +134,7 @@ def start_delinquency_alerts(
 
 def read_alerts(spark: SparkSession, output_path: str) -> DataFrame:
     """The current alert of every customer that has one."""
-    log = _read_or_none(spark, f"{output_path}/alerts")
+    log = read_parquet_or_none(spark, f"{output_path}/alerts")
     if log is None:
         return spark.createDataFrame([], "custkey string, alert_date date, delinquent_in_window bigint")
     return current_alerts(log)

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.columns import norm_type
 from ..sources.raw import read_source_stream
+from ..sources.sinks import read_parquet_or_none
 
 GROUP = ("interaction_date", "channel", "interaction_type_norm")
 COUNT_SCHEMA = (
@@ -73,12 +74,9 @@ def start_daily_counts(
 
 def read_daily_counts(spark: SparkSession, output_path: str) -> DataFrame:
     """The daily counts over every delta written so far."""
-    try:
-        deltas = spark.read.parquet(output_path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], COUNT_SCHEMA)
-        raise
+    deltas = read_parquet_or_none(spark, output_path)
+    if deltas is None:
+        return spark.createDataFrame([], COUNT_SCHEMA)
     return daily_counts(deltas)
 
 

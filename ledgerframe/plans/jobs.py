@@ -17,7 +17,7 @@ from ..operators import (
     bronze, diagnostics, hierarchy, identity, incremental, propensity, quality, reports, retention,
 )
 from ..operators.gold import FACT_COLUMNS
-from ..session import fresh_folder
+from ..session import apply_conf, fresh_folder
 from ..sources.raw import CORE_TABLES, PAYMENT_FEEDS, stream_path
 from ..streaming import alerts as alert_stream
 from ..streaming import interactions as interaction_stream
@@ -29,6 +29,9 @@ from .models import BankModels
 
 
 def models(spark: SparkSession, root: str) -> BankModels:
+    """The model graph over ``root``; the session gets the library settings
+    first (UTC, ANSI casts, adaptive execution), which the models rely on."""
+    apply_conf(spark)
     return BankModels(spark, root)
 
 
@@ -337,6 +340,7 @@ def stream_payment_upsert(spark, root):
 
 
 def stream_interaction_daily_counts(spark, root):
+    apply_conf(spark)
     base = fresh_folder(spark, "stream_interaction_daily_counts")
     query = interaction_stream.start_daily_counts(
         spark, stream_path(root, "crm_interactions"), f"{base}/deltas", f"{base}/checkpoint"
@@ -360,16 +364,19 @@ STALE_AFTER = dt.timedelta(hours=24)
 
 
 def quality_report(spark, root):
+    apply_conf(spark)
     return build.quality_report(spark, root)
 
 
 def layer_build(spark, root):
     """The default build: bronze then gold, stored and checked model by model."""
+    apply_conf(spark)
     return build.layer_build(spark, root)
 
 
 def bronze_refresh_if_stale(spark, root):
     """Refresh stored bronze models older than a day, keep the others."""
+    apply_conf(spark)
     return build.refresh_bronze_if_stale(spark, root, STALE_AFTER)
 
 

@@ -110,6 +110,11 @@ def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
 
 
+# Files one micro-batch takes from a landing folder at most: a backlog is
+# worked off in bounded batches instead of one batch holding everything.
+DEFAULT_MAX_FILES_PER_TRIGGER = 1000
+
+
 def stream_path(root: str, name: str) -> str:
     """The path a file stream reads a raw table from.
 

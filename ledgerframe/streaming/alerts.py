@@ -33,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.bronze import BRONZE_SQL
 from ..operators.gold import GOLD_SQL
+from ..sources.raw import DEFAULT_MAX_FILES_PER_TRIGGER
 from ..sources.sinks import read_parquet_or_none
 from .payments import owned_payment_stream
 
@@ -117,7 +118,7 @@ def start_delinquency_alerts(
     *,
     available_now: bool = True,
     processing_time: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Start the alert stream over the payment feeds under ``paths``."""
     stream = delinquent_payments(owned_payment_stream(spark, paths, accounts, max_files_per_trigger))

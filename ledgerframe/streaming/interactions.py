@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.columns import norm_type
-from ..sources.raw import read_source_stream
+from ..sources.raw import DEFAULT_MAX_FILES_PER_TRIGGER, read_source_stream
 from ..sources.sinks import read_parquet_or_none
 
 GROUP = ("interaction_date", "channel", "interaction_type_norm")
@@ -52,7 +52,7 @@ def start_daily_counts(
     *,
     available_now: bool = True,
     processing_time: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Start the stream that appends per-batch deltas under ``output_path``."""
 

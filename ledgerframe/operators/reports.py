@@ -65,6 +65,29 @@ def approx_payment_amount_quantiles(fact: DataFrame, accuracy: int = 10000) -> D
     )
 
 
+def payments_by_arrival_lag(payments: dict[str, DataFrame]) -> DataFrame:
+    """Dated payments per product and arrival lag in days (arrival day minus
+    payment date), with the lag's share of the product's payments and the
+    running share up to it.
+
+    This sizes how far back a daily high-water-mark load must look to catch
+    late rows.  All feed rows count, owned or not: lag is a property of the
+    feed.  Rows are reduced to one per (product, lag) first, so the running
+    share is a window over a table bounded by the calendar.
+    """
+    dated = tag_payments(payments).where(F.col("payment_date").isNotNull() & F.col("loaded_at").isNotNull())
+    lag = F.datediff(F.to_date("loaded_at"), F.col("payment_date"))
+    per_lag = dated.groupBy("product_type", lag.alias("lag_days")).agg(F.count(F.lit(1)).alias("payments"))
+    product = Window.partitionBy("product_type")
+    running = product.orderBy("lag_days").rowsBetween(Window.unboundedPreceding, 0)
+    total = F.sum("payments").over(product)
+    return per_lag.select(
+        "product_type", "lag_days", "payments",
+        (F.col("payments") / total).alias("share"),
+        (F.sum("payments").over(running) / total).alias("cumulative_share"),
+    )
+
+
 def _delinquency_rollup(risk: DataFrame, keys: list[str], with_balance: bool) -> DataFrame:
     aggs = [
         F.count(F.lit(1)).alias("customers"),
@@ -472,6 +495,20 @@ SELECT product_type, count(*) AS payments, avg(d)::DOUBLE AS avg_days_late, max(
        count(*) FILTER (WHERE d > 30) AS over_30_days, count(*) FILTER (WHERE is_delinquent AND d <= 0) AS flagged_not_late
 FROM late GROUP BY product_type""")
 
+PAYMENTS_BY_ARRIVAL_LAG_SQL = _with("""
+, feeds AS (
+  SELECT 'credit_card' AS product_type, payment_date, loaded_at FROM stg_credit_card_payments
+  UNION ALL SELECT 'mortgage', payment_date, loaded_at FROM stg_mortgage_payments
+  UNION ALL SELECT 'auto_loan', payment_date, loaded_at FROM stg_auto_loan_payments),
+per_lag AS (
+  SELECT product_type, (CAST(loaded_at AS DATE) - payment_date)::INTEGER AS lag_days, count(*) AS payments
+  FROM feeds WHERE payment_date IS NOT NULL AND loaded_at IS NOT NULL GROUP BY 1, 2)
+SELECT product_type, lag_days, payments,
+       payments / sum(payments) OVER (PARTITION BY product_type) AS share,
+       sum(payments) OVER (PARTITION BY product_type ORDER BY lag_days ROWS UNBOUNDED PRECEDING)
+         / sum(payments) OVER (PARTITION BY product_type) AS cumulative_share
+FROM per_lag""")
+
 ACCOUNT_STATUS_SUMMARY_SQL = _with("""
 SELECT product_type, status, is_defaulted, count(*) AS accounts, sum(coalesce(balance, 0)) AS total_balance
 FROM account_products GROUP BY ALL""")

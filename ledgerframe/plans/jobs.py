@@ -101,6 +101,10 @@ def approx_payment_amount_quantiles(spark, root):
     return reports.approx_payment_amount_quantiles(models(spark, root).fct_payments)
 
 
+def payments_by_arrival_lag(spark, root):
+    return reports.payments_by_arrival_lag(models(spark, root).payments)
+
+
 def delinquency_by_segment(spark, root):
     return reports.delinquency_by_segment(models(spark, root).rpt_customer_risk)
 

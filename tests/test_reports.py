@@ -29,6 +29,7 @@ CASES = {
     "first_payment_delinquent": lambda m: R.first_payment_delinquent(m.payments, m.stg_accounts),
     "top_interaction_customers": lambda m: R.top_interaction_customers(m.raw.crm_interactions),
     "login_monthly_trend": lambda m: R.login_monthly_trend(m.raw.crm_digital_activity),
+    "payments_by_arrival_lag": lambda m: R.payments_by_arrival_lag(m.payments),
 }
 
 

@@ -8,28 +8,31 @@ delinquent payment reaches a batch exactly once, however late.
 
 A customer's alert date is the earliest day ``d`` with at least three
 delinquent payments dated ``d - 89`` to ``d``; the count only rises on a
-payment date, so ``d`` is one.  Per batch:
-
-1. the batch's new delinquent payments, reduced to one row per customer and
-   date with their number, are written as the batch's partition of a daily
-   delta table;
-2. for the customers the batch touched, the alert is recomputed from all
-   their deltas (a late payment may move it earlier) with a 90-day range
-   window over one row per customer and date, so even a customer holding a
-   large share of all payments contributes at most one row per calendar day;
-3. alerts that are new or moved are written as the batch's partition of an
-   alert table.
-
-Both writes replace only the batch's own partition, so a batch run again
-after a failure gives the same rows: no alert is lost or raised twice.  The
-current alert of a customer is its row of the latest batch.
+payment date, so ``d`` is one.
+
+The stream is grouped by customer with ``applyInPandasWithState``.  Each
+customer's state is its number of delinquent payments per day, so it is
+bounded by the calendar even for a key holding a large share of all
+payments, and a micro-batch costs only the customers it touches.  When a
+batch changes a customer's days, the alert is recomputed from the state (a
+late payment may move it earlier) and emitted only if it is new or moved.
+
+The emitted changes of a batch are written as that batch's own partition.
+State and output are both tied to the batch id: a batch run again after a
+failure starts from the state before it and replaces its partition, so no
+alert is lost or raised twice.  The current alert of a customer is its row
+of the latest batch.  ``first_alerts`` computes the same alerts over a
+whole table at once (for backfills and checks).
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..operators.bronze import BRONZE_SQL
 from ..operators.gold import GOLD_SQL
@@ -91,22 +94,72 @@ def _write_batch(df: DataFrame, batch_id: int, path: str) -> None:
     )
 
 
-def alert_batch(spark: SparkSession, new_payments: DataFrame, batch_id: int, output_path: str) -> None:
-    """Record one batch of new delinquent payments and its new or moved alerts."""
-    daily_path, alert_path = f"{output_path}/daily", f"{output_path}/alerts"
-    _write_batch(daily_delinquent(new_payments), batch_id, daily_path)
-    deltas = read_parquet_or_none(spark, daily_path)
-    if deltas is None:  # no delinquent payment has arrived yet
-        return
-    touched = deltas.where(F.col("batch_id") == batch_id).select("custkey").distinct()
-    # deltas up to this batch: a rerun of it sees the same history and alerts
-    history = deltas.where(F.col("batch_id") <= batch_id).join(touched, "custkey", "left_semi")
-    fresh = first_alerts(history)
-    log = read_parquet_or_none(spark, alert_path)
-    if log is not None:
-        before = current_alerts(log.where(F.col("batch_id") < batch_id).join(touched, "custkey", "left_semi"))
-        fresh = fresh.join(before, list(ALERT_COLUMNS), "left_anti")
-    _write_batch(fresh.select(*ALERT_COLUMNS), batch_id, alert_path)
+# Per-customer state: the days (as day numbers) with delinquent payments,
+# their counts, and the alert last emitted.
+STATE_SCHEMA = "days array<int>, counts array<bigint>, alert_day int, alert_count bigint"
+CHANGE_SCHEMA = "custkey string, alert_day int, delinquent_in_window bigint"
+
+
+def earliest_alert(days: np.ndarray, counts: np.ndarray) -> tuple[int, int] | None:
+    """The first day closing a window of ``WINDOW_DAYS`` days that holds at
+    least ``THRESHOLD`` delinquent payments, and that window's count.
+
+    ``days`` are sorted distinct day numbers, ``counts`` the payments on each.
+    """
+    if len(days) == 0:
+        return None
+    running = np.cumsum(counts)
+    first_in_window = np.searchsorted(days, days - (WINDOW_DAYS - 1), side="left")
+    before = np.where(first_in_window > 0, running[first_in_window - 1], 0)
+    in_window = running - before
+    hits = np.nonzero(in_window >= THRESHOLD)[0]
+    if len(hits) == 0:
+        return None
+    i = hits[0]
+    return int(days[i]), int(in_window[i])
+
+
+def update_customer(key, batches, state):
+    """Fold one customer's new delinquent payments into its state and emit
+    its alert when it is new or has moved."""
+    (custkey,) = key
+    if state.exists:
+        days, counts, alert_day, alert_count = state.get
+        per_day = dict(zip(days, counts))
+    else:
+        per_day, alert_day, alert_count = {}, None, None
+    for pdf in batches:
+        for day, n in pdf.groupby("day").size().items():
+            per_day[int(day)] = per_day.get(int(day), 0) + int(n)
+    days = np.array(sorted(per_day), dtype=np.int64)
+    counts = np.array([per_day[d] for d in days], dtype=np.int64)
+    alert = earliest_alert(days, counts)
+    new_day, new_count = alert if alert else (None, None)
+    state.update(([int(d) for d in days], [int(c) for c in counts], new_day, new_count))
+    if alert is not None and (new_day, new_count) != (alert_day, alert_count):
+        yield pd.DataFrame({"custkey": [custkey], "alert_day": [new_day], "delinquent_in_window": [new_count]})
+
+
+def alert_changes(payments: DataFrame) -> DataFrame:
+    """New or moved alerts from a stream of distinct delinquent payments.
+
+    Grouped by customer, each customer's state is its delinquent payment
+    count per day (bounded by the calendar, even for a key holding a large
+    share of all payments), so a batch costs only the customers it touches.
+    """
+    rows = payments.select("custkey", F.unix_date("payment_date").alias("day"))
+    return rows.groupBy("custkey").applyInPandasWithState(
+        update_customer, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    )
+
+
+def write_alert_changes(changes: DataFrame, batch_id: int, output_path: str) -> None:
+    """Record a batch's alert changes as its own partition (replaced whole if
+    the batch runs again)."""
+    out = changes.select(
+        "custkey", F.date_from_unix_date("alert_day").alias("alert_date"), "delinquent_in_window"
+    )
+    _write_batch(out, batch_id, f"{output_path}/alerts")
 
 
 def start_delinquency_alerts(
@@ -121,12 +174,14 @@ def start_delinquency_alerts(
     max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Start the alert stream over the payment feeds under ``paths``."""
-    stream = delinquent_payments(owned_payment_stream(spark, paths, accounts, max_files_per_trigger))
+    stream = alert_changes(delinquent_payments(owned_payment_stream(spark, paths, accounts, max_files_per_trigger)))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        alert_batch(batch.sparkSession, batch, batch_id, output_path)
+        write_alert_changes(batch, batch_id, output_path)
 
-    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_path)
+    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).option(
+        "checkpointLocation", checkpoint_path
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "1 minute"
     )

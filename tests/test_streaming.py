@@ -3,6 +3,7 @@ micro-batches, and a restart from the checkpoint neither loses nor repeats."""
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -125,3 +126,13 @@ def test_first_alerts_brute_force(spark):
     # a: Jan 1 to Mar 31 is 89 days back, so the window holds all three
     # b: Apr 1 sees Feb 1 (59 days) but not Jan 1 (90 days); Apr 2 has three
     assert got == {"a": ("2026-03-31", 3), "b": ("2026-04-02", 3)}
+
+
+def test_earliest_alert_matches_batch_form():
+    # made-up day numbers and counts of one customer for this test
+    days = np.array([0, 31, 89, 90, 91, 200, 250, 289])
+    counts = np.array([1, 1, 1, 1, 1, 2, 0, 1])
+    assert alerts.earliest_alert(days, counts) == (89, 3)
+    assert alerts.earliest_alert(np.array([0, 100, 200]), np.array([1, 1, 1])) is None
+    assert alerts.earliest_alert(np.array([5]), np.array([3])) == (5, 3)
+    assert alerts.earliest_alert(np.array([], dtype=int), np.array([], dtype=int)) is None

@@ -87,10 +87,15 @@ def test_daily_counts_match_sql_with_restart(spark, work_dir, folder):
         return interactions.start_daily_counts(
             spark, path, f"{work_dir}/out", f"{work_dir}/ck", max_files_per_trigger=1)
     run().awaitTermination()
+    first = interactions.compact_daily_counts(spark, f"{work_dir}/out")
+    assert first is not None
     # the second half, and every row delivered once more: repeats count once
     land(spark, root, "crm_interactions", path, 4, F.col("created_at") > F.lit(mid))
     land(spark, root, "crm_interactions", path, 2)
     run().awaitTermination()
+    # read from the first snapshot plus later deltas, then from a second snapshot alone
+    assert_matches_sql(interactions.read_daily_counts(spark, f"{work_dir}/out"), root, interactions.DAILY_COUNTS_SQL)
+    assert interactions.compact_daily_counts(spark, f"{work_dir}/out") > first
     assert_matches_sql(interactions.read_daily_counts(spark, f"{work_dir}/out"), root, interactions.DAILY_COUNTS_SQL)
 
 

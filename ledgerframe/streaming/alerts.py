@@ -21,7 +21,8 @@ The emitted changes of a batch are written as that batch's own partition.
 State and output are both tied to the batch id: a batch run again after a
 failure starts from the state before it and replaces its partition, so no
 alert is lost or raised twice.  The current alert of a customer is its row
-of the latest batch.  ``first_alerts`` computes the same alerts over a
+of the latest batch; ``compact_alerts`` folds the changes into snapshots so
+reads stay cheap.  ``first_alerts`` computes the same alerts over a
 whole table at once (for backfills and checks).
 """
 
@@ -188,14 +189,75 @@ def start_delinquency_alerts(
     return writer.start()
 
 
-def read_alerts(spark: SparkSession, output_path: str) -> DataFrame:
-    """The current alert of every customer that has one."""
+SNAPSHOT_LOG_SCHEMA = "upto_batch bigint"
+ALERT_SCHEMA = "custkey string, alert_date date, delinquent_in_window bigint"
+
+
+def _snapshot_paths(output_path: str) -> tuple[str, str]:
+    root = output_path.rstrip("/")
+    return f"{root}/alert_snapshots", f"{root}/alert_snapshot_log"
+
+
+def latest_snapshot(spark: SparkSession, output_path: str) -> tuple[int | None, DataFrame | None]:
+    """The newest completed snapshot of current alerts and its last batch."""
+    snapshots, log_path = _snapshot_paths(output_path)
+    log = read_parquet_or_none(spark, log_path, SNAPSHOT_LOG_SCHEMA)
+    upto = log.agg(F.max("upto_batch")).first()[0] if log is not None else None
+    if upto is None:
+        return None, None
+    return upto, spark.read.parquet(f"{snapshots}/upto={upto}")
+
+
+def _changes_after(spark: SparkSession, output_path: str, after: int | None, upto: int | None = None):
     log = read_parquet_or_none(spark, f"{output_path}/alerts")
     if log is None:
-        return spark.createDataFrame([], "custkey string, alert_date date, delinquent_in_window bigint")
+        return None
+    if after is not None:
+        log = log.where(F.col("batch_id") > after)
+    if upto is not None:
+        log = log.where(F.col("batch_id") <= upto)
+    return log
+
+
+def _current(snapshot: DataFrame | None, upto: int | None, changes: DataFrame | None) -> DataFrame | None:
+    """Latest alert per customer: a snapshot row counts as batch ``upto``."""
+    parts = []
+    if snapshot is not None:
+        parts.append(snapshot.select(*ALERT_COLUMNS, F.lit(upto).cast("bigint").alias("batch_id")))
+    if changes is not None:
+        parts.append(changes.select(*ALERT_COLUMNS, "batch_id"))
+    if not parts:
+        return None
+    log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     return current_alerts(log)
 
 
+def compact_alerts(spark: SparkSession, output_path: str) -> int | None:
+    """Fold the alert changes written so far into a snapshot of current
+    alerts (previous snapshot plus later changes); readers then take the
+    snapshot and only the later batch partitions.  Returns the last batch
+    folded in."""
+    changes = read_parquet_or_none(spark, f"{output_path}/alerts")
+    if changes is None:
+        return None
+    prev_upto, prev = latest_snapshot(spark, output_path)
+    upto = changes.agg(F.max("batch_id")).first()[0]
+    if prev_upto is not None and upto <= prev_upto:
+        return prev_upto
+    current = _current(prev, prev_upto, _changes_after(spark, output_path, prev_upto, upto))
+    snapshots, log_path = _snapshot_paths(output_path)
+    current.write.mode("overwrite").parquet(f"{snapshots}/upto={upto}")
+    spark.createDataFrame([(upto,)], SNAPSHOT_LOG_SCHEMA).write.mode("append").parquet(log_path)
+    return upto
+
+
+def read_alerts(spark: SparkSession, output_path: str) -> DataFrame:
+    """The current alert of every customer that has one."""
+    upto, snapshot = latest_snapshot(spark, output_path)
+    current = _current(snapshot, upto, _changes_after(spark, output_path, upto))
+    return current if current is not None else spark.createDataFrame([], ALERT_SCHEMA)
+
+
 # Reference SQL (DuckDB dialect) of the alerts once every payment has arrived.
 DELINQUENCY_ALERTS_SQL = f"""
 WITH {BRONZE_SQL}, {GOLD_SQL},

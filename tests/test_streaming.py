@@ -110,11 +110,15 @@ def test_alerts_match_sql_with_late_rows_and_restart(spark, work_dir, folder):
         return alerts.start_delinquency_alerts(
             spark, paths, m.stg_accounts, f"{work_dir}/out", f"{work_dir}/ck", max_files_per_trigger=1)
     run().awaitTermination()
+    alerts.compact_alerts(spark, f"{work_dir}/out")
     land_feeds(spark, root, f"{work_dir}/in", 3, F.col("loaded_at") > F.lit(mid))
     land_feeds(spark, root, f"{work_dir}/in", 1)
     run().awaitTermination()
+    # from the first snapshot plus later changes, then from a second snapshot
     result = alerts.read_alerts(spark, f"{work_dir}/out")
     assert_matches_sql(result, root, alerts.DELINQUENCY_ALERTS_SQL)
+    alerts.compact_alerts(spark, f"{work_dir}/out")
+    assert_matches_sql(alerts.read_alerts(spark, f"{work_dir}/out"), root, alerts.DELINQUENCY_ALERTS_SQL)
     log = spark.read.parquet(f"{work_dir}/out/alerts")
     # one alert row per customer and batch, never the same alert twice
     assert log.groupBy("custkey", "alert_date", "delinquent_in_window").count().where("count > 1").count() == 0

@@ -28,8 +28,11 @@ whole table at once (for backfills and checks).
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -148,6 +151,10 @@ def alert_changes(payments: DataFrame) -> DataFrame:
     count per day (bounded by the calendar, even for a key holding a large
     share of all payments), so a batch costs only the customers it touches.
     """
+    # The state function needs only numpy and pandas; ship it (and the
+    # helpers of this module it calls) by value, so Python workers run it
+    # whether or not this package is installed where they start.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     rows = payments.select("custkey", F.unix_date("payment_date").alias("day"))
     return rows.groupBy("custkey").applyInPandasWithState(
         update_customer, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout

@@ -289,6 +289,48 @@ def balance_reconciliation(accounts: DataFrame, payments: dict[str, DataFrame])
     )
 
 
+def customer_balance_history(payments: dict[str, DataFrame], accounts: DataFrame) -> DataFrame:
+    """Month-end outstanding balance per customer, from the running balances
+    its payments carry.
+
+    A product id's balance at a month end is the balance of its last payment
+    in that month (latest payment date, then latest due date, NULL last,
+    then least balance, the rule of ``latest_payment_per_id``); payments
+    without a balance tell none.  A month without a payment between the id's
+    first and last month keeps the previous month's balance.  A customer's
+    month-end balance is the sum over the ids it owns that have a balance
+    that month; a joint id counts in full for every owner, and an id on two
+    accounts of one customer counts once.
+
+    Payments are reduced to one row per (id, month) before any window, so a
+    window partition holds at most one row per calendar month even for an id
+    with a large share of all payments.  The months without a payment are
+    generated from each row's gap to the next month with one (``lead``), so
+    no calendar is joined back.  Only the reduced rows meet the owners.
+    """
+    dated = tag_payments(payments).where(F.col("payment_date").isNotNull() & F.col("balance").isNotNull())
+    last_in_month = F.max(F.struct(
+        F.col("payment_date").alias("d"), F.col("payment_due_date").alias("due"),
+        (-F.col("balance")).alias("neg_balance"), F.col("balance").alias("balance"),
+    ))
+    per_month = dated.groupBy("product_type", "product_id", month_start("payment_date").alias("month")).agg(
+        last_in_month.alias("_last")
+    ).select("product_type", "product_id", "month", F.col("_last.balance").alias("balance"))
+    by_id = Window.partitionBy("product_type", "product_id").orderBy("month")
+    until = F.coalesce(F.add_months(F.lead("month").over(by_id), -1), F.col("month"))
+    spans = per_month.select("product_type", "product_id", "month", "balance", until.alias("_until"))
+    filled = spans.select(
+        "product_type", "product_id", "balance", F.col("month").alias("_paid"),
+        F.explode(F.sequence("month", "_until", F.expr("INTERVAL 1 MONTH"))).alias("month"),
+    )
+    owned = filled.join(product_owners(accounts), ["product_type", "product_id"], "inner")
+    return owned.groupBy("custkey", F.last_day("month").alias("month_end")).agg(
+        F.sum("balance").alias("outstanding_balance"),
+        F.count(F.lit(1)).alias("products"),
+        F.count_if(F.col("month") > F.col("_paid")).alias("carried_forward_products"),
+    )
+
+
 def customer_product_mix(customers: DataFrame, accounts: DataFrame) -> DataFrame:
     """Customers and accounts per combination of held products."""
     per_customer = accounts.groupBy("custkey").agg(
@@ -612,6 +654,32 @@ SELECT product_type, count(*) AS products, count(*) FILTER (WHERE bad) AS first_
        (count(*) FILTER (WHERE bad))::DOUBLE / count(*) AS share
 FROM flags GROUP BY product_type""")
 
+CUSTOMER_BALANCE_HISTORY_SQL = _with("""
+, ranked AS (
+  SELECT custkey, product_type, product_id, date_trunc('month', payment_date)::DATE AS month, balance,
+         row_number() OVER (PARTITION BY custkey, product_type, product_id, date_trunc('month', payment_date)
+                            ORDER BY payment_date DESC, payment_due_date DESC NULLS LAST, balance ASC) AS rn
+  FROM fct_payments WHERE payment_date IS NOT NULL AND balance IS NOT NULL),
+span AS (
+  SELECT custkey, product_type, product_id, min(month) AS first_month, max(month) AS last_month
+  FROM ranked GROUP BY ALL),
+grid AS (
+  SELECT custkey, product_type, product_id,
+         unnest(generate_series(first_month, last_month, INTERVAL 1 MONTH))::DATE AS month
+  FROM span),
+filled AS (
+  SELECT g.custkey, g.month, r.balance IS NULL AS carried,
+         last_value(r.balance IGNORE NULLS) OVER (
+           PARTITION BY g.custkey, g.product_type, g.product_id ORDER BY g.month
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS balance
+  FROM grid g LEFT JOIN ranked r
+    ON r.rn = 1 AND r.custkey = g.custkey AND r.product_type = g.product_type
+   AND r.product_id = g.product_id AND r.month = g.month)
+SELECT custkey, last_day(month) AS month_end, sum(balance) AS outstanding_balance, count(*) AS products,
+       count(*) FILTER (WHERE carried) AS carried_forward_products
+FROM filled GROUP BY ALL""")
+
+
 TOP_INTERACTION_CUSTOMERS_SQL = """
 WITH per AS (
   SELECT custkey, count(DISTINCT interaction_id) AS interactions,

@@ -105,6 +105,11 @@ def payments_by_arrival_lag(spark, root):
     return reports.payments_by_arrival_lag(models(spark, root).payments)
 
 
+def customer_balance_history(spark, root):
+    m = models(spark, root)
+    return reports.customer_balance_history(m.payments, m.stg_accounts)
+
+
 def delinquency_by_segment(spark, root):
     return reports.delinquency_by_segment(models(spark, root).rpt_customer_risk)
 

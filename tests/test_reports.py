@@ -30,6 +30,7 @@ CASES = {
     "top_interaction_customers": lambda m: R.top_interaction_customers(m.raw.crm_interactions),
     "login_monthly_trend": lambda m: R.login_monthly_trend(m.raw.crm_digital_activity),
     "payments_by_arrival_lag": lambda m: R.payments_by_arrival_lag(m.payments),
+    "customer_balance_history": lambda m: R.customer_balance_history(m.payments, m.stg_accounts),
 }
 
 

@@ -76,3 +76,56 @@ def test_approx_quantiles_within_rank_bound(spark, folder):
             # some rank of the returned value lies within 0.01 * n of q * n
             lo, hi = bisect.bisect_left(values, got) + 1, bisect.bisect_right(values, got)
             assert lo - 0.01 * n <= q * n + 1 and hi + 0.01 * n >= q * n - 1
+
+
+def test_customer_balance_history_small_case(spark):
+    """Hand-built rows: same-month ties, a NULL balance, an undated row, month
+    gaps, a joint mortgage, a card on two accounts of one customer and an
+    orphan id."""
+    import datetime as dt
+    from decimal import Decimal as D
+
+    d = dt.date
+    accounts = spark.createDataFrame(
+        [
+            ("A", "a1", "C1", D("1"), "M1", D("1"), None, None),
+            ("A", "a2", "C1", D("1"), None, None, None, None),
+            ("B", "b1", None, None, "M1", D("1"), None, None),
+            ("D", "d1", None, None, None, None, "L1", D("1")),
+        ],
+        "custkey string, acctkey string, cc_number string, cc_balance decimal(18,2), mortgage_id string, "
+        "mortgage_balance decimal(18,2), auto_loan_id string, auto_loan_balance decimal(18,2)",
+    )
+    schema = "{} string, payment_date date, payment_due_date date, balance decimal(18,2)"
+    cards = spark.createDataFrame(
+        [
+            ("C1", d(2024, 1, 5), d(2024, 1, 31), D("100")),
+            ("C1", d(2024, 1, 20), d(2024, 1, 31), D("80")),
+            ("C1", d(2024, 3, 10), d(2024, 3, 31), D("50")),
+            ("C1", d(2024, 3, 10), d(2024, 3, 31), D("45")),
+            ("C1", d(2024, 3, 10), None, D("40")),
+            ("C1", d(2024, 4, 2), d(2024, 4, 30), None),
+            ("C1", None, d(2024, 5, 31), D("10")),
+        ],
+        schema.format("cc_number"),
+    )
+    mortgages = spark.createDataFrame(
+        [("M1", d(2023, 12, 15), d(2023, 12, 31), D("1000")), ("M1", d(2024, 3, 15), d(2024, 3, 31), D("970"))],
+        schema.format("mortgage_id"),
+    )
+    loans = spark.createDataFrame(
+        [("L1", d(2024, 2, 1), d(2024, 2, 28), None), ("L9", d(2024, 1, 1), d(2024, 1, 31), D("5"))],
+        schema.format("auto_loan_id"),
+    )
+    out = R.customer_balance_history({"credit_card": cards, "mortgage": mortgages, "auto_loan": loans}, accounts)
+    got = {(r.custkey, r.month_end): (r.outstanding_balance, r.products, r.carried_forward_products) for r in out.collect()}
+    assert got == {
+        ("A", d(2023, 12, 31)): (D("1000"), 1, 0),
+        ("A", d(2024, 1, 31)): (D("1080"), 2, 1),
+        ("A", d(2024, 2, 29)): (D("1080"), 2, 2),
+        ("A", d(2024, 3, 31)): (D("1015"), 2, 0),
+        ("B", d(2023, 12, 31)): (D("1000"), 1, 0),
+        ("B", d(2024, 1, 31)): (D("1000"), 1, 1),
+        ("B", d(2024, 2, 29)): (D("1000"), 1, 1),
+        ("B", d(2024, 3, 31)): (D("970"), 1, 0),
+    }

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the library relies on: ANSI casts (a malformed census
 # level must fail), UTC timestamps, and adaptive execution so that joins pick
@@ -48,33 +48,34 @@ def apply_conf(spark: SparkSession) -> None:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for stored tables, checkpoints and stream progress.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only a local session
-    without one gets a fresh folder of its own, so that tests and laptop runs
-    work; on a cluster the setting is required, because executors must all
-    see the folder.
+    It is the session's ``spark.checkpoint.dir``, or, where that is unset, the
+    folder ``_work`` inside the session's warehouse.  Either must be storage
+    that every executor reaches; the rule is the same for every master.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
-        return str(current).rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    folder = tempfile.mkdtemp(prefix="ledgerframe-")
-    sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir().rstrip("/")
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_work")
+    return str(sc.getCheckpointDir()).rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the work root for one run of a job."""
-    import uuid
+    return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
-    root = work_root(spark)
-    return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a fresh shared folder and read back.
 
-def checkpoint(df):
+    Later steps start from the files: they repeat none of the work, survive a
+    lost executor, and give the planner true sizes for choosing joins.
+    """
+    path = fresh_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
     """Cut ``df``'s lineage by writing it to the shared checkpoint folder.
 
     The write is reliable (it survives the loss of an executor), unlike a

@@ -104,13 +104,12 @@ def learn_cutoffs(measured: DataFrame, lang: str = "lang", source: str = "source
         *[F.kll_sketch_agg_double(shares[k], SKETCH_K).alias(k) for k in MEASURES]), "quality-sketches")
     merged = [F.kll_merge_agg_double(k, SKETCH_K).alias(f"{k}_up") for k in MEASURES]
     langs = groups.groupBy(F.col("lang").alias("lang_up")).agg(F.sum("n").alias("n_up"), *merged)
-    every = groups.agg(*[F.kll_merge_agg_double(k, SKETCH_K).alias(f"{k}_all") for k in MEASURES])
-    near = groups.join(langs, F.col("lang").eqNullSafe(F.col("lang_up"))).withColumn("_one", F.lit(1))
-    near = near.join(every.withColumn("_one", F.lit(1)), "_one")
+    every = groups.agg(*[F.kll_merge_agg_double(k, SKETCH_K).alias(k) for k in MEASURES]).first()  # one small row
+    near = groups.join(langs, F.col("lang").eqNullSafe(F.col("lang_up")))
     cuts = []
     for k, (below, above, slack) in MEASURES.items():
         sketch = F.when(F.col("n") >= MIN_GROUP, F.col(k)).when(
-            F.col("n_up") >= MIN_GROUP, F.col(f"{k}_up")).otherwise(F.col(f"{k}_all"))
+            F.col("n_up") >= MIN_GROUP, F.col(f"{k}_up")).otherwise(F.lit(every[k]).cast("binary"))
         q1, q3 = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
         reach = FENCE * (q3 - q1) + slack
         cuts.append((q1 - reach if below else F.lit(None).cast("double")).alias(f"{k}_low"))

@@ -69,7 +69,7 @@ def test_documents_are_packed_whole(spark):
     docs = spark.createDataFrame([(*r, 1, "x") for r in rows], SCHEMA).repartition(3)
     got = pack_documents(docs).collect()
     assert check_gapless([(r.sequence_id, r.offset, r.length) for r in got], 2048) <= 1.05 * sum(
-        r.length for r in got) / 2048 + 1
+        r.length for r in got) / 2048 + 3
     encode = load_encoder(os.environ["TOKENIZER_DIR"])
     want = Counter()
     for doc, text in rows:

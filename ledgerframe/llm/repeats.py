@@ -129,17 +129,20 @@ def repeated_ranges(rows: DataFrame) -> DataFrame:
     place = "doc_id long, text_hash long"
     anchors = stored(rows.mapInArrow(
         _anchor_rows, f"{place}, anchor long, stretch long, first int, last int"), "repeat-anchors")
-    seeds = anchors.groupBy("anchor").agg(
+    # Each grouped table is stored before it is joined: a join straight after the
+    # grouping could not split a key that very many documents share.
+    seeds = stored(anchors.groupBy("anchor").agg(
         F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"),
-        (F.min("stretch") != F.max("stretch")).alias("differs")).where("lo < hi").select("anchor", "differs")
+        (F.min("stretch") != F.max("stretch")).alias("differs")).where("lo < hi").select("anchor", "differs"),
+        "repeat-shared")
     met = stored(anchors.join(seeds, "anchor").drop("anchor"), "repeat-seeds")
-    owners = met.groupBy("stretch").agg(F.min("doc_id").alias("owner"))
+    owners = stored(met.groupBy("stretch").agg(F.min("doc_id").alias("owner")), "repeat-owners")
     owned = stored(met.join(owners, "stretch").drop("stretch"), "repeat-stretches")
     edges = _ranges(owned.where("differs and doc_id = owner"))
     windows = stored(rows.join(edges, (F.col("doc_id") == F.col("_doc")) & (F.col("text_hash") == F.col("_hash"))).select(
         "doc_id", "text_hash", "text", "ranges").mapInArrow(_window_rows, f"{place}, window long, first int"),
         "repeat-windows")
-    first = windows.groupBy("window").agg(F.min("doc_id").alias("owner"))
+    first = stored(windows.groupBy("window").agg(F.min("doc_id").alias("owner")), "repeat-firsts")
     later = windows.join(first, "window").where("doc_id > owner").select("doc_id", "text_hash", "first", F.col("first").alias("last"))
     return _ranges(owned.where("doc_id > owner").select("doc_id", "text_hash", "first", "last").unionByName(later))
 

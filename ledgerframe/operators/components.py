@@ -28,9 +28,9 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
         both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
             edges.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
         roots = both.groupBy("u").agg(F.min("v").alias("root")).select("u", F.least("u", "root").alias("root"))
-        larger = both.where("v > u").join(roots, "u").select(F.col("v").alias("hi"), F.col("root").alias("lo"))
+        larger = _joined(both.where("v > u"), roots, "u").select(F.col("v").alias("hi"), F.col("root").alias("lo"))
         roots = larger.groupBy("hi").agg(F.min("lo").alias("root"))
-        smaller = larger.join(roots, "hi").select(F.col("lo").alias("hi"), F.col("root").alias("lo"))
+        smaller = _joined(larger, roots, "hi").select(F.col("lo").alias("hi"), F.col("root").alias("lo"))
         edges = checkpoint(
             smaller.where("hi != lo").unionByName(roots.select("hi", F.col("root").alias("lo"))).distinct())
         after = _digest(edges)
@@ -41,6 +41,15 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     return nodes.unionByName(edges.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct())
 
 
+def _joined(edges: DataFrame, roots: DataFrame, node: str) -> DataFrame:
+    """Edges with the root of one end.
+
+    The roots come grouped by node.  The hash as a second key has them dealt
+    out anew, and only then can a node with very many edges be split."""
+    keyed = [df.withColumn("_key", F.xxhash64(node)) for df in (edges, roots)]
+    return keyed[0].join(keyed[1], ["_key", node]).drop("_key")
+
+
 def _digest(edges: DataFrame) -> tuple:
     """Number of links and an order-free digest, equal only for equal link sets."""
     return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("hi", "lo"))).first())

@@ -12,11 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text dates: a 4-digit year, a 1-2 digit month and a 1-2 digit day joined by '-'.
-DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 # Whole numbers: an optional sign and digits.
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+\z"
 # Decimal numbers: an optional sign, digits and an optional fraction.
-DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 # The three product lines: name in the fact, column prefix in accounts, id column.
 PRODUCTS = (
@@ -134,7 +134,8 @@ def retention_score(close_requests, complaints, drop, delinquency_rate, weights:
     w = {**RETENTION_WEIGHTS, **(weights or {})}
     terms = [
         F.when(_col(close_requests) > 0, w["close_request"]).otherwise(0),
-        F.coalesce(F.least(_col(complaints), F.lit(w["max_complaints"])) * w["per_complaint"], F.lit(0)),
+        F.when(_col(complaints).isNotNull(), F.least(_col(complaints), F.lit(w["max_complaints"])) * w["per_complaint"])
+        .otherwise(0),
         F.when(_col(drop) >= w["engagement_drop_at"], w["engagement_drop"]).otherwise(0),
         F.when(_col(delinquency_rate) >= w["delinquency_at"], w["delinquency"]).otherwise(0),
     ]

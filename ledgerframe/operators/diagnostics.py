@@ -88,7 +88,7 @@ def customers_without_single_profile(customers: DataFrame, profiles: DataFrame)
 def census_unmatched_customers(customers: DataFrame, census: DataFrame) -> DataFrame:
     """Customers whose state matches no state-level census abbreviation, by country and state."""
     abbr = census.select(F.col("abbreviation").alias("state")).where(F.col("state").isNotNull()).distinct()
-    unmatched = customers.join(F.broadcast(abbr), "state", "left_anti")
+    unmatched = customers.join(abbr, "state", "left_anti")
     return unmatched.groupBy("country", "state").agg(F.count(F.lit(1)).alias("customers"))
 
 

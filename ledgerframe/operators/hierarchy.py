@@ -2,12 +2,11 @@
 
 The manager links form a forest whose roots are employees with no manager
 (or a manager id that matches nobody); bad data may add cycles.  Both jobs
-rest on the ancestor relation, built by semi-naive iteration: each round
-joins the newest (manager, report) pairs with the direct links one level up
-and keeps only pairs not seen before, so a round costs one level of the
-chart and the loop ends after the deepest chain (or once a cycle repeats).
-The relation has one row per employee and level above it, so its size is
-the staff count times the chart's depth.
+rest on the ancestor relation, whose reach doubles every round: whoever is
+above the manager some levels up is above the employee too.  Three hundred
+levels take nine rounds, and the loop ends when a round adds no pair.  The
+relation has one row per employee and level above it, so its size is the
+staff count times the chart's depth.
 """
 
 from __future__ import annotations
@@ -30,23 +29,22 @@ def manager_links(employees: DataFrame) -> DataFrame:
     )
 
 
-def ancestors(employees: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def ancestors(employees: DataFrame) -> DataFrame:
     """Every (ancestor_id, employee_id) pair where ancestor_id is above employee_id."""
     links = manager_links(employees)
     direct = links.where(F.col("manager_id").isNotNull() & F.col("manager_found")).select(
         F.col("manager_id").alias("ancestor_id"), "employee_id"
     )
-    up = direct.select(F.col("employee_id").alias("ancestor_id"), F.col("ancestor_id").alias("next_id"))
-    known = checkpoint(direct.distinct())
-    frontier = known
-    for _ in range(max_rounds):
-        step = frontier.join(up, "ancestor_id").select(F.col("next_id").alias("ancestor_id"), "employee_id")
-        new = checkpoint(step.distinct().join(known, ["ancestor_id", "employee_id"], "left_anti"))
-        if new.limit(1).count() == 0:
-            return known
-        known = checkpoint(known.unionByName(new))
-        frontier = new
-    raise RuntimeError("management chain longer than max_rounds")
+    # `known` reaches up to n levels, `leap` exactly n; both double each round
+    known = leap = checkpoint(direct.distinct())
+    size, before = known.count(), 0
+    while size > before:
+        upper = leap.select(F.col("ancestor_id").alias("_via"), "employee_id")
+        above = lambda pairs: upper.join(
+            pairs.select("ancestor_id", F.col("employee_id").alias("_via")), "_via").select("ancestor_id", "employee_id")
+        known, leap = checkpoint(known.unionByName(above(known)).distinct()), checkpoint(above(leap).distinct())
+        size, before = known.count(), size
+    return known
 
 
 def employee_reporting_chain(employees: DataFrame) -> DataFrame:

@@ -75,9 +75,9 @@ def full_refresh(owned: DataFrame) -> DataFrame:
     return pick_winners(silver_rows(owned))
 
 
-def write_months(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write silver rows partitioned by payment_month.  With dynamic partition
-    overwrite only the months present in ``df`` are replaced.
+def write_months(df: DataFrame, path: str, mode: str = "overwrite", replace_all: bool = False) -> None:
+    """Write silver rows partitioned by payment_month.  Only the months present
+    in ``df`` are replaced, unless ``replace_all`` drops all earlier contents.
 
     The rows are first range-partitioned on (payment_month, payment_key):
     each task then holds a contiguous slice of one or two months, so the
@@ -85,7 +85,8 @@ def write_months(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     and a month far larger than the others is still split over many tasks.
     """
     ranged = df.repartitionByRange("payment_month", "payment_key")
-    ranged.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("payment_month").parquet(path)
+    ranged.write.mode(mode).option(
+        "partitionOverwriteMode", "static" if replace_all else "dynamic").partitionBy("payment_month").parquet(path)
 
 
 def read_audit(spark: SparkSession, audit_path: str) -> DataFrame:

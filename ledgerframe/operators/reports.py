@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import month_start, norm_type, safe_ratio, zero_fill
+from ..functions.columns import DEFAULT_AS_OF, month_start, norm_type, safe_ratio, zero_fill
 from .gold import account_products, tag_payments
 
 
@@ -163,9 +163,9 @@ def account_status_summary(accounts: DataFrame) -> DataFrame:
 
 
 def fico_band(c) -> F.Column:
-    """Lower bound of the 50-point credit-score band; 850 joins the 800 band."""
+    """Lower bound of the 50-point credit-score band; 850 joins the 800 band, no score has none."""
     fico = F.col(c) if isinstance(c, str) else c
-    return F.least(F.floor(fico / 50) * 50, F.lit(800)).cast("int")
+    return F.when(fico.isNotNull(), F.least(F.floor(fico / 50) * 50, F.lit(800))).cast("int")
 
 
 def default_rate_by_fico_band(accounts: DataFrame, customers: DataFrame) -> DataFrame:
@@ -289,15 +289,16 @@ def balance_reconciliation(accounts: DataFrame, payments: dict[str, DataFrame])
     )
 
 
-def customer_balance_history(payments: dict[str, DataFrame], accounts: DataFrame) -> DataFrame:
+def customer_balance_history(payments: dict[str, DataFrame], accounts: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Month-end outstanding balance per customer, from the running balances
     its payments carry.
 
     A product id's balance at a month end is the balance of its last payment
     in that month (latest payment date, then latest due date, NULL last,
     then least balance, the rule of ``latest_payment_per_id``); payments
-    without a balance tell none.  A month without a payment between the id's
-    first and last month keeps the previous month's balance.  A customer's
+    without a balance tell none.  A month without a payment keeps the previous
+    month's balance, up to the month of ``as_of``, or the month in which the
+    customer's account closed the product if that is earlier.  A customer's
     month-end balance is the sum over the ids it owns that have a balance
     that month; a joint id counts in full for every owner, and an id on two
     accounts of one customer counts once.
@@ -317,14 +318,18 @@ def customer_balance_history(payments: dict[str, DataFrame], accounts: DataFrame
         last_in_month.alias("_last")
     ).select("product_type", "product_id", "month", F.col("_last.balance").alias("balance"))
     by_id = Window.partitionBy("product_type", "product_id").orderBy("month")
-    until = F.coalesce(F.add_months(F.lead("month").over(by_id), -1), F.col("month"))
-    spans = per_month.select("product_type", "product_id", "month", "balance", until.alias("_until"))
-    filled = spans.select(
-        "product_type", "product_id", "balance", F.col("month").alias("_paid"),
-        F.explode(F.sequence("month", "_until", F.expr("INTERVAL 1 MONTH"))).alias("month"),
-    )
-    owned = filled.join(product_owners(accounts), ["product_type", "product_id"], "inner")
-    return owned.groupBy("custkey", F.last_day("month").alias("month_end")).agg(
+    spans = per_month.withColumn("_next", F.add_months(F.lead("month").over(by_id), -1))
+    # an id stays open while any of the customer's accounts holds it open
+    last_open = F.max(F.coalesce("closed_date", F.lit(as_of)))
+    owners = account_products(accounts, with_dates=True).groupBy("product_type", "product_id", "custkey").agg(
+        month_start(F.least(last_open, F.lit(as_of))).alias("_last"))
+    owned = spans.join(owners, ["product_type", "product_id"], "inner")
+    until = F.coalesce("_next", F.greatest("month", "_last"))
+    filled = owned.select(
+        "custkey", "balance", F.col("month").alias("_paid"),
+        F.explode(F.sequence(F.col("month"), until, F.expr("INTERVAL 1 MONTH"))).alias("month"),
+    )
+    return filled.groupBy("custkey", F.last_day("month").alias("month_end")).agg(
         F.sum("balance").alias("outstanding_balance"),
         F.count(F.lit(1)).alias("products"),
         F.count_if(F.col("month") > F.col("_paid")).alias("carried_forward_products"),
@@ -556,7 +561,8 @@ SELECT product_type, status, is_defaulted, count(*) AS accounts, sum(coalesce(ba
 FROM account_products GROUP BY ALL""")
 
 DEFAULT_RATE_BY_FICO_BAND_SQL = _with("""
-SELECT a.product_type, least(floor(c.fico / 50) * 50, 800)::INTEGER AS fico_band, count(*) AS accounts,
+SELECT a.product_type,
+       CASE WHEN c.fico IS NOT NULL THEN least(floor(c.fico / 50) * 50, 800) END::INTEGER AS fico_band, count(*) AS accounts,
        count(*) FILTER (WHERE a.is_defaulted) AS defaulted,
        (count(*) FILTER (WHERE a.is_defaulted))::DOUBLE / count(*) AS default_rate
 FROM account_products a JOIN stg_customers c ON a.custkey = c.custkey GROUP BY ALL""")
@@ -661,8 +667,11 @@ CUSTOMER_BALANCE_HISTORY_SQL = _with("""
                             ORDER BY payment_date DESC, payment_due_date DESC NULLS LAST, balance ASC) AS rn
   FROM fct_payments WHERE payment_date IS NOT NULL AND balance IS NOT NULL),
 span AS (
-  SELECT custkey, product_type, product_id, min(month) AS first_month, max(month) AS last_month
-  FROM ranked GROUP BY ALL),
+  SELECT r.custkey, r.product_type, r.product_id, min(r.month) AS first_month,
+         greatest(max(r.month), date_trunc('month', least(
+           max(coalesce(a.closed_date, DATE '2026-09-29')), DATE '2026-09-29'))::DATE) AS last_month
+  FROM ranked r JOIN account_products a USING (custkey, product_type, product_id)
+  GROUP BY ALL),
 grid AS (
   SELECT custkey, product_type, product_id,
          unnest(generate_series(first_month, last_month, INTERVAL 1 MONTH))::DATE AS month

@@ -77,9 +77,9 @@ def build_plan(
             "gold", "fct_payments", fact_reads, lambda t: gold.fct_payments(t["stg_accounts"], _payments(t))
         ))
     steps.append(Step(
-        "gold", "rpt_customer_risk", ("dim_customers", *fact_reads),
+        "gold", "rpt_customer_risk", ("dim_customers", "stg_accounts", "fct_payments"),
         lambda t: gold.rpt_customer_risk(
-            t["dim_customers"], t["stg_accounts"], gold.owned_payment_summary(t["stg_accounts"], _payments(t))
+            t["dim_customers"], t["stg_accounts"], gold.payment_summary(t["fct_payments"])
         ),
     ))
     if with_crm:

@@ -35,56 +35,66 @@ def models(spark: SparkSession, root: str) -> BankModels:
     return BankModels(spark, root)
 
 
+def _published(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
+    """Store a model as its layer's table, with the outcome of its declared
+    checks beside it as ``<name>_checks``.  Rows that fail a check are kept."""
+    warehouse = Warehouse(spark)
+    table = warehouse.store(getattr(models(spark, root), name), layer, name)
+    if checks := quality.checks_of(name):
+        warehouse.store(quality.run_checks(spark, {name: table}, checks), layer, f"{name}_checks")
+    return table
+
+
 # bronze ---------------------------------------------------------------------
 
 def stg_customers(spark, root):
-    return models(spark, root).stg_customers
+    return _published(spark, root, "bronze", "stg_customers")
 
 
 def stg_accounts(spark, root):
-    return models(spark, root).stg_accounts
+    return _published(spark, root, "bronze", "stg_accounts")
 
 
 def stg_credit_card_payments(spark, root):
-    return models(spark, root).stg_credit_card_payments
+    return _published(spark, root, "bronze", "stg_credit_card_payments")
 
 
 def stg_mortgage_payments(spark, root):
-    return models(spark, root).stg_mortgage_payments
+    return _published(spark, root, "bronze", "stg_mortgage_payments")
 
 
 def stg_auto_loan_payments(spark, root):
-    return models(spark, root).stg_auto_loan_payments
+    return _published(spark, root, "bronze", "stg_auto_loan_payments")
 
 
 def stg_customer_profiles(spark, root):
-    return models(spark, root).stg_customer_profiles
+    return _published(spark, root, "bronze", "stg_customer_profiles")
 
 
 def stg_product_profiles(spark, root):
-    return models(spark, root).stg_product_profiles
+    return _published(spark, root, "bronze", "stg_product_profiles")
 
 
 def stg_employees(spark, root):
-    return models(spark, root).stg_employees
+    return _published(spark, root, "bronze", "stg_employees")
 
 
 def stg_state_census(spark, root):
-    return models(spark, root).stg_state_census
+    return _published(spark, root, "bronze", "stg_state_census")
 
 
 # gold -----------------------------------------------------------------------
 
 def dim_customers(spark, root):
-    return models(spark, root).dim_customers
+    return _published(spark, root, "gold", "dim_customers")
 
 
 def fct_payments(spark, root):
-    return models(spark, root).fct_payments
+    return _published(spark, root, "gold", "fct_payments")
 
 
 def rpt_customer_risk(spark, root):
-    return models(spark, root).rpt_customer_risk
+    return _published(spark, root, "gold", "rpt_customer_risk")
 
 
 # reports --------------------------------------------------------------------
@@ -198,7 +208,8 @@ def login_monthly_trend(spark, root):
 
 def date_parse_quarantine(spark, root):
     m = models(spark, root)
-    return diagnostics.date_parse_quarantine({t: m.raw[t] for t in CORE_TABLES})
+    report = diagnostics.date_parse_quarantine({t: m.raw[t] for t in CORE_TABLES})
+    return Warehouse(spark).store(report, "bronze", "date_parse_quarantine")
 
 
 def orphan_payments(spark, root):
@@ -275,7 +286,7 @@ def slv_payments_full_refresh(spark, root):
     """Rebuild silver payments from scratch, stored by payment month."""
     m = models(spark, root)
     path = fresh_folder(spark, "slv_payments_full_refresh")
-    incremental.write_months(incremental.full_refresh(m.owned_payments()), path)
+    incremental.write_months(incremental.full_refresh(m.owned_payments()), path, replace_all=True)
     return _checked_silver(spark.read.parquet(path).select(*incremental.SILVER_COLUMNS))
 
 

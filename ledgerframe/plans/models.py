@@ -2,8 +2,8 @@
 
 ``BankModels`` builds each bronze, gold and silver model lazily from the raw
 tables and keeps the DataFrame, so a report that needs several models shares
-one plan for each of them.  Nothing here runs a job: every attribute is a
-lazy DataFrame until an action or a write.
+one plan for each of them.  But for the small state census, nothing here runs
+a job: every attribute is a lazy DataFrame until an action or a write.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.columns import DEFAULT_AS_OF
 from ..operators import bronze, gold, retention
+from ..session import stored
 from ..sources.raw import Sources
 
 
@@ -61,7 +62,9 @@ class BankModels:
 
     @cached_property
     def stg_state_census(self) -> DataFrame:
-        return bronze.stg_state_census(self.raw.state_census)
+        # Stored, so that a level that is not a number fails every model that
+        # reads the census: filters of a join would skip such rows unread.
+        return stored(bronze.stg_state_census(self.raw.state_census), "stg_state_census")
 
     @cached_property
     def bronze_crm_interactions(self) -> DataFrame:

@@ -106,8 +106,15 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one raw source table under ``root`` with its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
+    """Scan one raw source table under ``root`` with its declared schema.
+
+    A declared column that the files lack fails the read; Parquet alone would
+    fill it with NULLs."""
+    path = table_path(root, name)
+    missing = set(RAW_SCHEMAS[name].fieldNames()) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{name} lacks the columns {', '.join(sorted(missing))}")
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
 
 
 # Files one micro-batch takes from a landing folder at most: a backlog is

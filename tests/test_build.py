@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import assert_matches_sql, rows_of_spark, sf_dir
+from bank_data import assert_matches_sql, rows_of_spark, sf_dir
 from ledgerframe.plans import build, jobs
 from ledgerframe.sources.sinks import Warehouse
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_matches_sql, rows_of_spark, sf_dir
+from bank_data import assert_matches_sql, rows_of_spark, sf_dir
 from ledgerframe.operators import diagnostics as D
 from ledgerframe.operators import hierarchy as H
 from ledgerframe.operators import identity as I

@@ -6,7 +6,7 @@ import decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, rows_of_spark
+from bank_data import assert_same_rows, rows_of_spark
 from ledgerframe.operators import incremental as inc
 from ledgerframe.operators.gold import owned_payments
 from ledgerframe.operators.bronze import stg_accounts, stg_payments

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_matches_sql, sf_dir
+from bank_data import assert_matches_sql, sf_dir
 from ledgerframe.operators import bronze, gold
 from ledgerframe.plans.models import BankModels
 

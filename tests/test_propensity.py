@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from bank_data import sf_dir
 from ledgerframe.functions.columns import norm_type
 from ledgerframe.operators import propensity as P
 from ledgerframe.plans.models import BankModels

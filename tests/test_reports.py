@@ -5,7 +5,7 @@ import bisect
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql, sf_dir
+from bank_data import assert_matches_sql, sf_dir
 from ledgerframe.operators import reports as R
 from ledgerframe.plans.models import BankModels
 
@@ -88,14 +88,18 @@ def test_customer_balance_history_small_case(spark):
     d = dt.date
     accounts = spark.createDataFrame(
         [
-            ("A", "a1", "C1", D("1"), "M1", D("1"), None, None),
-            ("A", "a2", "C1", D("1"), None, None, None, None),
-            ("B", "b1", None, None, "M1", D("1"), None, None),
-            ("D", "d1", None, None, None, None, "L1", D("1")),
+            ("A", "a1", "C1", D("1"), "M1", D("1"), None, None, d(2024, 3, 2), d(2024, 5, 9)),
+            ("A", "a2", "C1", D("1"), None, None, None, None, d(2024, 3, 20), None),
+            ("B", "b1", None, None, "M1", D("1"), None, None, None, None),
+            ("D", "d1", None, None, None, None, "L1", D("1"), None, None),
         ],
         "custkey string, acctkey string, cc_number string, cc_balance decimal(18,2), mortgage_id string, "
-        "mortgage_balance decimal(18,2), auto_loan_id string, auto_loan_balance decimal(18,2)",
-    )
+        "mortgage_balance decimal(18,2), auto_loan_id string, auto_loan_balance decimal(18,2), "
+        "cc_closed_date date, mortgage_closed_date date",
+    ).selectExpr("*", "date'2020-01-01' cc_open_date", "date'2020-01-01' mortgage_open_date",
+                 "date'2020-01-01' auto_loan_open_date", "cast(null as date) auto_loan_closed_date",
+                 *[f"'open' {p}_status" for p in ("cc", "mortgage", "auto_loan")],
+                 *[f"false {p}_is_defaulted" for p in ("cc", "mortgage", "auto_loan")])
     schema = "{} string, payment_date date, payment_due_date date, balance decimal(18,2)"
     cards = spark.createDataFrame(
         [
@@ -117,15 +121,21 @@ def test_customer_balance_history_small_case(spark):
         [("L1", d(2024, 2, 1), d(2024, 2, 28), None), ("L9", d(2024, 1, 1), d(2024, 1, 31), D("5"))],
         schema.format("auto_loan_id"),
     )
-    out = R.customer_balance_history({"credit_card": cards, "mortgage": mortgages, "auto_loan": loans}, accounts)
+    out = R.customer_balance_history({"credit_card": cards, "mortgage": mortgages, "auto_loan": loans}, accounts, d(2024, 6, 15))
     got = {(r.custkey, r.month_end): (r.outstanding_balance, r.products, r.carried_forward_products) for r in out.collect()}
     assert got == {
         ("A", d(2023, 12, 31)): (D("1000"), 1, 0),
         ("A", d(2024, 1, 31)): (D("1080"), 2, 1),
         ("A", d(2024, 2, 29)): (D("1080"), 2, 2),
         ("A", d(2024, 3, 31)): (D("1015"), 2, 0),
+        # the card closed in March; the mortgage in May for A, and not at all for B
+        ("A", d(2024, 4, 30)): (D("970"), 1, 1),
+        ("A", d(2024, 5, 31)): (D("970"), 1, 1),
         ("B", d(2023, 12, 31)): (D("1000"), 1, 0),
         ("B", d(2024, 1, 31)): (D("1000"), 1, 1),
         ("B", d(2024, 2, 29)): (D("1000"), 1, 1),
         ("B", d(2024, 3, 31)): (D("970"), 1, 0),
+        ("B", d(2024, 4, 30)): (D("970"), 1, 1),
+        ("B", d(2024, 5, 31)): (D("970"), 1, 1),
+        ("B", d(2024, 6, 30)): (D("970"), 1, 1),
     }

@@ -6,7 +6,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql, assert_same_rows, rows_of_spark, sf_dir
+from bank_data import assert_matches_sql, assert_same_rows, rows_of_spark, sf_dir
 from ledgerframe.operators import quality
 from ledgerframe.operators import retention as RT
 from ledgerframe.plans.models import BankModels

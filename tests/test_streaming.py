@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql, assert_same_rows, rows_of_spark, sf_dir
+from bank_data import assert_matches_sql, assert_same_rows, rows_of_spark, sf_dir
 from ledgerframe.operators import incremental
 from ledgerframe.plans.models import BankModels
 from ledgerframe.sources.raw import PAYMENT_FEEDS, read_source

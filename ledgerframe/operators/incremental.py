@@ -4,8 +4,8 @@ Three ways to build the table, all giving the rows of the same rules:
 
 * ``full_refresh``: the winners of all owned payments, written from scratch.
 * ``load_increment``: one daily run on a stored table.  It reads the table's
-  high-water mark (its greatest payment date), takes the owned rows seen so
-  far dated on or after the mark, picks one winner per key, rewrites only
+  high-water mark (its greatest payment date), takes the newly arrived owned
+  rows dated on or after the mark, picks one winner per key, rewrites only
   the months those keys fall in and appends an audit row.
 * ``replay_daily_loads``: the result and audit of running ``load_increment``
   once per arrival day, computed in one set-based pass (for a backfill or a
@@ -15,10 +15,11 @@ Three ways to build the table, all giving the rows of the same rules:
 
 The key includes the payment date, so a key never changes month and a run
 touches only the months of its candidates.  Plain Parquet has no atomic
-multi-partition commit: a run is made repeatable instead.  Its mark and
-counts are written first under the run's date, the months are rewritten
-from them, and only then is the audit row appended; a rerun of a committed
-day does nothing and a rerun of an interrupted day reuses the saved mark.
+multi-partition commit: a run is made repeatable instead.  The new contents
+of its months are written to a folder of their own and noted with the run's
+mark and counts, then the table's months are replaced from there, and only
+then is the audit row appended.  A rerun of a committed day does nothing; a
+rerun of an interrupted day goes on from the noted folder.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import month_start, payment_key
-from ..session import checkpoint
+from ..session import fresh_folder, stored
 from ..sources.sinks import read_parquet_or_none
 
 KEY_COLUMNS = ("custkey", "product_type", "product_id", "payment_date", "payment_due_date")
@@ -38,41 +39,34 @@ SILVER_COLUMNS = (
     "is_delinquent", "balance", "loaded_at", "payment_month",
 )
 AUDIT_SCHEMA = "run_date date, high_water_mark date, inserted bigint, updated bigint, committed_at timestamp"
+PENDING_SCHEMA = "run_date date, high_water_mark date, inserted bigint, updated bigint, months string"
 # Before any mark: every dated row qualifies on a run into an empty table.
 # Built from text, because a Python date this early cannot cross into the JVM.
 def _no_mark() -> F.Column:
     return F.lit("0001-01-01").cast("date")
 
 
-def silver_rows(owned: DataFrame) -> DataFrame:
-    """Owned payments with their payment key and payment month."""
-    return owned.select(
-        payment_key(*KEY_COLUMNS).alias("payment_key"), "custkey", "product_type", "product_id", "payment_date",
-        "payment_amount", "payment_due_date", "is_delinquent", "balance", "loaded_at",
-        month_start("payment_date").alias("payment_month"),
-    )
-
-
 def pick_winners(rows: DataFrame) -> DataFrame:
-    """One row per payment key: latest loaded_at, then greater amount, then
-    greater balance, then is_delinquent true, false, NULL.
+    """Silver rows, one per payment key: latest loaded_at, then greater amount,
+    then greater balance, then is_delinquent true, false, NULL.
 
-    The pick is a ``max`` over a struct led by the ordering fields, a partial
-    aggregate that combines map-side and never sorts a key's versions.
+    The rows, owned payments or silver ones, are grouped by the five key
+    columns themselves.  Versions combine map-side, and only winners get their
+    key and month computed.
     """
-    rank = F.when(F.col("is_delinquent"), 2).when(~F.col("is_delinquent"), 1).otherwise(0)
-    best = F.max(F.struct(
-        F.col("loaded_at").alias("_l"), F.col("payment_amount").alias("_a"), F.col("balance").alias("_b"),
-        rank.alias("_d"), *[F.col(c) for c in SILVER_COLUMNS if c != "payment_key"],
-    ))
-    return rows.groupBy("payment_key").agg(best.alias("_w")).select(
-        "payment_key", *[F.col(f"_w.{c}").alias(c) for c in SILVER_COLUMNS if c != "payment_key"]
-    )
+    flag = F.when(F.col("is_delinquent"), 2).when(~F.col("is_delinquent"), 1).otherwise(0)
+    best = F.max(F.struct("loaded_at", "payment_amount", "balance", flag.alias("flag")))
+    won = rows.groupBy(*KEY_COLUMNS).agg(best.alias("_w")).select(*KEY_COLUMNS, "_w.*")
+    return won.select(
+        payment_key(*KEY_COLUMNS).alias("payment_key"), *KEY_COLUMNS, "payment_amount",
+        F.when(F.col("flag") > 0, F.col("flag") == 2).alias("is_delinquent"), "balance", "loaded_at",
+        month_start("payment_date").alias("payment_month"),
+    ).select(*SILVER_COLUMNS)
 
 
 def full_refresh(owned: DataFrame) -> DataFrame:
     """Silver payments rebuilt from all owned payments."""
-    return pick_winners(silver_rows(owned))
+    return pick_winners(owned)
 
 
 def write_months(df: DataFrame, path: str, mode: str = "overwrite", replace_all: bool = False) -> None:
@@ -94,6 +88,11 @@ def read_audit(spark: SparkSession, audit_path: str) -> DataFrame:
     return df if df is not None else spark.createDataFrame([], AUDIT_SCHEMA)
 
 
+def last_run(spark: SparkSession, audit_path: str) -> dt.date | None:
+    """The day of the latest committed run."""
+    return read_audit(spark, audit_path).agg(F.max("run_date")).first()[0]
+
+
 def load_history(spark: SparkSession, audit_path: str) -> DataFrame:
     """The committed runs, newest first."""
     return read_audit(spark, audit_path).select("run_date", "high_water_mark", "inserted", "updated").orderBy(
@@ -101,75 +100,82 @@ def load_history(spark: SparkSession, audit_path: str) -> DataFrame:
     )
 
 
+def month_filter(months: list[dt.date | None]) -> F.Column:
+    """Rows of the given payment months; None stands for undated rows."""
+    within = F.col("payment_month").isin([m for m in months if m is not None])
+    return within | F.col("payment_month").isNull() if None in months else within
+
+
 def load_increment(
-    spark: SparkSession, seen_owned: DataFrame, target_path: str, audit_path: str, run_date: dt.date
+    spark: SparkSession, arrived: DataFrame, target_path: str, audit_path: str, run_date: dt.date
 ) -> bool:
-    """One daily run: merge the owned rows seen up to ``run_date`` into the target.
+    """One daily run: merge the owned rows that arrived since the run before.
 
-    Returns False when the run was already committed.  Raises if the batch
-    would repeat a key after the winners are chosen (it cannot).
+    Earlier arrivals need not be read again: those dated on or after the mark
+    are in the target, and older dates stay missed.  Only when an account has
+    gained the id of earlier payments must ``arrived`` hold those as well.
+    Returns False when the run was already committed.
     """
-    audit = read_audit(spark, audit_path)
-    if audit.where(F.col("run_date") == F.lit(run_date)).limit(1).count():
+    this_run = F.col("run_date") == F.lit(run_date)
+    if not read_audit(spark, audit_path).where(this_run).isEmpty():
         return False
     pending_path = f"{audit_path.rstrip('/')}_pending"
     pending = read_parquet_or_none(spark, pending_path)
-    saved = pending.where(F.col("run_date") == F.lit(run_date)).first() if pending is not None else None
-
-    target = read_parquet_or_none(spark, target_path)
-    empty = target is None or target.limit(1).count() == 0
-    if saved is not None:
-        mark, full = saved.high_water_mark, bool(saved.full_load)
-    else:
-        mark = None if empty else target.agg(F.max("payment_date")).first()[0]
-        full = empty
-    rows = silver_rows(seen_owned)
-    candidates = rows if full else rows.where(F.col("payment_date") >= F.lit(mark))
-    winners = pick_winners(candidates).cache()
-    months = [r.payment_month for r in winners.select("payment_month").distinct().collect()]
-
-    month_filter = F.col("payment_month").isin([m for m in months if m is not None])
-    if None in months:
-        month_filter = month_filter | F.col("payment_month").isNull()
-    if saved is not None:
-        inserted, updated = saved.inserted, saved.updated
-    else:
-        if empty:
-            present = 0
-        else:
-            keys = target.where(month_filter).select("payment_key")
-            present = winners.join(keys, "payment_key", "left_semi").count()
-        inserted, updated = winners.count() - present, present
-        spark.createDataFrame(
-            [(run_date, mark, full, inserted, updated)],
-            "run_date date, high_water_mark date, full_load boolean, inserted bigint, updated bigint",
-        ).write.mode("append").parquet(pending_path)
-
-    if months:
-        if empty:
-            write_months(winners, target_path)
-        else:
-            kept = target.where(month_filter).join(winners.select("payment_key"), "payment_key", "left_anti")
-            merged = kept.select(*SILVER_COLUMNS).unionByName(winners.select(*SILVER_COLUMNS))
-            # The rewrite reads the months it replaces, so materialise it first.
-            merged = checkpoint(merged)
-            write_months(merged, target_path)
-    winners.unpersist()
+    run = pending.where(this_run).first() if pending is not None else None
+    if run is None:
+        staged = spark.createDataFrame([(run_date, *_stage_months(spark, arrived, target_path))], PENDING_SCHEMA)
+        staged.write.mode("append").parquet(pending_path)
+        run = staged.first()
+    if run.inserted or run.updated:
+        write_months(spark.read.parquet(run.months), target_path)
     spark.createDataFrame(
-        [(run_date, mark, inserted, updated, dt.datetime.now(dt.timezone.utc))], AUDIT_SCHEMA
+        [(run_date, run.high_water_mark, run.inserted, run.updated, dt.datetime.now(dt.timezone.utc))], AUDIT_SCHEMA
     ).write.mode("append").parquet(audit_path)
     return True
 
 
+def _stage_months(
+    spark: SparkSession, arrived: DataFrame, target_path: str
+) -> tuple[dt.date | None, int, int, str]:
+    """Write the new contents of every month that ``arrived`` touches to a
+    folder of their own; (mark, keys inserted, keys updated, that folder)."""
+    target = read_parquet_or_none(spark, target_path)
+    mark, before, updated = None, 0, 0
+    if target is None or target.isEmpty():
+        merged = pick_winners(arrived)
+    else:
+        mark = target.agg(F.max("payment_date")).first()[0]
+        since = F.coalesce(F.lit(mark).cast("date"), _no_mark())
+        fresh = stored(pick_winners(arrived.where(F.col("payment_date") >= since)), "silver-arrivals")
+        # the months a run touches are bounded by the calendar
+        months = [r.payment_month for r in fresh.select("payment_month").distinct().collect()]
+        kept = target.where(month_filter(months)).select(*SILVER_COLUMNS)
+        merged = pick_winners(kept.unionByName(fresh))
+        # keys dated from the mark onward are candidates of every later run
+        before, updated = kept.count(), target.where(F.col("payment_date") >= since).count()
+    folder = fresh_folder(spark, "silver-months")
+    merged.write.parquet(folder)
+    return mark, spark.read.schema(merged.schema).parquet(folder).count() - before, updated, folder
+
+
 def arrival_day(c: str = "loaded_at") -> F.Column:
     """The calendar day (session time zone, UTC) a row arrived."""
     return F.to_date(F.col(c))
 
 
-def run_days(raw_feeds: list[DataFrame]) -> DataFrame:
-    """Distinct arrival days of all payment rows, owned or not: one run each."""
+def arrived_on(rows: DataFrame, day: dt.date) -> DataFrame:
+    """The rows of one arrival day; the bounds reach the file scan."""
+    start, end = (F.lit(d).cast("timestamp") for d in (day, day + dt.timedelta(days=1)))
+    return rows.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
+
+
+def run_days(raw_feeds: list[DataFrame], after: dt.date | None = None) -> DataFrame:
+    """Distinct arrival days of all payment rows, owned or not: one run each.
+    With ``after``, only later days are read."""
     days = None
     for feed in raw_feeds:
+        if after is not None:
+            feed = feed.where(F.col("loaded_at") >= F.lit(after + dt.timedelta(days=1)).cast("timestamp"))
         d = feed.select(arrival_day().alias("run_date")).distinct()
         days = d if days is None else days.unionByName(d)
     return days.distinct()
@@ -196,7 +202,8 @@ def day_marks(rows: DataFrame, days: DataFrame) -> DataFrame:
 
 def replay_daily_loads(owned: DataFrame, days: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The table and audit rows that one ``load_increment`` per day in ``days``
-    would produce, in one pass.
+    would produce.  The owned payments are joined once and stored; marks, table
+    and audit all start from there.
 
     ``last_day(p)`` is the last run whose mark is not above payment date
     ``p`` (runs into an empty table accept every dated row; undated rows
@@ -205,8 +212,9 @@ def replay_daily_loads(owned: DataFrame, days: DataFrame) -> tuple[DataFrame, Da
     later run up to ``last_day`` an update.  The date-to-day table has one
     row per distinct payment date and is broadcast.
     """
-    rows = silver_rows(owned).withColumn("_day", arrival_day())
-    marks = day_marks(rows, days).cache()
+    rows = stored(owned.select(*KEY_COLUMNS, "payment_amount", "is_delinquent", "balance", "loaded_at"),
+                  "owned-payments").withColumn("_day", arrival_day())
+    marks = stored(day_marks(rows, days), "arrival-marks")
     step = marks.select(
         "run_date", F.when(F.col("_loaded_before"), F.col("high_water_mark")).otherwise(_no_mark()).alias("_v"),
         F.row_number().over(Window.orderBy("run_date")).alias("_idx"),
@@ -230,10 +238,10 @@ def replay_daily_loads(owned: DataFrame, days: DataFrame) -> tuple[DataFrame, Da
     )
     limited = dated.unionByName(undated)
     kept = limited.where(F.col("_day") <= F.col("_last"))
-    table = pick_winners(kept.drop("_day", "_last", "_last_idx"))
+    table = pick_winners(kept)
 
     idx = step.select(F.col("run_date").alias("_day"), F.col("_idx").alias("_first_idx"))
-    keys = kept.groupBy("payment_key").agg(F.min("_day").alias("_day"), F.first("_last_idx").alias("_last_idx"))
+    keys = kept.groupBy(*KEY_COLUMNS).agg(F.min("_day").alias("_day"), F.first("_last_idx").alias("_last_idx"))
     keys = keys.join(F.broadcast(idx), "_day")
     inserted = keys.groupBy(F.col("_first_idx").alias("_idx")).agg(F.count(F.lit(1)).alias("inserted"))
     starts = keys.where(F.col("_last_idx") > F.col("_first_idx")).select((F.col("_first_idx") + 1).alias("_idx"))
@@ -255,7 +263,7 @@ def replay_daily_loads(owned: DataFrame, days: DataFrame) -> tuple[DataFrame, Da
 
 
 def backfill(spark: SparkSession, owned: DataFrame, days: DataFrame, target_path: str, audit_path: str) -> None:
-    """Write the replayed table and its audit rows (one per run day)."""
+    """Write the replayed table, in place of any contents, and its audit rows (one per run day)."""
     table, audit = replay_daily_loads(owned, days)
-    write_months(table, target_path)
+    write_months(table, target_path, replace_all=True)
     audit.withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(audit_path)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import PRODUCTS, as_date, norm_type, zero_fill
+from ..session import stored
 from . import retention
 
 CLOSE_FEATURES_AS_OF = dt.date(2026, 6, 30)
@@ -44,10 +45,11 @@ def fit_and_score(features: DataFrame, feature_columns: list[str], label: str, o
     (NULL read as 0) and a 0/1 ``label`` column.  Returns custkey and the
     probability of label 1 as ``output``.
     """
-    filled = features.select(
+    # stored, so that scaling, every training pass and scoring share one run of the feature joins
+    filled = stored(features.select(
         "custkey", F.col(label).cast("double").alias("_label"),
         *[zero_fill(F.col(c).cast("double")).alias(c) for c in feature_columns],
-    )
+    ), "propensity-features")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=feature_columns, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),

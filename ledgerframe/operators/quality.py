@@ -1,8 +1,7 @@
 """Data-quality checks, schema contracts and two-sided row differences.
 
 A check counts its violations on the executors; only one number per check
-reaches the driver.  All not-NULL and at-least-one checks of a table share
-one aggregation pass; each uniqueness check is one grouped count.
+reaches the driver.
 """
 
 from __future__ import annotations
@@ -52,46 +51,32 @@ def checks_of(model: str, checks=DECLARED_CHECKS) -> list[Check]:
     return [c for c in checks if c.model == model]
 
 
-def not_null(df: DataFrame, col: str) -> DataFrame:
-    """Rows where ``col`` is NULL."""
-    return df.where(F.col(col).isNull())
-
-
-def unique(df: DataFrame, col: str) -> DataFrame:
-    """Non-NULL values of ``col`` that occur more than once, with their counts."""
-    return df.where(F.col(col).isNotNull()).groupBy(col).count().where(F.col("count") > 1)
-
-
-def accepted_values(df: DataFrame, col: str, values) -> DataFrame:
-    """Distinct non-NULL values of ``col`` outside ``values``."""
-    return df.where(F.col(col).isNotNull() & ~F.col(col).isin(list(values))).select(col).distinct()
-
-
-def at_least_one(df: DataFrame, col: str) -> DataFrame:
-    """One row when ``col`` has no non-NULL value, else none."""
-    return df.agg(F.count(col).alias("n")).where(F.col("n") == 0)
+def _failures(c: Check) -> F.Column:
+    """The failures of one check over rows or, with ``_n`` rows to each, over
+    the distinct values of its column."""
+    value = F.col(c.column)
+    return {
+        "not_null": F.coalesce(F.sum(F.when(value.isNull(), F.col("_n"))), F.lit(0)),
+        "unique": F.count_if(value.isNotNull() & (F.col("_n") > 1)),
+        "accepted_values": F.count_if(value.isNotNull() & ~value.isin(list(c.values))),
+        "at_least_one": F.when(F.count(value) == 0, 1).otherwise(0),
+    }[c.name].cast("bigint")
 
 
 def count_failures(df: DataFrame, checks: list[Check]) -> dict[Check, int]:
-    """Failure counts of the checks of one table: NULL and at-least-one
-    checks in a single aggregation, the others one job each."""
+    """Failure counts of the checks of one table.
+
+    A column with a check on its distinct values is grouped once for all its
+    checks; the checks of all other columns share one pass over the rows.
+    """
+    grouped = dict.fromkeys(c.column for c in checks if c.name in ("unique", "accepted_values"))
+    passes = [(df.groupBy(col).agg(F.count(F.lit(1)).alias("_n")), [c for c in checks if c.column == col])
+              for col in grouped]
+    if plain := [c for c in checks if c.column not in grouped]:
+        passes.append((df.withColumn("_n", F.lit(1)), plain))
     result: dict[Check, int] = {}
-    simple = [c for c in checks if c.name in ("not_null", "at_least_one")]
-    if simple:
-        aggs = []
-        for i, c in enumerate(simple):
-            if c.name == "not_null":
-                aggs.append(F.count_if(F.col(c.column).isNull()).alias(f"c{i}"))
-            else:
-                aggs.append(F.when(F.count(c.column) == 0, 1).otherwise(0).cast("bigint").alias(f"c{i}"))
-        row = df.agg(*aggs).first()
-        for i, c in enumerate(simple):
-            result[c] = int(row[f"c{i}"])
-    for c in checks:
-        if c.name == "unique":
-            result[c] = unique(df, c.column).count()
-        elif c.name == "accepted_values":
-            result[c] = accepted_values(df, c.column, c.values).count()
+    for table, some in passes:
+        result.update(zip(some, table.agg(*[_failures(c).alias(f"c{i}") for i, c in enumerate(some)]).first()))
     return result
 
 
@@ -147,7 +132,9 @@ def enforce(df: DataFrame, contract: T.StructType) -> DataFrame:
 
 def row_difference(left: DataFrame, right: DataFrame) -> DataFrame:
     """Two-sided multiset difference: each surplus copy of a row, tagged
-    ``left_only`` or ``right_only`` (NULLs equal)."""
-    lo = left.exceptAll(right).select(F.lit("left_only").alias("side"), "*")
-    ro = right.exceptAll(left).select(F.lit("right_only").alias("side"), "*")
-    return lo.unionByName(ro)
+    ``left_only`` or ``right_only`` (NULLs equal).  Both sides are read once."""
+    both = left.withColumn("_n", F.lit(1)).unionByName(right.withColumn("_n", F.lit(-1)))
+    surplus = both.groupBy(*left.columns).agg(F.sum("_n").alias("_n")).where(F.col("_n") != 0)
+    side = F.when(F.col("_n") > 0, "left_only").otherwise("right_only")
+    return surplus.select(
+        F.explode(F.array_repeat(side, F.abs("_n").cast("int"))).alias("side"), *left.columns)

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import (
-    bronze, diagnostics, hierarchy, identity, incremental, propensity, quality, reports, retention,
+    diagnostics, hierarchy, identity, incremental, propensity, quality, reports, retention,
 )
 from ..operators.gold import FACT_COLUMNS
 from ..session import apply_conf, fresh_folder
@@ -290,18 +290,31 @@ def slv_payments_full_refresh(spark, root):
     return _checked_silver(spark.read.parquet(path).select(*incremental.SILVER_COLUMNS))
 
 
-def _incremental_load(spark, root) -> tuple[str, str]:
-    """Load silver payments once per arrival day into a new folder (the
-    one-pass replay of all daily runs) and return (table, audit) paths."""
-    m = models(spark, root)
-    base = fresh_folder(spark, "slv_payments_incremental")
-    days = incremental.run_days([m.raw[t] for t, _ in PAYMENT_FEEDS.values()])
-    incremental.backfill(spark, m.owned_payments(), days, f"{base}/table", f"{base}/audit")
-    return f"{base}/table", f"{base}/audit"
-
+def _incremental_load(spark, root, location: str | None = None) -> tuple[str, str]:
+    """Load silver payments, one run per arrival day; (table, audit) paths.
 
-def slv_payments_incremental(spark, root):
-    table, _ = _incremental_load(spark, root)
+    A table that holds no committed run gets all days at once.  One that does
+    gets a run for each later day, which reads that day's payments only.
+    """
+    m = models(spark, root)
+    base = (location or fresh_folder(spark, "slv_payments_incremental")).rstrip("/")
+    table, audit = f"{base}/table", f"{base}/audit"
+    feeds = [m.raw[t] for t, _ in PAYMENT_FEEDS.values()]
+    last = incremental.last_run(spark, audit)
+    days = incremental.run_days(feeds, after=last)
+    if last is None:
+        incremental.backfill(spark, m.owned_payments(), days, table, audit)
+    else:
+        for (day,) in days.orderBy("run_date").collect():
+            incremental.load_increment(spark, incremental.arrived_on(m.owned_payments(), day), table, audit, day)
+    return table, audit
+
+
+def slv_payments_incremental(spark, root, location: str | None = None):
+    """Silver payments loaded day by day.  ``location`` names the folder of a
+    lasting table, which later calls bring up to date; without it, each call
+    builds a new one."""
+    table, _ = _incremental_load(spark, root, location)
     return _checked_silver(spark.read.parquet(table).select(*incremental.SILVER_COLUMNS))
 
 
@@ -400,12 +413,6 @@ def bronze_refresh_if_stale(spark, root):
     return build.refresh_bronze_if_stale(spark, root, STALE_AFTER)
 
 
-def bronze_models(spark, root) -> dict[str, DataFrame]:
-    m = models(spark, root)
-    return {name: getattr(m, name) for name in bronze.BRONZE_MODELS}
-
-
-
 # CRM, customer 360 and the retention-risk data product -------------------------
 
 RISK_HISTORY_MONTHS = ("2026-03", "2026-08")
@@ -445,7 +452,13 @@ def dp_customer_retention_risk(spark, root):
 
 
 def schema_contract_check(spark, root):
+    """Compare the stored data product with its declared schema.  A product
+    that differs is reported as built, since it is not stored."""
     product = models(spark, root).dp_customer_retention_risk
+    try:
+        product = publish_retention_risk(spark, product)
+    except quality.ContractViolation:
+        pass
     return quality.schema_contract_report(spark, product, retention.RETENTION_CONTRACT)
 
 

@@ -2,14 +2,17 @@
 
 import datetime as dt
 import decimal
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from bank_data import assert_same_rows, rows_of_spark
+from bank_data import assert_same_rows, rows_of_spark, sf_dir
 from ledgerframe.operators import incremental as inc
 from ledgerframe.operators.gold import owned_payments
 from ledgerframe.operators.bronze import stg_accounts, stg_payments
+from ledgerframe.plans import jobs
+from ledgerframe.sources.raw import CORE_TABLES, PAYMENT_FEEDS
 
 D = decimal.Decimal
 
@@ -78,7 +81,7 @@ def _days(spark, feeds):
 def _sequential(spark, feeds, folder, days):
     target, audit = f"{folder}/silver", f"{folder}/audit"
     for d in days:
-        inc.load_increment(spark, _owned(spark, feeds, d), target, audit, d)
+        inc.load_increment(spark, inc.arrived_on(_owned(spark, feeds), d), target, audit, d)
     return spark.read.parquet(target), inc.load_history(spark, audit)
 
 
@@ -107,6 +110,54 @@ def test_rerun_of_a_committed_day_changes_nothing(spark, work_dir):
     assert spark.read.parquet(f"{work_dir}/audit").count() == len(days)
 
 
+def test_interrupted_run_goes_on_where_it_stopped(spark, work_dir, monkeypatch):
+    feeds = _feeds(spark)
+    days = _days(spark, feeds)
+    want, history = _sequential(spark, feeds, f"{work_dir}/whole", days)
+    _sequential(spark, feeds, f"{work_dir}/cut", days[:3])
+    paths = f"{work_dir}/cut/silver", f"{work_dir}/cut/audit"
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(inc, "write_months", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            inc.load_increment(spark, inc.arrived_on(_owned(spark, feeds), days[3]), *paths, days[3])
+    assert inc.last_run(spark, paths[1]) == days[2]
+    table, again = _sequential(spark, feeds, f"{work_dir}/cut", days)
+    assert_same_rows(rows_of_spark(table.select(*inc.SILVER_COLUMNS)), rows_of_spark(want.select(*inc.SILVER_COLUMNS)))
+    assert_same_rows(rows_of_spark(again), rows_of_spark(history))
+
+
+def test_full_refresh_drops_months_that_are_gone(spark, work_dir):
+    silver = inc.full_refresh(_owned(spark, _feeds(spark)))
+    inc.write_months(silver, f"{work_dir}/t", replace_all=True)
+    dated = silver.where("payment_month IS NOT NULL")
+    inc.write_months(dated, f"{work_dir}/t", replace_all=True)
+    assert spark.read.parquet(f"{work_dir}/t").count() == dated.count() < silver.count()
+
+
+def test_lasting_table_gets_only_new_days(spark, work_dir):
+    """A table loaded up to a day, then brought up to date, equals one loaded at once."""
+    whole, part = sf_dir("sf0.001"), f"{work_dir}/raw"
+    os.mkdir(part)
+    feeds = {t for t, _ in PAYMENT_FEEDS.values()}
+    for t in CORE_TABLES:
+        if t not in feeds:
+            os.symlink(f"{whole}/{t}.parquet", f"{part}/{t}.parquet")
+    days = sorted(r.run_date for r in inc.run_days([spark.read.parquet(f"{whole}/{t}.parquet") for t in feeds]).collect())
+    for t in feeds:
+        early = spark.read.parquet(f"{whole}/{t}.parquet").where(F.to_date("loaded_at") <= F.lit(days[-3]))
+        early.write.parquet(f"{part}/{t}.parquet")
+    jobs.slv_payments_incremental(spark, part, f"{work_dir}/silver")
+    assert inc.last_run(spark, f"{work_dir}/silver/audit") == days[-3]
+    got = jobs.slv_payments_incremental(spark, whole, f"{work_dir}/silver")
+    assert_same_rows(rows_of_spark(got), rows_of_spark(jobs.slv_payments_incremental(spark, whole)))
+    assert_same_rows(rows_of_spark(inc.load_history(spark, f"{work_dir}/silver/audit")),
+                     rows_of_spark(jobs.payment_load_history(spark, whole)))
+
+
 def test_backfill_then_daily_runs_equals_replay(spark, work_dir):
     feeds = _feeds(spark)
     days = _days(spark, feeds)

@@ -21,6 +21,7 @@ from ..functions.columns import (
     DEFAULT_AS_OF, as_date, engagement_drop, in_window, month_windows, norm_type, retention_score, risk_tier,
     total_outstanding, within_days, zero_fill,
 )
+from .gold import account_products, tag_payments
 
 CRM_COUNT_COLUMNS = ("interactions_90d", "complaints_90d", "close_requests_90d")
 LOGIN_COLUMNS = ("logins_last_3m", "logins_prior_3m")
@@ -192,6 +193,28 @@ def month_ends(first: str, last: str) -> list:
     return out
 
 
+def logins_at(activity: DataFrame, as_of_dates: list) -> DataFrame:
+    """``login_windows`` at several dates in one scan: per as_of_date and custkey."""
+    dates = F.array(*[as_date(d) for d in as_of_dates])
+    this_month = F.trunc("as_of_date", "month")
+    return (
+        activity.where(
+            (F.col("activity_month") >= F.add_months(F.trunc(as_date(min(as_of_dates)), "month"), -6))
+            & (F.col("activity_month") < F.trunc(as_date(max(as_of_dates)), "month"))
+        )
+        .groupBy("custkey", "activity_month").agg(F.max(zero_fill("logins")).alias("_logins"))
+        .select("*", F.explode(dates).alias("as_of_date"))
+        .where((F.col("activity_month") >= F.add_months(this_month, -6)) & (F.col("activity_month") < this_month))
+        .groupBy("as_of_date", "custkey")
+        .agg(
+            F.sum(F.when(F.col("activity_month") >= F.add_months(this_month, -3), F.col("_logins")).otherwise(0))
+            .cast("bigint").alias("logins_last_3m"),
+            F.sum(F.when(F.col("activity_month") < F.add_months(this_month, -3), F.col("_logins")).otherwise(0))
+            .cast("bigint").alias("logins_prior_3m"),
+        )
+    )
+
+
 def risk_history(dim: DataFrame, risk: DataFrame, interactions: DataFrame, activity: DataFrame,
                  as_of_dates: list) -> DataFrame:
     """One row per (as_of_date, custkey) of the data product computed at each
@@ -218,23 +241,7 @@ def risk_history(dim: DataFrame, risk: DataFrame, interactions: DataFrame, activ
             F.sum(zero_fill("_close")).cast("bigint").alias("close_requests_90d"),
         )
     )
-    this_month = F.trunc("as_of_date", "month")
-    logins = (
-        activity.where(
-            (F.col("activity_month") >= F.add_months(F.trunc(as_date(min(as_of_dates)), "month"), -6))
-            & (F.col("activity_month") < F.trunc(as_date(max(as_of_dates)), "month"))
-        )
-        .groupBy("custkey", "activity_month").agg(F.max(zero_fill("logins")).alias("_logins"))
-        .select("*", F.explode(dates).alias("as_of_date"))
-        .where((F.col("activity_month") >= F.add_months(this_month, -6)) & (F.col("activity_month") < this_month))
-        .groupBy("as_of_date", "custkey")
-        .agg(
-            F.sum(F.when(F.col("activity_month") >= F.add_months(this_month, -3), F.col("_logins")).otherwise(0))
-            .cast("bigint").alias("logins_last_3m"),
-            F.sum(F.when(F.col("activity_month") < F.add_months(this_month, -3), F.col("_logins")).otherwise(0))
-            .cast("bigint").alias("logins_prior_3m"),
-        )
-    )
+    logins = logins_at(activity, as_of_dates)
     # One row per customer: score inputs that do not move with the date.
     base = (
         dim.select("custkey").distinct()
@@ -250,6 +257,53 @@ def risk_history(dim: DataFrame, risk: DataFrame, interactions: DataFrame, activ
     )
 
 
+LABEL_DAYS = 90
+
+
+def training_set(customers: DataFrame, accounts: DataFrame, payments: dict[str, DataFrame], interactions: DataFrame,
+                 activity: DataFrame, as_of_dates: list) -> DataFrame:
+    """What was known of each registered customer at each date, and whether they
+    asked to close an account within the ``LABEL_DAYS`` days after it.
+
+    Contacts and payments count from the day they arrived, so a row delivered
+    late never changes an earlier date.  The label takes any arrival.  Each
+    table is scanned once for all dates.
+    """
+    dates = F.array(*[as_date(d) for d in as_of_dates])
+    as_of, kind = F.col("as_of_date"), norm_type("interaction_type")
+    contacts = interactions.select(
+        "custkey", "interaction_id", "interaction_date", kind.alias("kind"), F.to_date("created_at").alias("arrived"),
+        F.explode(dates).alias("as_of_date"))
+    known = (F.col("arrived") <= as_of) & F.col("interaction_date").between(F.date_sub(as_of, 89), as_of)
+    later = (F.col("interaction_date") > as_of) & (F.col("interaction_date") <= F.date_add(as_of, LABEL_DAYS))
+    closing = F.col("kind") == "close_request"
+    flags = {"interactions_90d": known, "complaints_90d": known & (F.col("kind") == "complaint"),
+             "close_requests_90d": known & closing, "closing": later & closing}
+    once = contacts.where(known | (later & closing)).groupBy("as_of_date", "custkey", "interaction_id").agg(
+        *[F.max(F.coalesce(flag, F.lit(False)).cast("int")).alias(name) for name, flag in flags.items()])
+    signals = once.groupBy("as_of_date", "custkey").agg(*[F.sum(name).alias(name) for name in flags])
+
+    # per product id first, so that the join moves one row per id
+    arrived = [F.to_date("loaded_at") <= as_date(d) for d in as_of_dates]
+    counts = {"total_payments": F.col("payment_date").isNotNull(), "delinquent_payments": F.col("is_delinquent")}
+    per_id = tag_payments(payments).groupBy("product_type", "product_id").agg(*[
+        F.count_if(flag & seen).alias(f"{name}_{i}") for i, seen in enumerate(arrived) for name, flag in counts.items()])
+    owners = account_products(accounts).select("product_type", "product_id", "custkey")
+    per_date = F.array(*[F.struct(as_date(d).alias("as_of_date"), *[F.col(f"{name}_{i}").alias(name) for name in counts])
+                         for i, d in enumerate(as_of_dates)])
+    paid = per_id.join(owners, ["product_type", "product_id"]).select("custkey", F.inline(per_date)).groupBy(
+        "as_of_date", "custkey").agg(*[F.sum(name).alias(name) for name in counts])
+
+    grid = customers.select("custkey", "registration_date", F.explode(dates).alias("as_of_date")).where(
+        F.col("registration_date").isNull() | (F.col("registration_date") <= as_of)).select("as_of_date", "custkey").distinct()
+    rows = grid
+    for part in (signals, logins_at(activity, as_of_dates), paid):
+        rows = rows.join(part, ["as_of_date", "custkey"], "left")
+    shown = (*CRM_COUNT_COLUMNS, *LOGIN_COLUMNS, *counts)
+    return rows.select("as_of_date", "custkey", *[zero_fill(c).cast("bigint").alias(c) for c in shown],
+                       (zero_fill("closing") > 0).alias("asked_to_close"))
+
+
 def tier_transitions(history: DataFrame, before, after) -> DataFrame:
     """Customers per (tier_before, tier_after) from a risk history holding
     both dates; one pass over the history, one row per custkey."""

@@ -14,9 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import (
-    diagnostics, hierarchy, identity, incremental, propensity, quality, reports, retention,
+    diagnostics, hierarchy, identity, incremental, propensity, quality, reports, retention, vintage,
 )
-from ..operators.gold import FACT_COLUMNS
+from ..operators.gold import FACT_COLUMNS, owned_payment_summary, product_balances
 from ..session import apply_conf, fresh_folder
 from ..sources.raw import CORE_TABLES, PAYMENT_FEEDS, stream_path
 from ..streaming import alerts as alert_stream
@@ -196,6 +196,11 @@ def first_payment_delinquent(spark, root):
     return reports.first_payment_delinquent(m.payments, m.stg_accounts)
 
 
+def loan_vintage_curves(spark, root):
+    m = models(spark, root)
+    return vintage.loan_vintage_curves(m.stg_accounts, m.payments, m.as_of)
+
+
 def top_interaction_customers(spark, root):
     return reports.top_interaction_customers(models(spark, root).raw.crm_interactions)
 
@@ -259,6 +264,12 @@ def duplicate_customer_candidates(spark, root):
     return identity.duplicate_customer_candidates(models(spark, root).stg_customers)
 
 
+def person_risk_report(spark, root):
+    m = models(spark, root)
+    return identity.person_risk_report(
+        m.stg_customers, owned_payment_summary(m.stg_accounts, m.payments), product_balances(m.stg_accounts))
+
+
 def customer_household_links(spark, root):
     return identity.customer_household_links(models(spark, root).raw.bank_account)
 
@@ -417,6 +428,7 @@ def bronze_refresh_if_stale(spark, root):
 
 RISK_HISTORY_MONTHS = ("2026-03", "2026-08")
 TIER_BEFORE = "2026-06-30"
+TRAINING_MONTHS = ("2026-04", "2026-06")
 
 
 def bronze_crm_interactions(spark, root, settings: crm.CrmSettings = crm.CrmSettings()):
@@ -503,5 +515,11 @@ def risk_tier_transitions(spark, root):
     return retention.tier_transitions(history, TIER_BEFORE, m.as_of)
 
 
+def retention_training_set(spark, root):
+    m = models(spark, root)
+    return retention.training_set(m.stg_customers, m.stg_accounts, m.payments, m.bronze_crm_interactions,
+                                  m.bronze_crm_digital_activity, retention.month_ends(*TRAINING_MONTHS))
+
+
 def complaint_episodes(spark, root):
     return retention.complaint_episodes(models(spark, root).bronze_crm_interactions)

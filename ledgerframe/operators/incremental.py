@@ -262,6 +262,36 @@ def replay_daily_loads(owned: DataFrame, days: DataFrame) -> tuple[DataFrame, Da
     return table, audit
 
 
+def month_repairs(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per payment month in which two silver tables differ, what ``after`` adds
+    to or corrects in ``before``; undated payments are a month of their own."""
+    values = F.struct("payment_amount", "is_delinquent", "balance", "loaded_at")
+    sides = before.select("payment_month", "payment_key", values.alias("old"), F.lit(None).alias("new")).unionByName(
+        after.select("payment_month", "payment_key", F.lit(None).alias("old"), values.alias("new")))
+    keys = sides.groupBy("payment_month", "payment_key").agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    old, new = F.col("old"), F.col("new")
+    amount = [F.coalesce(side.payment_amount, F.lit(0)) for side in (old, new)]
+    months = keys.groupBy("payment_month").agg(
+        F.count_if(old.isNull()).alias("missing_keys"),
+        F.count_if(old.isNotNull() & new.isNotNull() & ~old.eqNullSafe(new)).alias("corrected_keys"),
+        F.count("new").alias("payments"), F.sum(amount[1] - amount[0]).cast("decimal(28,2)").alias("amount_change"),
+        F.count_if(new.isNull()).alias("_gone"))
+    return months.where("missing_keys + corrected_keys + _gone > 0").drop("_gone")
+
+
+def repair_months(spark: SparkSession, target_path: str, right: DataFrame) -> DataFrame:
+    """Bring the stored silver table to the rows of ``right`` and report what each month gained.
+
+    Only months that differ are rewritten.  ``right`` must hold every month of
+    the table, as a full refresh of the same payments does.
+    """
+    report = stored(month_repairs(spark.read.parquet(target_path), right), "silver-repairs")
+    months = [r.payment_month for r in report.select("payment_month").collect()]  # bounded by the calendar
+    if months:
+        write_months(right.where(month_filter(months)), target_path)
+    return report
+
+
 def backfill(spark: SparkSession, owned: DataFrame, days: DataFrame, target_path: str, audit_path: str) -> None:
     """Write the replayed table, in place of any contents, and its audit rows (one per run day)."""
     table, audit = replay_daily_loads(owned, days)

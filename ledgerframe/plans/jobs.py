@@ -12,18 +12,18 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import (
-    diagnostics, hierarchy, identity, incremental, propensity, quality, reports, retention, vintage,
+    diagnostics, gold, hierarchy, identity, incremental, propensity, quality, reports, retention, vintage,
 )
-from ..operators.gold import FACT_COLUMNS, owned_payment_summary, product_balances
-from ..session import apply_conf, fresh_folder
+from ..session import apply_conf, fresh_folder, stored
 from ..sources.raw import CORE_TABLES, PAYMENT_FEEDS, stream_path
 from ..streaming import alerts as alert_stream
 from ..streaming import interactions as interaction_stream
 from ..streaming import payments as payment_stream
 from ..sources import crm
-from ..sources.sinks import Warehouse
+from ..sources.sinks import Warehouse, read_parquet_or_none
 from . import build
 from .models import BankModels
 
@@ -38,8 +38,12 @@ def models(spark: SparkSession, root: str) -> BankModels:
 def _published(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
     """Store a model as its layer's table, with the outcome of its declared
     checks beside it as ``<name>_checks``.  Rows that fail a check are kept."""
+    return _store_checked(spark, getattr(models(spark, root), name), layer, name)
+
+
+def _store_checked(spark: SparkSession, model: DataFrame, layer: str, name: str) -> DataFrame:
     warehouse = Warehouse(spark)
-    table = warehouse.store(getattr(models(spark, root), name), layer, name)
+    table = warehouse.store(model, layer, name)
     if checks := quality.checks_of(name):
         warehouse.store(quality.run_checks(spark, {name: table}, checks), layer, f"{name}_checks")
     return table
@@ -267,7 +271,7 @@ def duplicate_customer_candidates(spark, root):
 def person_risk_report(spark, root):
     m = models(spark, root)
     return identity.person_risk_report(
-        m.stg_customers, owned_payment_summary(m.stg_accounts, m.payments), product_balances(m.stg_accounts))
+        m.stg_customers, gold.owned_payment_summary(m.stg_accounts, m.payments), gold.product_balances(m.stg_accounts))
 
 
 def customer_household_links(spark, root):
@@ -301,24 +305,31 @@ def slv_payments_full_refresh(spark, root):
     return _checked_silver(spark.read.parquet(path).select(*incremental.SILVER_COLUMNS))
 
 
-def _incremental_load(spark, root, location: str | None = None) -> tuple[str, str]:
-    """Load silver payments, one run per arrival day; (table, audit) paths.
+def _load_days(spark: SparkSession, m: BankModels, base: str, until: dt.date | None = None) -> None:
+    """Load silver payments under ``base``, one run per arrival day, up to ``until``.
 
     A table that holds no committed run gets all days at once.  One that does
     gets a run for each later day, which reads that day's payments only.
     """
-    m = models(spark, root)
-    base = (location or fresh_folder(spark, "slv_payments_incremental")).rstrip("/")
     table, audit = f"{base}/table", f"{base}/audit"
-    feeds = [m.raw[t] for t, _ in PAYMENT_FEEDS.values()]
     last = incremental.last_run(spark, audit)
-    days = incremental.run_days(feeds, after=last)
+    days = incremental.run_days([m.raw[t] for t, _ in PAYMENT_FEEDS.values()], after=last)
+    owned = m.owned_payments()
+    if until is not None:
+        days = days.where(F.col("run_date") <= F.lit(until))
+        owned = owned.where(F.col("loaded_at") < F.lit(until + dt.timedelta(days=1)).cast("timestamp"))
     if last is None:
-        incremental.backfill(spark, m.owned_payments(), days, table, audit)
+        incremental.backfill(spark, owned, days, table, audit)
     else:
         for (day,) in days.orderBy("run_date").collect():
-            incremental.load_increment(spark, incremental.arrived_on(m.owned_payments(), day), table, audit, day)
-    return table, audit
+            incremental.load_increment(spark, incremental.arrived_on(owned, day), table, audit, day)
+
+
+def _incremental_load(spark, root, location: str | None = None) -> tuple[str, str]:
+    """Load silver payments day by day; (table, audit) paths."""
+    base = (location or fresh_folder(spark, "slv_payments_incremental")).rstrip("/")
+    _load_days(spark, models(spark, root), base)
+    return f"{base}/table", f"{base}/audit"
 
 
 def slv_payments_incremental(spark, root, location: str | None = None):
@@ -335,7 +346,7 @@ def payment_load_history(spark, root):
 
 
 def _fact_from_silver(silver: DataFrame) -> DataFrame:
-    return silver.select(*FACT_COLUMNS)
+    return silver.select(*gold.FACT_COLUMNS)
 
 
 def fct_payments_from_silver(spark, root):
@@ -352,6 +363,65 @@ def reconcile_fact_with_silver(spark, root):
     return quality.row_difference(m.fct_payments, _fact_from_silver(spark.read.parquet(table)))
 
 
+def slv_payments_repair(spark, root):
+    """What a repair of the incrementally loaded silver table adds to each month.
+
+    The repair works on a copy, partitioned by payment month like the table."""
+    table, _ = _incremental_load(spark, root)
+    copy = fresh_folder(spark, "slv_payments_repair")
+    incremental.write_months(spark.read.parquet(table), copy, replace_all=True)
+    right = stored(incremental.full_refresh(models(spark, root).owned_payments()), "silver-refresh")
+    report = incremental.repair_months(spark, copy, right)
+    _checked_silver(spark.read.parquet(copy))
+    return report
+
+
+RUN_DAY = dt.date(2026, 9, 30)
+COUNTS_SCHEMA = "run_day date, side string, folder string"
+
+
+def daily_risk_refresh(spark, root, run_day: dt.date = RUN_DAY, location: str | None = None):
+    """Load one day's payments into silver, rebuild the payment fact and the risk
+    report from it, and return the customers whose counts changed.
+
+    ``location`` names the folder of a lasting silver table.  Days before
+    ``run_day`` that it lacks are loaded first.  Counts from before and after
+    the run are kept beside it, so running a day again gives the same rows.
+    """
+    m = models(spark, root)
+    base = (location or fresh_folder(spark, "daily_risk_refresh")).rstrip("/")
+    notes = f"{base}/counts"
+
+    def counts(side: str) -> DataFrame:
+        """The counts per customer now, or those noted when the day ran first."""
+        noted = read_parquet_or_none(spark, notes, COUNTS_SCHEMA)
+        row = noted.where((F.col("run_day") == F.lit(run_day)) & (F.col("side") == side)).first() if noted is not None else None
+        if row:
+            return spark.read.parquet(row.folder)
+        last = incremental.last_run(spark, f"{base}/audit")
+        if last and (last > run_day or side == "before" and last == run_day):
+            raise ValueError(f"{base} was loaded up to {last}; its counts {side} the run of {run_day} are not known")
+        silver = read_parquet_or_none(spark, f"{base}/table")
+        silver = silver if silver is not None else incremental.full_refresh(m.owned_payments()).limit(0)
+        fact = _store_checked(spark, _fact_from_silver(silver), "gold", "fct_payments")
+        risk = _store_checked(
+            spark, gold.rpt_customer_risk(m.dim_customers, m.stg_accounts, gold.payment_summary(fact)), "gold", "rpt_customer_risk")
+        folder = fresh_folder(spark, "risk-counts")
+        risk.select("custkey", "total_payments", "delinquent_payments", "delinquency_rate").distinct().write.parquet(folder)
+        spark.createDataFrame([(run_day, side, folder)], COUNTS_SCHEMA).write.mode("append").parquet(notes)
+        return spark.read.parquet(folder)
+
+    _load_days(spark, m, base, until=run_day - dt.timedelta(days=1))
+    before = counts("before")
+    _load_days(spark, m, base, until=run_day)
+    after = counts("after")
+    figures = ("total_payments", "delinquent_payments", "delinquency_rate")
+    both = before.toDF("custkey", *[f"{c}_before" for c in figures]).join(
+        after.toDF("custkey", *[f"{c}_after" for c in figures]), "custkey")
+    return both.where("total_payments_before != total_payments_after or delinquent_payments_before != delinquent_payments_after"
+                      ).select("custkey", *[f"{c}_{side}" for c in figures for side in ("before", "after")])
+
+
 # learned scores ----------------------------------------------------------------
 
 def retention_close_request_model(spark, root):

@@ -179,3 +179,37 @@ def test_full_refresh_takes_latest_version(spark):
     assert t[("credit_card", "K1", dt.date(2026, 1, 1))].payment_amount == D("7.00")
     assert t[("mortgage", "K2", dt.date(2026, 1, 4))].is_delinquent is True
     assert len({r.payment_key for r in t.values()}) == len(t)
+
+
+def test_repair_reports_and_mends_only_months_that_differ(spark, work_dir):
+    def silver(*rows):
+        full = [("credit_card", None, key, "K1", "C1", day, amount, late, D("1.00"), ts(arrived), day and day.replace(day=1))
+                for key, day, amount, late, arrived in rows]
+        cols = ("product_type", "acctkey", "payment_key", "custkey", "product_id", "payment_date", "payment_amount",
+                "is_delinquent", "balance", "loaded_at", "payment_month")
+        types = dict(acctkey="string", payment_date="date", payment_month="date", payment_amount="decimal(18,2)",
+                     balance="decimal(18,2)", is_delinquent="boolean", loaded_at="timestamp")
+        return spark.createDataFrame(full, ", ".join(f"{c} {types.get(c, 'string')}" for c in cols))
+
+    jan, feb = dt.date(2026, 1, 5), dt.date(2026, 2, 5)
+    before = silver(("a", jan, D("5.00"), False, 5), ("b", jan, None, None, 5), ("c", feb, D("1.00"), True, 6))
+    after = silver(("a", jan, D("7.00"), False, 7), ("b", jan, None, None, 5), ("c", feb, D("1.00"), True, 6),
+                   ("d", jan, None, True, 8), ("e", None, D("2.00"), None, 8))
+    inc.write_months(before, f"{work_dir}/t", replace_all=True)
+    kept = os.listdir(f"{work_dir}/t/payment_month=2026-02-01")
+    assert set(map(tuple, inc.repair_months(spark, f"{work_dir}/t", after).collect())) == {
+        (None, 1, 0, 1, D("2.00")), (dt.date(2026, 1, 1), 1, 1, 3, D("2.00"))}
+    assert_same_rows(rows_of_spark(spark.read.parquet(f"{work_dir}/t").select(*after.columns)), rows_of_spark(after))
+    assert os.listdir(f"{work_dir}/t/payment_month=2026-02-01") == kept
+    assert inc.repair_months(spark, f"{work_dir}/t", after).count() == 0
+
+
+def test_daily_refresh_is_repeatable_and_quiet_without_arrivals(spark, work_dir):
+    root, day = sf_dir("sf0.001"), jobs.RUN_DAY
+    first = rows_of_spark(jobs.daily_risk_refresh(spark, root, day, work_dir))
+    assert first and len({r[0] for r in first}) == len(first)
+    table = rows_of_spark(spark.read.parquet(f"{work_dir}/table"))
+    assert_same_rows(rows_of_spark(jobs.daily_risk_refresh(spark, root, day, work_dir)), first)
+    assert_same_rows(rows_of_spark(spark.read.parquet(f"{work_dir}/table")), table)
+    # A day before any payment arrived.
+    assert jobs.daily_risk_refresh(spark, root, dt.date(2000, 1, 1)).count() == 0

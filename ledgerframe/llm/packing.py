@@ -7,10 +7,12 @@ same few seconds for any number of documents:
    cardinality; every length in a group counts as the group's largest;
 2. with so few sizes, a linear programme over ways to fill one sequence finds
    how often to use each way (new ways are added while they would help);
-3. the groups' actual pieces take the places that the plan reserves, but for
-   the last two of each sequence, where exact lengths matter most;
-4. all other pieces, from long to short, each go to the sequence with the least
-   room that still holds them.
+3. the groups' actual pieces take all places that the plan reserves;
+4. short and left-over pieces, from long to short, each go to the sequence with
+   the least room that still holds them.
+
+Where pieces are few, rounding can cost more than the programme gains, so step 4
+alone is planned too, and the plan with fewer sequences counts.
 
 The plan names places by length and rank ("the 70th to 90th piece of 512
 tokens"); ranks are counted per length in parallel buckets.
@@ -34,9 +36,8 @@ from .words import LAST_ID
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
-GROUPS = 64  # of long pieces
-LARGE = 4  # a piece over this fraction of a sequence is long
-KEEP = 2  # places of a planned sequence that best fit fills
+GROUPS = 256  # of long pieces
+LARGE = 4  # a piece over this fraction of a sequence is long, so three fit at most
 BUCKET_ROWS = 200_000
 # How the vocabulary's tokenizer splits text before merging, and its one special token.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -94,28 +95,33 @@ def token_pieces(docs: DataFrame, tokenizer_folder: str | None = None, doc_id: s
 
 def fill_patterns(sizes: list[int], demand: list[int], capacity: int) -> list[tuple[float, list[int]]]:
     """How often to use which way of filling a sequence, to hold ``demand`` items
-    of each size in the fewest sequences: (times, items of each size)."""
+    of each size in the fewest sequences: (times, items of each size).
+
+    ``sizes`` fall, and each is over a quarter of ``capacity``."""
     n, size = len(sizes), np.array(sizes)
     basis = np.diag(capacity // size).astype(float)
     use = np.linalg.solve(basis, np.array(demand, dtype=float))
+    # for each first item, and for each first and second, the largest size that still fits; n: none
+    second = np.searchsorted(-size, size - capacity)
+    third = np.searchsorted(-size, size[:, None] + size - capacity)
     for _ in range(20 * n):
         worth = np.linalg.solve(basis.T, np.ones(n))
         # the most valuable way to fill a sequence at these worths
-        best, pick = np.zeros(capacity + 1), np.full(capacity + 1, -1)
-        for room in range(int(size.min()), capacity + 1):
-            fits = size <= room
-            gain = np.where(fits, worth + best[np.where(fits, room - size, 0)], -1.0)
-            i = int(gain.argmax())
-            best[room], pick[room] = (gain[i], i) if gain[i] > best[room - 1] else (best[room - 1], -1)
-        if best[capacity] <= 1 + 1e-6:
+        value = np.append(worth, 0.0)
+        top = np.maximum.accumulate(value[::-1])[::-1]  # of each size and all smaller ones
+        pairs = np.where(np.arange(n) >= second[:, None], worth + top[third], 0.0)
+        after = pairs.argmax(axis=1)
+        total = worth + pairs[np.arange(n), after]
+        i = int(total.argmax())
+        if total[i] <= 1 + 1e-6:
             break
-        way, room = np.zeros(n), capacity
-        while room > 0:
-            if pick[room] < 0:
-                room -= 1
-            else:
-                way[pick[room]] += 1
-                room -= size[pick[room]]
+        way = np.zeros(n + 1)
+        way[i] = 1
+        if pairs[i, after[i]] > 0:
+            last = third[i, after[i]]
+            way[after[i]] += 1
+            way[last + value[last:].argmax()] += 1
+        way = way[:n]
         change = np.linalg.solve(basis, way)
         ratio = np.where(change > 1e-9, np.maximum(use, 0) / np.where(change > 1e-9, change, 1), np.inf)
         out = int(ratio.argmin())
@@ -193,26 +199,25 @@ class Plan:
 
 def plan_sequences(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS, groups: int = GROUPS) -> Plan:
     """Places for ``counts[length]`` pieces of each length in few sequences."""
-    plan = Plan({k: v for k, v in counts.items() if v}, capacity)
-    for length in [capacity] * (capacity in plan.left):
-        plan.put(length, plan.left[length], plan.open(plan.left[length]), 0)
-    large = sorted((x for x in plan.left if capacity > x > capacity // LARGE), reverse=True)
-    share = -(-sum(plan.left[x] for x in large) // groups) if large else 0
+    counts = {k: v for k, v in counts.items() if v}
+    planned, plain = Plan(counts, capacity), Plan(counts, capacity)
+    large = sorted((x for x in counts if capacity > x > capacity // LARGE), reverse=True)
+    share = -(-sum(counts[x] for x in large) // groups) if large else 0
     members, demand = [[]], [0]
     for length in large:
         if demand[-1] >= share:
             members.append([])
             demand.append(0)
         members[-1].append(length)
-        demand[-1] += plan.left[length]
+        demand[-1] += counts[length]
     if large:
         for times, way in fill_patterns([m[0] for m in members], demand, capacity):
             if int(times + 1e-6) > 0:
-                filled = [members[g] for g, n in enumerate(way) for _ in range(n)]
-                plan.substitute(filled[:max(1, len(filled) - KEEP)], int(times + 1e-6))
-    for length in sorted(plan.left, reverse=True):
-        plan.best_fit(length)
-    return plan
+                planned.substitute([members[g] for g, n in enumerate(way) for _ in range(n)], int(times + 1e-6))
+    for plan in (planned, plain):
+        for length in sorted(counts, reverse=True):
+            plan.best_fit(length)
+    return min(planned, plain, key=lambda plan: plan.sequences)
 
 
 def _ranked(pieces: DataFrame) -> DataFrame:

@@ -54,6 +54,16 @@ def test_plans_are_near_the_least_possible():
         assert used <= min(1.03 * best_fit_decreasing(lengths), 1.5 * sum(lengths) / 2048) + 1
 
 
+def test_long_pieces_fill_whole_sequences():
+    # 900 + 600 + 548 and 700 + 700 + 648 tokens fill a sequence exactly
+    lengths = [900, 648, 600, 548, 700, 700] * 100
+    assert best_fit_decreasing(lengths) > 200
+    plan = plan_sequences(Counter(lengths))
+    rows = [(first + i, offset, length) for length, _, count, first, offset in plan.places for i in range(count)]
+    assert Counter(length for *_, length in rows) == Counter(lengths)
+    assert check_gapless(rows, 2048) == plan.sequences == 200
+
+
 def test_encoder_equals_tokenizer():
     folder = os.environ["TOKENIZER_DIR"]
     plain, encode = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")), load_encoder(folder)

@@ -5,6 +5,12 @@ spam in news is normal in recipes.  Here every (language, source) group sets
 its own.  Quantile sketches of each measure are built map-side and merged, so
 a group of any size costs a few kilobytes, and a group with few documents
 borrows the merged sketch of its language, or of everything.
+
+Most documents have no repeated line at all, so the plain shares of a group
+often do not vary.  What one more occurrence would make of each share does: it
+is large in short documents and small in long ones.  Cutoffs are learned from
+these high estimates and judge low ones, so a single repeat in a short text
+is no evidence against it.
 """
 
 from __future__ import annotations
@@ -16,16 +22,14 @@ from ..session import stored
 from .words import SPACES, words
 
 SYMBOLS = "#*$%&|<>"
-# measure -> (fence below, fence above, slack): a document fails when the
-# measure lies further outside the group's middle half than `FENCE` times its
-# width plus the slack.
+# measure -> (fence below, fence above, reach): a document fails when the
+# measure lies further outside the group's middle half than ``reach`` times its width.
 MEASURES = {
-    "word_length": (True, True, 1.5),
-    "symbol_share": (False, True, 0.06),
-    "dup_line_share": (False, True, 0.5),
-    "repeat_share": (False, True, 0.3),
+    "word_length": (True, True, 8.0),
+    "symbol_share": (False, True, 1.5),
+    "dup_line_share": (False, True, 1.5),
+    "repeat_share": (False, True, 1.5),
 }
-FENCE = 3.0
 SKETCH_K = 2000
 MIN_GROUP = 100
 
@@ -80,12 +84,21 @@ def base_failed(m: Column) -> Column:
     return (m.n_words < 50) | (100 * m.n_repeat_words > 50 * m.n_words)
 
 
-def _shares(m: Column) -> dict[str, Column]:
+def _estimates(m: Column) -> dict[str, tuple[Column, Column]]:
+    """A low and a high estimate of each measure.
+
+    Shares are taken as if the text went on for one more occurrence and as
+    much without one; the high estimate counts that occurrence.  A sentence of
+    ten words that comes twice covers twenty."""
+    def share(part: Column, whole: Column, once: int) -> tuple[Column, Column]:
+        return part / (whole + 2 * once), (part + once) / (whole + 2 * once)
+
+    length = m.word_chars / m.n_words
     return {
-        "word_length": m.word_chars / m.n_words,
-        "symbol_share": m.n_symbols / m.word_chars,
-        "dup_line_share": m.n_dup_lines / m.n_lines,
-        "repeat_share": m.n_repeat_words / m.n_words,
+        "word_length": (length, length),
+        "symbol_share": share(m.n_symbols, m.word_chars, 1),
+        "dup_line_share": share(m.n_dup_lines, m.n_lines, 1),
+        "repeat_share": share(m.n_repeat_words, m.n_words, 20),
     }
 
 
@@ -97,23 +110,23 @@ def learn_cutoffs(measured: DataFrame, lang: str = "lang", source: str = "source
     under it the sketch of all.  A NULL language or source is a group of its own.
     """
     m = F.col("_m")
-    shares = _shares(m)
+    high = {k: estimates[1] for k, estimates in _estimates(m).items()}
     usable = measured.where(~base_failed(m)).groupBy(F.col(lang).alias("lang"), F.col(source).alias("source"))
     groups = stored(usable.agg(
         F.count("*").alias("n"),
-        *[F.kll_sketch_agg_double(shares[k], SKETCH_K).alias(k) for k in MEASURES]), "quality-sketches")
+        *[F.kll_sketch_agg_double(high[k], SKETCH_K).alias(k) for k in MEASURES]), "quality-sketches")
     merged = [F.kll_merge_agg_double(k, SKETCH_K).alias(f"{k}_up") for k in MEASURES]
     langs = groups.groupBy(F.col("lang").alias("lang_up")).agg(F.sum("n").alias("n_up"), *merged)
     every = groups.agg(*[F.kll_merge_agg_double(k, SKETCH_K).alias(k) for k in MEASURES]).first()  # one small row
     near = groups.join(langs, F.col("lang").eqNullSafe(F.col("lang_up")))
     cuts = []
-    for k, (below, above, slack) in MEASURES.items():
+    for k, (below, above, reach) in MEASURES.items():
         sketch = F.when(F.col("n") >= MIN_GROUP, F.col(k)).when(
             F.col("n_up") >= MIN_GROUP, F.col(f"{k}_up")).otherwise(F.lit(every[k]).cast("binary"))
         q1, q3 = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        reach = FENCE * (q3 - q1) + slack
-        cuts.append((q1 - reach if below else F.lit(None).cast("double")).alias(f"{k}_low"))
-        cuts.append((q3 + reach if above else F.lit(None).cast("double")).alias(f"{k}_high"))
+        margin = reach * (q3 - q1)
+        cuts.append((q1 - margin if below else F.lit(None).cast("double")).alias(f"{k}_low"))
+        cuts.append((q3 + margin if above else F.lit(None).cast("double")).alias(f"{k}_high"))
     return near.select("lang", "source", *cuts)
 
 
@@ -125,7 +138,7 @@ def with_verdict(measured: DataFrame, cutoffs: DataFrame, lang: str = "lang", so
     joined = measured.join(
         cuts, F.col(lang).eqNullSafe(F.col("_lang")) & F.col(source).eqNullSafe(F.col("_source")), "left")
     inside = ~base_failed(m)
-    for k, share in _shares(m).items():
+    for k, (share, _) in _estimates(m).items():
         # a document that fails the base rules may have no words to divide by
         value = F.when(~base_failed(m), share)
         low, high = F.col("_cuts")[f"{k}_low"], F.col("_cuts")[f"{k}_high"]

@@ -45,6 +45,20 @@ def test_counts_and_verdicts(spark):
     assert {r.doc_id for r in good.collect()} == {r.doc_id for r in got if r.kept}
 
 
+def test_boilerplate_between_lines_fails(spark):
+    # made-up pages of unique words; some clean ones repeat a line, the others have a link after each line
+    def page(i, n):
+        return [" ".join(f"w{i}x{j}x{k}" for k in range(9)) for j in range(n)]
+
+    clean = [page(i, 6 + i % 15) for i in range(150)]
+    clean = [lines + lines[:1] if i % 10 == 0 else lines for i, lines in enumerate(clean)]
+    linked = [[x for line in page(i, n) for x in (line, "Read more")] for i, n in ((200, 10), (201, 25), (202, 60))]
+    rows = [(i, "\n".join(lines), "en", "web", "x", 1) for i, lines in enumerate(clean + linked)]
+    got = {r.doc_id: r for r in judge_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert not any(r.base_failed for r in got.values())
+    assert [i for i, r in sorted(got.items()) if not r.kept] == [150, 151, 152]
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert judge_documents(docs).count() == 0

@@ -206,7 +206,9 @@ def overlap_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     classes = stored(sets.where("n > 0").groupBy("key").agg(
         F.min(F.struct("doc_id", "text_hash")).alias("first"), F.first("n").alias("n")), "shingle-classes")
     kept = _without_loners(sets.where("n > 0").select("key", "n", "sample"), "sample").select("key").distinct()
-    whole = stored(_full_sets(docs, classes.join(kept, "key"), doc_id, text), "shingle-wholes")
+    # stored first, so that few classes are broadcast and the texts stay where they are
+    chosen = stored(classes.join(kept, "key"), "shingle-chosen")
+    whole = stored(_full_sets(docs, chosen, doc_id, text), "shingle-wholes")
     parts = connected_components(set_links(stored(_without_loners(whole, "shingles"), "shingle-shared")), "a", "b")
     placed = classes.join(parts, F.col("key") == F.col("node"), "left").select(
         F.col("key").alias("_key"), F.col("first.doc_id").alias("first"), F.coalesce("component", "key").alias("component"))

@@ -26,7 +26,7 @@ from ..functions.columns import PRODUCTS, as_date, norm_type, zero_fill
 from ..session import stored
 from . import retention
 
-CLOSE_FEATURES_AS_OF = dt.date(2026, 6, 30)
+CLOSE_FEATURES_AS_OF = dt.date(2026, 7, 1)
 CLOSE_LABEL_END = dt.date(2026, 9, 29)
 DELINQUENCY_HISTORY_END = dt.date(2025, 12, 31)
 DELINQUENCY_LABEL_START = dt.date(2026, 1, 1)

@@ -512,29 +512,6 @@ SELECT product_type, date_trunc('month', payment_date)::DATE AS payment_month, c
        count(DISTINCT custkey) AS distinct_customers
 FROM fct_payments GROUP BY ALL""")
 
-DELINQUENCY_BY_SEGMENT_SQL = _with("""
-SELECT customer_segment, risk_appetite, count(*) AS customers, sum(total_payments)::BIGINT AS total_payments,
-       sum(delinquent_payments)::BIGINT AS delinquent_payments,
-       sum(delinquent_payments)::DOUBLE / nullif(sum(total_payments), 0) AS delinquency_rate
-FROM rpt_customer_risk GROUP BY ALL""")
-
-DELINQUENCY_BY_STATE_SQL = _with("""
-SELECT region, state, count(*) AS customers, sum(total_payments)::BIGINT AS total_payments,
-       sum(delinquent_payments)::BIGINT AS delinquent_payments,
-       sum(delinquent_payments)::DOUBLE / nullif(sum(total_payments), 0) AS delinquency_rate,
-       sum(cc_balance + mortgage_balance + auto_loan_balance) AS total_balance
-FROM rpt_customer_risk GROUP BY ALL""")
-
-BALANCE_ROLLUP_REGION_DIVISION_STATE_SQL = _with("""
-, rows AS (
-  SELECT d.custkey, d.region, d.division, d.state,
-         coalesce(b.cc_balance + b.mortgage_balance + b.auto_loan_balance, 0) AS total
-  FROM dim_customers d LEFT JOIN bal_sums b ON d.custkey = b.custkey)
-SELECT CASE grouping(region, division, state) WHEN 0 THEN 'state' WHEN 1 THEN 'division' WHEN 3 THEN 'region'
-       ELSE 'total' END AS level, region, division, state, count(DISTINCT custkey) AS customers,
-       sum(total) AS total_balance
-FROM rows GROUP BY ROLLUP (region, division, state)""")
-
 PAYMENT_LATENESS_BY_PRODUCT_SQL = _with("""
 , late AS (SELECT product_type, is_delinquent, payment_date - payment_due_date AS d FROM fct_payments
           WHERE payment_date IS NOT NULL AND payment_due_date IS NOT NULL)
@@ -607,13 +584,6 @@ CUSTOMER_PRODUCT_MIX_SQL = _with("""
 SELECT has_credit_card, has_mortgage, has_auto_loan, count(*) AS customers, sum(n)::BIGINT AS accounts
 FROM per GROUP BY ALL""")
 
-REGISTRATION_COHORT_DELINQUENCY_SQL = _with("""
-SELECT year(c.registration_date)::INTEGER AS registration_year, count(*) AS customers,
-       sum(r.total_payments)::BIGINT AS total_payments, sum(r.delinquent_payments)::BIGINT AS delinquent_payments,
-       sum(r.delinquent_payments)::DOUBLE / nullif(sum(r.total_payments), 0) AS delinquency_rate,
-       avg((r.cc_balance + r.mortgage_balance + r.auto_loan_balance)::DOUBLE) AS avg_total_balance
-FROM rpt_customer_risk r LEFT JOIN stg_customers c ON r.custkey = c.custkey GROUP BY 1""")
-
 CENSUS_PENETRATION_SQL = _with("""
 SELECT s.abbreviation, s.state_name, s.population_18plus_2019, count(DISTINCT c.custkey) AS customers,
        count(DISTINCT c.custkey) * 100000.0 / nullif(s.population_18plus_2019, 0) AS per_100k_adults

@@ -363,43 +363,11 @@ slv_customer_360 AS (
   SELECT d.*, coalesce(cc.i, 0)::BIGINT AS interactions_90d, coalesce(cc.c, 0)::BIGINT AS complaints_90d,
          coalesce(cc.r, 0)::BIGINT AS close_requests_90d, coalesce(lc.l, 0)::BIGINT AS logins_last_3m,
          coalesce(lc.p, 0)::BIGINT AS logins_prior_3m
-  FROM dim_customers d LEFT JOIN crm_counts cc ON d.custkey = cc.custkey LEFT JOIN login_counts lc ON d.custkey = lc.custkey),
-dp_base AS (
-  SELECT s.custkey, s.customer_segment, s.state,
-         (r.cc_balance + r.mortgage_balance + r.auto_loan_balance)::DECIMAL(30,2) AS total_outstanding_balance,
-         r.delinquency_rate, s.complaints_90d, s.close_requests_90d,
-         CASE WHEN s.logins_prior_3m <> 0 THEN (s.logins_prior_3m - s.logins_last_3m)::DOUBLE / s.logins_prior_3m END
-           AS engagement_drop
-  FROM slv_customer_360 s JOIN rpt_customer_risk r ON s.custkey = r.custkey),
-dp_scored AS (
-  SELECT *, (CASE WHEN close_requests_90d > 0 THEN 30 ELSE 0 END + least(complaints_90d, 3) * 10
-             + CASE WHEN engagement_drop >= 0.5 THEN 20 ELSE 0 END
-             + CASE WHEN delinquency_rate >= 0.25 THEN 20 ELSE 0 END)::INTEGER AS risk_score FROM dp_base),
-dp_customer_retention_risk AS (
-  SELECT *, CASE WHEN risk_score >= 50 THEN 'high' WHEN risk_score >= 25 THEN 'medium' ELSE 'low' END AS risk_tier
-  FROM dp_scored)
+  FROM dim_customers d LEFT JOIN crm_counts cc ON d.custkey = cc.custkey LEFT JOIN login_counts lc ON d.custkey = lc.custkey)
 {body}""")
 
 
 SLV_CUSTOMER_360_SQL = _with("SELECT * FROM slv_customer_360")
-DP_CUSTOMER_RETENTION_RISK_SQL = _with("SELECT * FROM dp_customer_retention_risk")
-RETENTION_SEGMENT_SUMMARY_SQL = _with("""
-SELECT customer_segment, risk_tier, count(DISTINCT custkey) AS customers,
-       sum(total_outstanding_balance)::DECIMAL(38,2) AS total_outstanding_balance, avg(risk_score::DOUBLE) AS avg_risk_score
-FROM dp_customer_retention_risk GROUP BY ALL""")
-RETENTION_MORTGAGE_BY_STATE_SQL = _with("""
-, high AS (SELECT DISTINCT state, custkey FROM dp_customer_retention_risk WHERE risk_tier = 'high'),
-bal AS (SELECT custkey, max(mortgage_balance) AS mortgage_balance FROM rpt_customer_risk GROUP BY custkey)
-SELECT h.state, count(*) AS high_risk_customers, sum(b.mortgage_balance)::DECIMAL(38,2) AS mortgage_balance
-FROM high h LEFT JOIN bal b ON h.custkey = b.custkey GROUP BY h.state""")
-RETENTION_CHECKLIST_COUNTS_SQL = _with("""
-SELECT count(DISTINCT custkey) AS customers,
-       count(DISTINCT custkey) FILTER (WHERE complaints_90d > 0) AS with_complaints,
-       count(DISTINCT custkey) FILTER (WHERE close_requests_90d > 0) AS with_close_requests,
-       count(DISTINCT custkey) FILTER (WHERE engagement_drop > 0) AS with_engagement_drop,
-       (SELECT count(DISTINCT custkey) FROM crm_90 WHERE custkey NOT IN (SELECT custkey FROM bank_customer))
-         AS unmatched_crm_customers
-FROM dp_customer_retention_risk""")
 COMPLAINT_EPISODES_SQL = """
 WITH c AS (
   SELECT DISTINCT custkey, interaction_id, interaction_date AS d, channel FROM crm_interactions

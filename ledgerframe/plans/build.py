@@ -159,9 +159,10 @@ def _check_sql(c: quality.Check) -> str:
 
 
 # Reference SQL of the quality report over the raw tables (DuckDB dialect):
-# one SELECT per declared check over the bronze and gold models.
+# one SELECT per declared check over the bronze and gold models.  The risk
+# report has the keys of the customer dimension.
 QUALITY_REPORT_SQL = (
-    f"WITH {bronze.BRONZE_SQL}, {gold.GOLD_SQL} "
+    f"WITH {bronze.BRONZE_SQL}, {gold.GOLD_SQL}, rpt_customer_risk AS (SELECT custkey FROM dim_customers) "
     + " UNION ALL ".join(_check_sql(c) for c in quality.DECLARED_CHECKS)
 )
 

@@ -10,33 +10,18 @@ A customer's alert date is the earliest day ``d`` with at least three
 delinquent payments dated ``d - 89`` to ``d``; the count only rises on a
 payment date, so ``d`` is one.
 
-The stream is grouped by customer with ``applyInPandasWithState``.  Each
-customer's state is its number of delinquent payments per day, so it is
-bounded by the calendar even for a key holding a large share of all
-payments, and a micro-batch costs only the customers it touches.  When a
-batch changes a customer's days, the alert is recomputed from the state (a
-late payment may move it earlier) and emitted only if it is new or moved.
-
-The emitted changes of a batch are written as that batch's own partition.
-State and output are both tied to the batch id: a batch run again after a
-failure starts from the state before it and replaces its partition, so no
-alert is lost or raised twice.  The current alert of a customer is its row
-of the latest batch; ``compact_alerts`` folds the changes into snapshots so
-reads stay cheap.  ``first_alerts`` computes the same alerts over a
-whole table at once (for backfills and checks).
+Each micro-batch is reduced to its delinquent payments per customer and day and
+written as that batch's own partition, which is replaced whole when the batch
+runs again after a failure, so no payment is lost or counted twice.  Reading the
+alerts adds the days up and finds each customer's first alert: a late payment
+moves it earlier, and a customer's window holds at most one row per day.
 """
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..operators.bronze import BRONZE_SQL
 from ..operators.gold import GOLD_SQL
@@ -47,7 +32,7 @@ from .payments import owned_payment_stream
 WINDOW_DAYS = 90
 THRESHOLD = 3
 PAYMENT = ("custkey", "product_type", "product_id", "payment_date", "payment_due_date")
-ALERT_COLUMNS = ("custkey", "alert_date", "delinquent_in_window")
+DAILY_SCHEMA = "custkey string, payment_date date, delinquent bigint"
 
 
 def delinquent_payments(owned: DataFrame) -> DataFrame:
@@ -78,98 +63,6 @@ def first_alerts(daily: DataFrame) -> DataFrame:
     )
 
 
-def current_alerts(alert_log: DataFrame) -> DataFrame:
-    """Each customer's alert from its latest batch."""
-    latest = alert_log.groupBy("custkey").agg(
-        F.max(F.struct("batch_id", "alert_date", "delinquent_in_window")).alias("_a")
-    )
-    return latest.select(
-        "custkey", F.col("_a.alert_date").alias("alert_date"), F.col("_a.delinquent_in_window").alias(
-            "delinquent_in_window"
-        )
-    )
-
-
-def _write_batch(df: DataFrame, batch_id: int, path: str) -> None:
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id").parquet(path)
-    )
-
-
-# Per-customer state: the days (as day numbers) with delinquent payments,
-# their counts, and the alert last emitted.
-STATE_SCHEMA = "days array<int>, counts array<bigint>, alert_day int, alert_count bigint"
-CHANGE_SCHEMA = "custkey string, alert_day int, delinquent_in_window bigint"
-
-
-def earliest_alert(days: np.ndarray, counts: np.ndarray) -> tuple[int, int] | None:
-    """The first day closing a window of ``WINDOW_DAYS`` days that holds at
-    least ``THRESHOLD`` delinquent payments, and that window's count.
-
-    ``days`` are sorted distinct day numbers, ``counts`` the payments on each.
-    """
-    if len(days) == 0:
-        return None
-    running = np.cumsum(counts)
-    first_in_window = np.searchsorted(days, days - (WINDOW_DAYS - 1), side="left")
-    before = np.where(first_in_window > 0, running[first_in_window - 1], 0)
-    in_window = running - before
-    hits = np.nonzero(in_window >= THRESHOLD)[0]
-    if len(hits) == 0:
-        return None
-    i = hits[0]
-    return int(days[i]), int(in_window[i])
-
-
-def update_customer(key, batches, state):
-    """Fold one customer's new delinquent payments into its state and emit
-    its alert when it is new or has moved."""
-    (custkey,) = key
-    if state.exists:
-        days, counts, alert_day, alert_count = state.get
-        per_day = dict(zip(days, counts))
-    else:
-        per_day, alert_day, alert_count = {}, None, None
-    for pdf in batches:
-        for day, n in pdf.groupby("day").size().items():
-            per_day[int(day)] = per_day.get(int(day), 0) + int(n)
-    days = np.array(sorted(per_day), dtype=np.int64)
-    counts = np.array([per_day[d] for d in days], dtype=np.int64)
-    alert = earliest_alert(days, counts)
-    new_day, new_count = alert if alert else (None, None)
-    state.update(([int(d) for d in days], [int(c) for c in counts], new_day, new_count))
-    if alert is not None and (new_day, new_count) != (alert_day, alert_count):
-        yield pd.DataFrame({"custkey": [custkey], "alert_day": [new_day], "delinquent_in_window": [new_count]})
-
-
-def alert_changes(payments: DataFrame) -> DataFrame:
-    """New or moved alerts from a stream of distinct delinquent payments.
-
-    Grouped by customer, each customer's state is its delinquent payment
-    count per day (bounded by the calendar, even for a key holding a large
-    share of all payments), so a batch costs only the customers it touches.
-    """
-    # The state function needs only numpy and pandas; ship it (and the
-    # helpers of this module it calls) by value, so Python workers run it
-    # whether or not this package is installed where they start.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    rows = payments.select("custkey", F.unix_date("payment_date").alias("day"))
-    return rows.groupBy("custkey").applyInPandasWithState(
-        update_customer, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
-
-
-def write_alert_changes(changes: DataFrame, batch_id: int, output_path: str) -> None:
-    """Record a batch's alert changes as its own partition (replaced whole if
-    the batch runs again)."""
-    out = changes.select(
-        "custkey", F.date_from_unix_date("alert_day").alias("alert_date"), "delinquent_in_window"
-    )
-    _write_batch(out, batch_id, f"{output_path}/alerts")
-
-
 def start_delinquency_alerts(
     spark: SparkSession,
     paths: dict[str, str],
@@ -182,12 +75,13 @@ def start_delinquency_alerts(
     max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Start the alert stream over the payment feeds under ``paths``."""
-    stream = alert_changes(delinquent_payments(owned_payment_stream(spark, paths, accounts, max_files_per_trigger)))
+    stream = delinquent_payments(owned_payment_stream(spark, paths, accounts, max_files_per_trigger))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_alert_changes(batch, batch_id, output_path)
+        daily_delinquent(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(output_path)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).option(
+    writer = stream.writeStream.foreachBatch(on_batch).option(
         "checkpointLocation", checkpoint_path
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -196,73 +90,10 @@ def start_delinquency_alerts(
     return writer.start()
 
 
-SNAPSHOT_LOG_SCHEMA = "upto_batch bigint"
-ALERT_SCHEMA = "custkey string, alert_date date, delinquent_in_window bigint"
-
-
-def _snapshot_paths(output_path: str) -> tuple[str, str]:
-    root = output_path.rstrip("/")
-    return f"{root}/alert_snapshots", f"{root}/alert_snapshot_log"
-
-
-def latest_snapshot(spark: SparkSession, output_path: str) -> tuple[int | None, DataFrame | None]:
-    """The newest completed snapshot of current alerts and its last batch."""
-    snapshots, log_path = _snapshot_paths(output_path)
-    log = read_parquet_or_none(spark, log_path, SNAPSHOT_LOG_SCHEMA)
-    upto = log.agg(F.max("upto_batch")).first()[0] if log is not None else None
-    if upto is None:
-        return None, None
-    return upto, spark.read.parquet(f"{snapshots}/upto={upto}")
-
-
-def _changes_after(spark: SparkSession, output_path: str, after: int | None, upto: int | None = None):
-    log = read_parquet_or_none(spark, f"{output_path}/alerts")
-    if log is None:
-        return None
-    if after is not None:
-        log = log.where(F.col("batch_id") > after)
-    if upto is not None:
-        log = log.where(F.col("batch_id") <= upto)
-    return log
-
-
-def _current(snapshot: DataFrame | None, upto: int | None, changes: DataFrame | None) -> DataFrame | None:
-    """Latest alert per customer: a snapshot row counts as batch ``upto``."""
-    parts = []
-    if snapshot is not None:
-        parts.append(snapshot.select(*ALERT_COLUMNS, F.lit(upto).cast("bigint").alias("batch_id")))
-    if changes is not None:
-        parts.append(changes.select(*ALERT_COLUMNS, "batch_id"))
-    if not parts:
-        return None
-    log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return current_alerts(log)
-
-
-def compact_alerts(spark: SparkSession, output_path: str) -> int | None:
-    """Fold the alert changes written so far into a snapshot of current
-    alerts (previous snapshot plus later changes); readers then take the
-    snapshot and only the later batch partitions.  Returns the last batch
-    folded in."""
-    changes = read_parquet_or_none(spark, f"{output_path}/alerts")
-    if changes is None:
-        return None
-    prev_upto, prev = latest_snapshot(spark, output_path)
-    upto = changes.agg(F.max("batch_id")).first()[0]
-    if prev_upto is not None and upto <= prev_upto:
-        return prev_upto
-    current = _current(prev, prev_upto, _changes_after(spark, output_path, prev_upto, upto))
-    snapshots, log_path = _snapshot_paths(output_path)
-    current.write.mode("overwrite").parquet(f"{snapshots}/upto={upto}")
-    spark.createDataFrame([(upto,)], SNAPSHOT_LOG_SCHEMA).write.mode("append").parquet(log_path)
-    return upto
-
-
 def read_alerts(spark: SparkSession, output_path: str) -> DataFrame:
     """The current alert of every customer that has one."""
-    upto, snapshot = latest_snapshot(spark, output_path)
-    current = _current(snapshot, upto, _changes_after(spark, output_path, upto))
-    return current if current is not None else spark.createDataFrame([], ALERT_SCHEMA)
+    daily = read_parquet_or_none(spark, output_path)
+    return first_alerts(daily if daily is not None else spark.createDataFrame([], DAILY_SCHEMA))
 
 
 # Reference SQL (DuckDB dialect) of the alerts once every payment has arrived.

@@ -8,9 +8,7 @@ count in their own ``interaction_date``.
 
 Each micro-batch of first deliveries is reduced to one row per day, channel,
 normalized type and customer with its number of contacts, and written as
-that batch's own partition of a delta table.  ``compact_daily_counts`` folds
-the deltas into snapshots from time to time, so reads stay cheap.  The partition is replaced
-whole when a batch runs again after a failure, so a restart neither loses
+that batch's own partition of a delta table.  The partition is replaced whole when a batch runs again after a failure, so a restart neither loses
 nor double counts.  The daily counts are the sum of the deltas per group,
 with customers counted once per group.
 """
@@ -26,9 +24,7 @@ from ..sources.raw import DEFAULT_MAX_FILES_PER_TRIGGER, read_source_stream
 from ..sources.sinks import read_parquet_or_none
 
 GROUP = ("interaction_date", "channel", "interaction_type_norm")
-COUNT_SCHEMA = (
-    "interaction_date date, channel string, interaction_type_norm string, interactions bigint, customers bigint"
-)
+DELTA_SCHEMA = "interaction_date date, channel string, interaction_type_norm string, custkey string, interactions bigint"
 
 
 def first_deliveries(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -73,70 +69,10 @@ def start_daily_counts(
     return writer.start()
 
 
-SNAPSHOT_LOG_SCHEMA = "upto_batch bigint"
-PAIR_COLUMNS = (*GROUP, "custkey", "interactions")
-
-
-def _snapshot_paths(output_path: str) -> tuple[str, str]:
-    root = output_path.rstrip("/")
-    return f"{root}_snapshots", f"{root}_snapshot_log"
-
-
-def latest_snapshot(spark: SparkSession, output_path: str) -> tuple[int | None, DataFrame | None]:
-    """The newest completed snapshot and the last batch it folds in."""
-    snapshots, log_path = _snapshot_paths(output_path)
-    log = read_parquet_or_none(spark, log_path, SNAPSHOT_LOG_SCHEMA)
-    upto = log.agg(F.max("upto_batch")).first()[0] if log is not None else None
-    if upto is None:
-        return None, None
-    return upto, spark.read.parquet(f"{snapshots}/upto={upto}")
-
-
-def compact_daily_counts(spark: SparkSession, output_path: str) -> int | None:
-    """Fold the deltas written so far into a snapshot of per-customer counts.
-
-    The new snapshot is the previous one plus the deltas of the batches after
-    it, so a compaction reads only what arrived since the last.  Readers then
-    take the snapshot and only the newer batch partitions (pruned on
-    batch_id).  It may run while the stream runs: a snapshot is used only
-    after it is completely written and logged, and the batches it folds in
-    are fixed before it starts.  Returns the last batch folded in.
-    """
-    deltas = read_parquet_or_none(spark, output_path)
-    if deltas is None:
-        return None
-    prev_upto, prev = latest_snapshot(spark, output_path)
-    upto = deltas.agg(F.max("batch_id")).first()[0]
-    if prev_upto is not None and upto <= prev_upto:
-        return prev_upto
-    newer = deltas.where(F.col("batch_id") <= upto)
-    if prev_upto is not None:
-        newer = newer.where(F.col("batch_id") > prev_upto)
-    parts = newer.select(*PAIR_COLUMNS)
-    if prev is not None:
-        parts = prev.select(*PAIR_COLUMNS).unionByName(parts)
-    folded = parts.groupBy(*GROUP, "custkey").agg(F.sum("interactions").cast("bigint").alias("interactions"))
-    snapshots, log_path = _snapshot_paths(output_path)
-    folded.write.mode("overwrite").parquet(f"{snapshots}/upto={upto}")
-    spark.createDataFrame([(upto,)], SNAPSHOT_LOG_SCHEMA).write.mode("append").parquet(log_path)
-    return upto
-
-
 def read_daily_counts(spark: SparkSession, output_path: str) -> DataFrame:
-    """The daily counts over everything written so far: the latest snapshot
-    and the deltas of later batches."""
+    """The daily counts over everything written so far."""
     deltas = read_parquet_or_none(spark, output_path)
-    upto, snapshot = latest_snapshot(spark, output_path)
-    parts = []
-    if snapshot is not None:
-        parts.append(snapshot.select(*PAIR_COLUMNS))
-    if deltas is not None:
-        later = deltas if upto is None else deltas.where(F.col("batch_id") > upto)
-        parts.append(later.select(*PAIR_COLUMNS))
-    if not parts:
-        return spark.createDataFrame([], COUNT_SCHEMA)
-    union = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return daily_counts(union)
+    return daily_counts(deltas if deltas is not None else spark.createDataFrame([], DELTA_SCHEMA))
 
 
 def daily_counts(deltas: DataFrame) -> DataFrame:

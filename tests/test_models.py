@@ -19,8 +19,7 @@ def test_bronze_model_matches_sql(spark, folder, name):
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize(
     "name,sql",
-    [("dim_customers", gold.DIM_CUSTOMERS_SQL), ("fct_payments", gold.FCT_PAYMENTS_SQL),
-     ("rpt_customer_risk", gold.RPT_CUSTOMER_RISK_SQL)],
+    [("dim_customers", gold.DIM_CUSTOMERS_SQL), ("fct_payments", gold.FCT_PAYMENTS_SQL)],
 )
 def test_gold_model_matches_sql(spark, folder, name, sql):
     m = BankModels(spark, sf_dir(folder))

@@ -11,9 +11,6 @@ from ledgerframe.plans.models import BankModels
 
 CASES = {
     "monthly_payment_summary": lambda m: R.monthly_payment_summary(m.fct_payments),
-    "delinquency_by_segment": lambda m: R.delinquency_by_segment(m.rpt_customer_risk),
-    "delinquency_by_state": lambda m: R.delinquency_by_state(m.rpt_customer_risk),
-    "balance_rollup_region_division_state": lambda m: R.balance_rollup_region_division_state(m.dim_customers, m.stg_accounts),
     "payment_lateness_by_product": lambda m: R.payment_lateness_by_product(m.fct_payments),
     "account_status_summary": lambda m: R.account_status_summary(m.stg_accounts),
     "default_rate_by_fico_band": lambda m: R.default_rate_by_fico_band(m.stg_accounts, m.stg_customers),
@@ -22,7 +19,6 @@ CASES = {
     "officer_delinquency": lambda m: R.officer_delinquency(m.fct_payments, m.stg_product_profiles),
     "balance_reconciliation": lambda m: R.balance_reconciliation(m.stg_accounts, m.payments),
     "customer_product_mix": lambda m: R.customer_product_mix(m.raw.bank_customer, m.raw.bank_account),
-    "registration_cohort_delinquency": lambda m: R.registration_cohort_delinquency(m.rpt_customer_risk, m.stg_customers),
     "census_penetration": lambda m: R.census_penetration(m.stg_state_census, m.raw.bank_customer),
     "payment_gap_months": lambda m: R.payment_gap_months(m.payments, m.stg_accounts),
     "delinquency_streaks": lambda m: R.delinquency_streaks(m.payments, m.stg_accounts),

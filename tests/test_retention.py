@@ -13,11 +13,6 @@ from ledgerframe.plans.models import BankModels
 
 CASES = {
     "slv_customer_360": lambda m: m.slv_customer_360,
-    "dp_customer_retention_risk": lambda m: m.dp_customer_retention_risk,
-    "retention_segment_summary": lambda m: RT.segment_summary(m.dp_customer_retention_risk),
-    "retention_mortgage_by_state": lambda m: RT.mortgage_by_state(m.dp_customer_retention_risk, m.rpt_customer_risk),
-    "retention_checklist_counts": lambda m: RT.checklist_counts(
-        m.dp_customer_retention_risk, m.stg_customers, m.bronze_crm_interactions, m.as_of),
     "complaint_episodes": lambda m: RT.complaint_episodes(m.bronze_crm_interactions),
 }
 

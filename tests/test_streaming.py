@@ -3,7 +3,6 @@ micro-batches, and a restart from the checkpoint neither loses nor repeats."""
 
 import os
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,15 +86,10 @@ def test_daily_counts_match_sql_with_restart(spark, work_dir, folder):
         return interactions.start_daily_counts(
             spark, path, f"{work_dir}/out", f"{work_dir}/ck", max_files_per_trigger=1)
     run().awaitTermination()
-    first = interactions.compact_daily_counts(spark, f"{work_dir}/out")
-    assert first is not None
     # the second half, and every row delivered once more: repeats count once
     land(spark, root, "crm_interactions", path, 4, F.col("created_at") > F.lit(mid))
     land(spark, root, "crm_interactions", path, 2)
     run().awaitTermination()
-    # read from the first snapshot plus later deltas, then from a second snapshot alone
-    assert_matches_sql(interactions.read_daily_counts(spark, f"{work_dir}/out"), root, interactions.DAILY_COUNTS_SQL)
-    assert interactions.compact_daily_counts(spark, f"{work_dir}/out") > first
     assert_matches_sql(interactions.read_daily_counts(spark, f"{work_dir}/out"), root, interactions.DAILY_COUNTS_SQL)
 
 
@@ -110,18 +104,10 @@ def test_alerts_match_sql_with_late_rows_and_restart(spark, work_dir, folder):
         return alerts.start_delinquency_alerts(
             spark, paths, m.stg_accounts, f"{work_dir}/out", f"{work_dir}/ck", max_files_per_trigger=1)
     run().awaitTermination()
-    alerts.compact_alerts(spark, f"{work_dir}/out")
     land_feeds(spark, root, f"{work_dir}/in", 3, F.col("loaded_at") > F.lit(mid))
     land_feeds(spark, root, f"{work_dir}/in", 1)
     run().awaitTermination()
-    # from the first snapshot plus later changes, then from a second snapshot
-    result = alerts.read_alerts(spark, f"{work_dir}/out")
-    assert_matches_sql(result, root, alerts.DELINQUENCY_ALERTS_SQL)
-    alerts.compact_alerts(spark, f"{work_dir}/out")
     assert_matches_sql(alerts.read_alerts(spark, f"{work_dir}/out"), root, alerts.DELINQUENCY_ALERTS_SQL)
-    log = spark.read.parquet(f"{work_dir}/out/alerts")
-    # one alert row per customer and batch, never the same alert twice
-    assert log.groupBy("custkey", "alert_date", "delinquent_in_window").count().where("count > 1").count() == 0
 
 
 def test_first_alerts_brute_force(spark):
@@ -135,13 +121,3 @@ def test_first_alerts_brute_force(spark):
     # a: Jan 1 to Mar 31 is 89 days back, so the window holds all three
     # b: Apr 1 sees Feb 1 (59 days) but not Jan 1 (90 days); Apr 2 has three
     assert got == {"a": ("2026-03-31", 3), "b": ("2026-04-02", 3)}
-
-
-def test_earliest_alert_matches_batch_form():
-    # made-up day numbers and counts of one customer for this test
-    days = np.array([0, 31, 89, 90, 91, 200, 250, 289])
-    counts = np.array([1, 1, 1, 1, 1, 2, 0, 1])
-    assert alerts.earliest_alert(days, counts) == (89, 3)
-    assert alerts.earliest_alert(np.array([0, 100, 200]), np.array([1, 1, 1])) is None
-    assert alerts.earliest_alert(np.array([5]), np.array([3])) == (5, 3)
-    assert alerts.earliest_alert(np.array([], dtype=int), np.array([], dtype=int)) is None

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import (
-    diagnostics, gold, hierarchy, identity, incremental, propensity, quality, reports, retention, vintage,
+    diagnostics, gold, hierarchy, identity, incremental, propensity, quality, reports, retention, timelines, vintage,
 )
 from ..session import apply_conf, fresh_folder, stored
 from ..sources.raw import CORE_TABLES, PAYMENT_FEEDS, stream_path
 from ..streaming import alerts as alert_stream
+from ..streaming import complaints as complaint_stream
 from ..streaming import interactions as interaction_stream
 from ..streaming import payments as payment_stream
 from ..sources import crm
@@ -205,6 +206,20 @@ def loan_vintage_curves(spark, root):
     return vintage.loan_vintage_curves(m.stg_accounts, m.payments, m.as_of)
 
 
+def peak_open_products(spark, root):
+    return timelines.peak_open_products(models(spark, root).stg_accounts)
+
+
+def time_to_first_delinquency(spark, root):
+    m = models(spark, root)
+    return timelines.time_to_first_delinquency(m.stg_accounts, m.stg_customer_profiles, m.payments, m.as_of)
+
+
+def balance_at_contact(spark, root):
+    m = models(spark, root)
+    return timelines.balance_at_contact(m.bronze_crm_interactions, m.stg_accounts, m.payments)
+
+
 def top_interaction_customers(spark, root):
     return reports.top_interaction_customers(models(spark, root).raw.crm_interactions)
 
@@ -472,6 +487,17 @@ def stream_delinquency_alerts(spark, root):
     return alert_stream.read_alerts(spark, f"{base}/output")
 
 
+def stream_complaint_then_delinquency(spark, root):
+    """Stream contacts and payments together (all files present, then stop) and
+    read back each complaint that a delinquent payment followed."""
+    base = fresh_folder(spark, "stream_complaint_then_delinquency")
+    query = complaint_stream.start_complaint_matches(
+        spark, stream_path(root, "crm_interactions"), _feed_paths(root), models(spark, root).stg_accounts, f"{base}/output",
+        f"{base}/checkpoint")
+    query.awaitTermination()
+    return complaint_stream.read_complaint_matches(spark, f"{base}/output")
+
+
 # layer builds and checks -----------------------------------------------------
 
 STALE_AFTER = dt.timedelta(hours=24)

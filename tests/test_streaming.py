@@ -1,7 +1,9 @@
 """Streams: results equal the batch models however arrivals are grouped into
 micro-batches, and a restart from the checkpoint neither loses nor repeats."""
 
+import glob
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from bank_data import assert_matches_sql, assert_same_rows, rows_of_spark, sf_di
 from ledgerframe.operators import incremental
 from ledgerframe.plans.models import BankModels
 from ledgerframe.sources.raw import PAYMENT_FEEDS, read_source
-from ledgerframe.streaming import alerts, interactions, payments
+from ledgerframe.streaming import alerts, complaints, interactions, payments
 
 
 def land(spark, root, table, folder, files, where=None):
@@ -20,7 +22,12 @@ def land(spark, root, table, folder, files, where=None):
     if where is not None:
         df = df.where(where)
     order = "loaded_at" if "loaded_at" in df.columns else "created_at"
+    before = set(glob.glob(f"{folder}/*.parquet"))
     df.repartitionByRange(files, order).write.mode("append").parquet(folder)
+    # the tasks finish in any order; a file stream takes files by their times
+    now = time.time()
+    for i, path in enumerate(sorted(set(glob.glob(f"{folder}/*.parquet")) - before)):
+        os.utime(path, (now + i / 100, now + i / 100))
 
 
 def land_feeds(spark, root, base, files, where=None):
@@ -110,6 +117,31 @@ def test_alerts_match_sql_with_late_rows_and_restart(spark, work_dir, folder):
     assert_matches_sql(alerts.read_alerts(spark, f"{work_dir}/out"), root, alerts.DELINQUENCY_ALERTS_SQL)
 
 
+@pytest.mark.parametrize("ahead", ["contacts", "payments"])
+def test_complaint_matches_whichever_feed_runs_ahead(spark, work_dir, ahead):
+    root = sf_dir("sf0.01")
+    m, mid = BankModels(spark, root), cutoff(spark, root)
+    contacts = f"{work_dir}/in/crm"
+    behind = "payments" if ahead == "contacts" else "contacts"
+
+    def deliver(feeds):
+        """Land the given rows of each feed and work them off, a file at a time."""
+        if "contacts" in feeds:
+            land(spark, root, "crm_interactions", contacts, 3, feeds["contacts"])
+        if "payments" in feeds:
+            land_feeds(spark, root, f"{work_dir}/in", 3, feeds["payments"])
+        paths = {product: f"{work_dir}/in/{table}" for product, (table, _) in PAYMENT_FEEDS.items()}
+        complaints.start_complaint_matches(
+            spark, contacts, paths, m.stg_accounts, f"{work_dir}/out", f"{work_dir}/ck", max_files_per_trigger=1).awaitTermination()
+
+    arrived = F.col("created_at" if behind == "contacts" else "loaded_at")
+    deliver({ahead: None, behind: arrived <= F.lit(mid)})
+    deliver({behind: arrived > F.lit(mid)})
+    found = complaints.read_complaint_matches(spark, f"{work_dir}/out")
+    assert found.count() > 0
+    assert_matches_sql(found, root, complaints.COMPLAINT_MATCHES_SQL)
+
+
 def test_first_alerts_brute_force(spark):
     # made-up delinquent payment days of three customers for this test
     days = {"a": ["2026-01-01", "2026-02-01", "2026-03-31"], "b": ["2026-01-01", "2026-02-01", "2026-04-01",

@@ -29,12 +29,15 @@ def test_round_trip(spark):
         same = page == first
         want.append((page, len(body), digest, "response" if same else "revisit", None if same else first))
     assert got == sorted(want, key=str)
-    assert chunks.agg(F.max("chunk")).first()[0] > 4
+    # all but the long page, and every revisit, are one row each
+    sizes = [r["count"] for r in chunks.groupBy("record").count().collect()]
+    assert sorted(sizes)[:-1] == [1] * (len(pages) - 1) and max(sizes) > 4
     assert {r.record_type for r in warc.read_records(warc.write_records(docs, min_revisit_bytes=5)).where(
         "payload_bytes < 5").collect()} == {"response"}
-    broken = chunks.withColumn("data", F.when(F.length("data") > 100_000, F.lit(b"x")).otherwise(F.col("data")))
-    with pytest.raises(Exception, match="damaged"):
-        warc.read_records(broken).collect()
+    for damaged in (F.length("data") > 100_000, (F.col("chunk") == 0) & F.col("last")):  # in a long record, in a short one
+        data = F.when(damaged, F.concat("data", F.lit(b"x"))).otherwise(F.col("data"))
+        with pytest.raises(Exception, match="damaged"):
+            warc.read_records(chunks.withColumn("data", data)).collect()
 
 
 def test_no_pages(spark):

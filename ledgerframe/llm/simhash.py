@@ -1,9 +1,10 @@
 """Near-duplicate documents by SimHash fingerprints and BK-trees.
 
-Fingerprints are searched in shards.  Two fingerprints that differ in at most
-r bits agree outside some r of their 8 bytes, so every fingerprint joins one
-shard for each choice of r bytes, named by the other bytes.  A shard holds at
-most 256^r different fingerprints, whatever the data, and copies count once.
+Fingerprints are searched in shards.  Cut into r + 1 parts, two fingerprints that
+differ in at most r bits agree in one part, so every fingerprint joins one shard
+for each of its parts.  A shard of more than `SHARD` fingerprints is divided again
+by the same rule, over the bits in which its members may still differ; no link is
+lost on the way.  Copies count once.
 Each shard's fingerprints form a BK-tree: children hang from their parent by
 their Hamming distance to it, so a search from distance d follows only the
 edges d-r to d+r.
@@ -12,7 +13,7 @@ edges d-r to d+r.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,7 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 SEED = 42
 PIECE = 1 << 16
+SHARD = 1 << 14  # fingerprints in one tree
 
 
 def simhash(text: str | None, shingle: int = SHINGLE_WORDS) -> int:
@@ -116,16 +118,38 @@ def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     return rows.mapInPandas(run, "doc_id long, text_hash long, fp long")
 
 
+def split_mask(mask: int, radius: int) -> list[int]:
+    """``mask`` widened by each of ``radius`` + 1 equal parts of the bits outside it."""
+    free = [1 << b for b in range(64) if not mask >> b & 1]
+    cuts = [i * len(free) // (radius + 1) for i in range(radius + 2)]
+    return [mask | sum(free[a:b]) for a, b in zip(cuts, cuts[1:])]
+
+
+def _signed(value: int) -> int:
+    return value - 2**64 if value >> 63 else value
+
+
 def near_links(fps: DataFrame, radius: int = MAX_DISTANCE) -> DataFrame:
     """Links (``a``, ``b``) between different fingerprints at most ``radius``
     bits apart, enough of them to connect all such pairs."""
-    if not 1 <= radius <= 3:
-        raise ValueError("the search is built for a distance of 1 to 3 bits")
-    masks = [~sum(0xFF << 8 * i for i in drop) & (2**64 - 1) for drop in combinations(range(8), radius)]
-    signed = [int(np.uint64(m).view(np.int64)) for m in masks]
-    keys = F.array(*[F.struct(F.lit(i).alias("mask"), F.col("fp").bitwiseAND(F.lit(m)).alias("shard"))
-                     for i, m in enumerate(signed)])
-    shards = fps.select("fp", F.explode(keys).alias("k")).select("k.mask", "k.shard", "fp")
+    rows, masks = fps.select("fp", F.lit(0).cast("long").alias("mask")), [0]
+    searched = []
+    while masks:
+        parts = {mask: split_mask(mask, radius) for mask in masks}
+        table = F.create_map(*[F.lit(x) for mask, cut in parts.items() for x in (_signed(mask), F.array(*map(F.lit, map(_signed, cut))))])
+        rows = stored(rows.select("fp", F.explode(table[F.col("mask")]).alias("mask")).withColumn(
+            "shard", F.col("fp").bitwiseAND(F.col("mask"))), "fingerprint-shards")
+        # a shard whose members share all but a few bits cannot be crowded, so this ends
+        masks = sorted({m for cut in parts.values() for m in cut if 2 ** (64 - m.bit_count()) > SHARD})
+        crowded = stored(rows.where(F.col("mask").isin(list(map(_signed, masks)))).groupBy("mask", "shard").count().where(
+            F.col("count") > SHARD).drop("count"), "crowded-shards")
+        if crowded.isEmpty():
+            searched.append(rows)
+            break
+        searched.append(rows.join(crowded, ["mask", "shard"], "left_anti").select("fp", "mask", "shard"))
+        rows = rows.join(crowded, ["mask", "shard"], "left_semi").select("fp", "mask")
+        masks = [m & (2**64 - 1) for m, in crowded.select("mask").distinct().collect()]  # at most one per part
+    shards = reduce(DataFrame.unionByName, searched).select("mask", "shard", "fp")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = np.empty((0, 3), dtype=np.int64)
@@ -136,7 +160,7 @@ def near_links(fps: DataFrame, radius: int = MAX_DISTANCE) -> DataFrame:
             starts = np.append(0, ends)[:-1]
             links = []
             for i in np.flatnonzero(ends - starts > 1):
-                links += shard_links(rows[starts[i]:ends[i], 2].astype(np.int64).view(np.uint64), radius)
+                links += shard_links(np.unique(rows[starts[i]:ends[i], 2]).view(np.uint64), radius)
             held = rows[ends[-1]:] if len(ends) else rows
             yield pd.DataFrame(np.array(links, dtype=np.uint64).reshape(-1, 2).view(np.int64), columns=["a", "b"])
 

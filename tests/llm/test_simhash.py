@@ -3,7 +3,9 @@
 import random
 
 import numpy as np
+import pytest
 
+from ledgerframe.llm import simhash as simhash_module
 from ledgerframe.llm.simhash import BKTree, copy_groups, drop_near_copies, near_links, simhash
 
 SCHEMA = "doc_id long, text string, fp string, first string"
@@ -36,7 +38,9 @@ def test_tree_finds_all_within(spark):
         assert sorted(tree.values[i] for i in tree.within(v, 2)) == sorted(x for x in values if (x ^ v).bit_count() <= 2)
 
 
-def test_links_join_every_near_pair(spark):
+@pytest.mark.parametrize("shard", [simhash_module.SHARD, 20])  # the second divides crowded shards
+def test_links_join_every_near_pair(spark, monkeypatch, shard):
+    monkeypatch.setattr(simhash_module, "SHARD", shard)
     rng = random.Random(6)
     values = {0, 2**64 - 1}
     for _ in range(60):
@@ -44,6 +48,7 @@ def test_links_join_every_near_pair(spark):
         for _ in range(rng.randint(1, 12)):
             values.add(v)
             v ^= sum(1 << b for b in rng.sample(range(64), rng.randint(1, 3)))
+    values |= {rng.getrandbits(12) << 50 for _ in range(150)}  # most parts are equal here
     signed = [(int(np.uint64(v).view(np.int64)),) for v in values]
     links = near_links(spark.createDataFrame(signed, "fp long"), 2).collect()
     want = groups(sorted(values), 2)

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LEARNED_ROLE = "assistant"
+# Everything between two texts: ends of blocks, roles, and the mark of a further text.
+MARKER = r"(?s)(?:</s>)?<s>(?:\[INST\].*?\[/INST\])?|</s>"
 
 
 def escape(text: Column) -> Column:
@@ -40,16 +42,14 @@ def format_conversations(turns: DataFrame, conv_id: str = "conv_id", turn: str =
         F.coalesce(F.col(text), F.lit("")).alias("text")).alias("t"))
     sorted_turns = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list("t")).alias("turns"))
     # neighbours in one role merge: the later one continues the block instead of opening its own
-    pieces = F.aggregate(
-        "turns", F.struct(F.lit(None).cast("string").alias("role"),
-                          F.array().cast("array<struct<text:string,learned:boolean>>").alias("pieces")),
-        lambda acc, t: F.struct(t.role.alias("role"), F.concat(acc.pieces, F.array(
-            F.struct(F.when(acc.role == t.role, F.lit("<s>")).otherwise(F.concat(
-                F.when(acc.role.isNull(), "").otherwise("</s>"), F.lit("<s>[INST]"), escape(t.role),
-                F.lit("[/INST]"))).alias("text"), F.lit(False).alias("learned")),
-            F.struct(escape(t.text).alias("text"), (t.role == LEARNED_ROLE).alias("learned")))).alias("pieces")),
-        lambda acc: F.concat(acc.pieces, F.array(F.struct(F.lit("</s>").alias("text"), F.lit(False).alias("learned")))),
-    )
+    def pieces_of(t: Column, i: Column) -> Column:
+        opening = F.concat(F.when(i == 0, "").otherwise("</s>"), F.lit("<s>[INST]"), escape(t.role), F.lit("[/INST]"))
+        marker = F.when(F.get("turns", i - 1).role == t.role, F.lit("<s>")).otherwise(opening)
+        return F.array(F.struct(marker.alias("text"), F.lit(False).alias("learned")),
+                       F.struct(escape(t.text).alias("text"), (t.role == LEARNED_ROLE).alias("learned")))
+
+    closing = F.array(F.struct(F.lit("</s>").alias("text"), F.lit(False).alias("learned")))
+    pieces = F.concat(F.flatten(F.transform("turns", pieces_of)), closing)
     built = sorted_turns.select("conv_id", pieces.alias("pieces"))
     return built.select(
         "conv_id", F.array_join(F.transform("pieces", lambda p: p.text), "").alias("formatted"),
@@ -66,15 +66,16 @@ def read_turns(formatted: Column) -> Column:
 
 
 def learned_texts(formatted: Column, mask: Column) -> Column:
-    """The texts under the learned stretches of a mask, in order, as they were before escaping."""
-    walked = F.aggregate(
-        mask, F.struct(F.lit(1).alias("at"), F.array().cast("array<string>").alias("texts")),
-        lambda acc, m: F.struct(
-            (acc.at + m.n_chars).alias("at"),
-            F.when(m.learned, F.concat(acc.texts, F.array(F.substring(formatted, acc.at, m.n_chars))))
-            .otherwise(acc.texts).alias("texts")),
-        lambda acc: acc.texts)
-    return F.transform(walked, unescape)
+    """The texts under the learned stretches of a mask, in order, as they were before escaping.
+
+    Markers and texts take turns, so every second stretch is a text.  Cutting at
+    the markers reads the text once; a mask of other lengths fails."""
+    texts = F.split(formatted, MARKER, -1)
+    stretch = lambda i: F.get(mask, 2 * i - 1)
+    fits = lambda t, i: F.when(F.char_length(t) == stretch(i).n_chars, t).otherwise(F.raise_error(F.lit("the mask does not fit its text")))
+    return F.transform(F.filter(F.transform(texts, lambda t, i: F.struct(
+        F.coalesce(stretch(i).learned, F.lit(False)).alias("learned"), F.when(stretch(i).learned, fits(t, i)).alias("text"))),
+        lambda t: t.learned), lambda t: unescape(t.text))
 
 
 def read_back(formatted: DataFrame) -> DataFrame:

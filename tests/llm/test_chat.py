@@ -17,7 +17,7 @@ def test_round_trip(spark):
     rows = [(1, i, ("user", "assistant")[i % 2], t) for i, t in enumerate(tricky)]
     rows += [(2, i, ("user", "user", "assistant", "assistant", "a</s>b", None)[i % 6], t) for i, t in enumerate(tricky)]
     rows += [(3, 0, "assistant", None), (3, 0, "assistant", None), (3, None, "system", "first"), (None, 1, "user", "x")]
-    rows += [(4, i, "assistant", f"turn {i}") for i in range(1200)]
+    rows += [(4, i, "assistant" if i % 3 else "user", f"turn {i}") for i in range(50_000)]
     docs = spark.createDataFrame([(*r, "x", 1) for r in rows], SCHEMA).repartition(3)
     got = {r.conv_id: r for r in read_back(format_conversations(docs)).collect()}
     assert len(got) == 5

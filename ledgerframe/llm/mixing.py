@@ -66,7 +66,7 @@ def _thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     state = targets.select(
         F.col("source").alias("_source"), epochs.cast("long").alias("epochs"), F.lit(0).cast("long").alias("prefix"),
-        (F.col("target") - epochs * F.col("source_size")).alias("left"))
+        (F.col("target") - epochs * F.col("source_size")).alias("left")).withColumn("more", F.col("left") > 0)
     for level in range(1, LEVELS + 1):
         state = stored(state, "mix-level")
         rest = HASH_BITS - DIGIT_BITS * level
@@ -85,11 +85,13 @@ def _thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
         # a budget that no bucket exceeds takes everything: the prefix after the last one
         past = F.shiftleft(F.col("prefix") + 1, DIGIT_BITS)
         state = joined.select(
-            "_source", "epochs", F.coalesce("e.digit", past).alias("prefix"),
+            "_source", "epochs", "more", F.coalesce("e.digit", past).alias("prefix"),
             F.coalesce("e.left", F.lit(0.0)).alias("left"), F.coalesce("e.words", F.lit(0)).alias("edge_words"))
     # the last hash goes in if that brings the source nearer its target
     nearer = (2 * F.col("left") >= F.col("edge_words")) & (F.col("edge_words") > 0)
-    return stored(state.select("_source", "epochs", (F.col("prefix") + nearer.cast("long")).alias("threshold")),
+    # without a budget beyond whole epochs, documents without words are not taken once more either
+    threshold = F.when(F.col("more"), F.col("prefix") + nearer.cast("long")).otherwise(0)
+    return stored(state.select("_source", "epochs", threshold.alias("threshold")),
                   "mix-thresholds")
 
 

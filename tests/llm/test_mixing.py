@@ -58,6 +58,13 @@ def test_mix_meets_targets(spark):
     assert words == +taken
 
 
+def test_no_document_is_taken_three_times(spark):
+    # source "a" is small, so it reaches its limit of two copies; every other document has no words
+    rows = [(i, "w x" if i % 2 else " ", "a", 0, 0) for i in range(300)] + [(1000 + i, "w " * 50, "b", 0, 0) for i in range(100)]
+    copies = Counter(r.doc_id for r in mix_documents(spark.createDataFrame(rows, SCHEMA)).collect() if r.source == "a")
+    assert set(copies.values()) == {2} and len(copies) == 300
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert mix_plan(docs).count() == 0 and mix_documents(docs).count() == 0

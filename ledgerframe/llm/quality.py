@@ -31,7 +31,7 @@ MEASURES = {
     "repeat_share": (False, True, 1.5),
 }
 SKETCH_K = 2000
-MIN_GROUP = 100
+PRIOR = 100  # documents that the cutoffs of the wider group count as
 
 
 def _repeated_words(w: Column, windows: Column) -> Column:
@@ -105,9 +105,10 @@ def _estimates(m: Column) -> dict[str, tuple[Column, Column]]:
 def learn_cutoffs(measured: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
     """``lang``, ``source`` and a low and high cutoff for each measure.
 
-    Learned from the documents that pass the base rules.  Groups under
-    ``MIN_GROUP`` documents use their language's merged sketch, and languages
-    under it the sketch of all.  A NULL language or source is a group of its own.
+    Learned from the documents that pass the base rules.  A group's cutoffs are
+    averaged with its language's, which count as ``PRIOR`` documents, and those
+    with the cutoffs of all; so small groups lean on wider ones, and cutoffs change
+    smoothly with size.  A NULL language or source is a group of its own.
     """
     m = F.col("_m")
     high = {k: estimates[1] for k, estimates in _estimates(m).items()}
@@ -121,12 +122,17 @@ def learn_cutoffs(measured: DataFrame, lang: str = "lang", source: str = "source
     near = groups.join(langs, F.col("lang").eqNullSafe(F.col("lang_up")))
     cuts = []
     for k, (below, above, reach) in MEASURES.items():
-        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(k)).when(
-            F.col("n_up") >= MIN_GROUP, F.col(f"{k}_up")).otherwise(F.lit(every[k]).cast("binary"))
-        q1, q3 = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        margin = reach * (q3 - q1)
-        cuts.append((q1 - margin if below else F.lit(None).cast("double")).alias(f"{k}_low"))
-        cuts.append((q3 + margin if above else F.lit(None).cast("double")).alias(f"{k}_high"))
+        def fences(sketch: Column) -> tuple[Column, Column]:
+            q1, q3 = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+            return q1 - reach * (q3 - q1), q3 + reach * (q3 - q1)
+
+        # an empty sketch has no quantiles: it is only looked at for a group that exists
+        of_all = F.when(F.col("n") > 0, F.lit(every[k]).cast("binary"))
+        levels = [fences(s) for s in (of_all, F.col(f"{k}_up"), F.col(k))]
+        for name, used, (cut, in_lang, own) in zip(("low", "high"), (below, above), zip(*levels)):
+            for n, level in ((F.col("n_up"), in_lang), (F.col("n"), own)):
+                cut = (n * level + PRIOR * cut) / (n + PRIOR)
+            cuts.append((cut if used else F.lit(None).cast("double")).alias(f"{k}_{name}"))
     return near.select("lang", "source", *cuts)
 
 

@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 
-from ledgerframe.llm.quality import judge_documents, keep_good_documents
+from ledgerframe.llm.quality import judge_documents, keep_good_documents, learn_cutoffs, with_measures
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept string, _m int"
 
@@ -59,6 +59,18 @@ def test_boilerplate_between_lines_fails(spark):
     assert [i for i, r in sorted(got.items()) if not r.kept] == [150, 151, 152]
 
 
+def test_cutoffs_change_smoothly_with_group_size(spark):
+    # made-up symbol shares: a group of its own kind among many plain documents
+    def cutoff(n):
+        rows = [(i, " ".join(f"w{i}x{k}#" for k in range(60 + i % 7)), "en", "odd", "x", 1) for i in range(n)]
+        rows += [(1000 + i, plain(i, 60 + i % 9), "en", "web", "x", 1) for i in range(400)]
+        found = learn_cutoffs(with_measures(spark.createDataFrame(rows, SCHEMA).drop("_m"))).where("source = 'odd'")
+        return found.first().symbol_share_high
+
+    small, just_under, just_over, large = map(cutoff, (10, 99, 101, 400))
+    assert small < just_under < just_over < large and just_over - just_under < 0.05 * large
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert judge_documents(docs).count() == 0

@@ -7,13 +7,12 @@ same few seconds for any number of documents:
    cardinality; every length in a group counts as the group's largest;
 2. with so few sizes, a linear programme over ways to fill one sequence finds
    how often to use each way (new ways are added while they would help);
-3. the groups' actual pieces take all places that the plan reserves;
+3. the groups' actual pieces take all places that the plan reserves.  They are
+   shorter than the plan assumed, so the last place of a sequence goes to the
+   longest piece that its room really holds;
 4. short and left-over pieces, from long to short, each go to the sequence with
    the least room that still holds them.
 
-Where pieces are few, rounding can cost more than the programme gains, so step 4
-alone is planned too, and the plan with fewer sequences counts.
-
 The plan names places by length and rank ("the 70th to 90th piece of 512
 tokens"); ranks are counted per length in parallel buckets.
 """
@@ -22,7 +21,7 @@ from __future__ import annotations
 
 import base64
 import os
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -36,7 +35,7 @@ from .words import LAST_ID
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
-GROUPS = 256  # of long pieces
+GROUPS = 128  # of long pieces
 LARGE = 4  # a piece over this fraction of a sequence is long, so three fit at most
 BUCKET_ROWS = 200_000
 # How the vocabulary's tokenizer splits text before merging, and its one special token.
@@ -61,10 +60,11 @@ def load_encoder(folder: str):
     slow = []
 
     def encode(text: str) -> np.ndarray:
-        if text.isspace() or any(space * 10_000 in text for space in (" ", "\n", "\t")):
+        try:
+            return np.array(fast.encode(text, allowed_special="all"), dtype="<u4")
+        except ValueError:
             slow[:] = slow or [Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))]
             return np.array(slow[0].encode(text, add_special_tokens=False).ids, dtype="<u4")
-        return np.array(fast.encode(text, allowed_special="all"), dtype="<u4")
 
     return encode
 
@@ -100,11 +100,14 @@ def fill_patterns(sizes: list[int], demand: list[int], capacity: int) -> list[tu
     ``sizes`` fall, and each is over a quarter of ``capacity``."""
     n, size = len(sizes), np.array(sizes)
     basis = np.diag(capacity // size).astype(float)
-    use = np.linalg.solve(basis, np.array(demand, dtype=float))
+    # demands that differ by a trace leave no ties, so every exchange saves sequences and none comes back
+    use = np.linalg.solve(basis, np.array(demand) + 1e-5 * np.arange(1, n + 1) / n)
+    seen: set[int] = set()
     # for each first item, and for each first and second, the largest size that still fits; n: none
     second = np.searchsorted(-size, size - capacity)
     third = np.searchsorted(-size, size[:, None] + size - capacity)
-    for _ in range(20 * n):
+    while (known := hash(basis.tobytes())) not in seen:
+        seen.add(known)
         worth = np.linalg.solve(basis.T, np.ones(n))
         # the most valuable way to fill a sequence at these worths
         value = np.append(worth, 0.0)
@@ -136,6 +139,7 @@ class Plan:
 
     def __init__(self, counts: dict[int, int], capacity: int) -> None:
         self.capacity, self.left, self.taken = capacity, dict(counts), defaultdict(int)
+        self.lengths = sorted(counts)
         self.sequences = 0
         self.places: list[tuple[int, int, int, int, int]] = []  # length, first rank, pieces, first sequence, offset
         self.rooms: list[int] = []
@@ -158,21 +162,24 @@ class Plan:
 
     def substitute(self, way: list[list[int]], times: int) -> None:
         """Fill ``times`` new sequences, one piece per place, from the lengths
-        (longest first) of each place's group."""
+        (longest first) of each place's group; the last of several places takes
+        the longest long piece that fits."""
         first = self.open(times)
         runs = [(first, times, 0)]
-        for lengths in way:
+        for place, lengths in enumerate(way, 1):
             filled = []
-            source = iter([x for x in lengths if self.left[x]])
-            length = next(source, None)
             for start, count, used in runs:
-                while count and length is not None:
+                while count:
+                    if 1 < place == len(way):
+                        lengths = self.lengths[bisect_right(self.lengths, self.capacity // LARGE):
+                                               bisect_right(self.lengths, self.capacity - used)][::-1]
+                    length = next((x for x in lengths if self.left[x]), None)
+                    if length is None:
+                        break
                     n = min(count, self.left[length])
                     self.put(length, n, start, used)
                     filled.append((start, n, used + length))
                     start, count = start + n, count - n
-                    if not self.left[length]:
-                        length = next(source, None)
                 if count:
                     filled.append((start, count, used))
             runs = filled
@@ -200,7 +207,7 @@ class Plan:
 def plan_sequences(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS, groups: int = GROUPS) -> Plan:
     """Places for ``counts[length]`` pieces of each length in few sequences."""
     counts = {k: v for k, v in counts.items() if v}
-    planned, plain = Plan(counts, capacity), Plan(counts, capacity)
+    plan = Plan(counts, capacity)
     large = sorted((x for x in counts if capacity > x > capacity // LARGE), reverse=True)
     share = -(-sum(counts[x] for x in large) // groups) if large else 0
     members, demand = [[]], [0]
@@ -211,13 +218,14 @@ def plan_sequences(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS, grou
         members[-1].append(length)
         demand[-1] += counts[length]
     if large:
-        for times, way in fill_patterns([m[0] for m in members], demand, capacity):
-            if int(times + 1e-6) > 0:
-                planned.substitute([members[g] for g, n in enumerate(way) for _ in range(n)], int(times + 1e-6))
-    for plan in (planned, plain):
-        for length in sorted(counts, reverse=True):
-            plan.best_fit(length)
-    return min(planned, plain, key=lambda plan: plan.sequences)
+        ways = fill_patterns([m[0] for m in members], demand, capacity)
+        # those with the most room to spare choose first
+        for times, way in sorted(ways, key=lambda x: sum(members[g][0] * n for g, n in enumerate(x[1]))):
+            if int(times + 1e-3) > 0:
+                plan.substitute([members[g] for g, n in enumerate(way) for _ in range(n)], int(times + 1e-3))
+    for length in sorted(counts, reverse=True):
+        plan.best_fit(length)
+    return plan
 
 
 def _ranked(pieces: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def test_plans_are_near_the_least_possible():
             rows += [(first + i, offset, length) for i in range(count)]
         assert placed == Counter(lengths)
         used = check_gapless(rows, 2048)
-        assert used <= min(1.03 * best_fit_decreasing(lengths), 1.5 * sum(lengths) / 2048) + 1
+        assert used <= min(1.005 * best_fit_decreasing(lengths), 1.5 * sum(lengths) / 2048) + 1
 
 
 def test_long_pieces_fill_whole_sequences():
@@ -68,7 +68,7 @@ def test_encoder_equals_tokenizer():
     folder = os.environ["TOKENIZER_DIR"]
     plain, encode = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")), load_encoder(folder)
     for text in ("", " ", "It's 3 o'clock  \n\n", "é日本語🙂\x00", "a<|endoftext|> b", " " * 30_000 + "x", "ab" * 20_000,
-                 "　" * 50, "x  \t y"):
+                 "　" * 50, "x  \t y", " \n" * 600_000, "　" * 1_200_000):
         assert encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
 
 

@@ -7,12 +7,14 @@ all trees ascend together, one bit at a time, until the entries under their
 prefixes are enough candidates, whose distances are then measured.
 
 The index is cut into blocks of a few thousand vectors, each a forest of its
-own, and every query asks every block.  A share of each block is looked at, so
-recall does not fall as the table grows.
+own, and every query asks every block: the queries pass by a block in batches.  A
+share of each block is looked at, so recall does not fall as the table grows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from ..session import stored
 
 TREES, BITS = 64, 32
-BLOCK_ROWS, QUERY_ROWS = 8192, 4096
+BLOCK_ROWS = 8192
 CANDIDATES = 4096  # entries met in all trees of one block, repeats included
 QUERY_STEP = 100
 
@@ -64,18 +66,30 @@ class Forest:
                 for ends in zip(begin, end)]
 
 
-def _search(queries: pd.DataFrame, block: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The ``k`` nearest of one block for each query."""
-    found = []
-    if len(queries) and len(block):
-        ids, vectors = block["vec_id"].to_numpy(np.int64), np.stack(block["vec"])
-        asked = np.stack(queries["vec"])
-        for own, query, near in zip(queries["vec_id"].to_numpy(np.int64), asked, Forest(vectors).candidates(asked)):
-            near = near[ids[near] != own]
-            score = np.sqrt(((vectors[near] - query) ** 2).sum(axis=1))
-            best = np.lexsort((ids[near], score))[:k]
-            found += zip([own] * len(best), ids[near[best]], score[best])
-    return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
+def _search(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
+    """The ``k`` nearest of each block for each query.
+
+    Rows come by block: first its vectors, then, ``asked``, the queries."""
+    block, held, forest = None, [], None
+    for batch in batches:
+        found = []
+        for (size, number, asked), rows in batch.groupby(["size", "block", "asked"], sort=True):
+            if (size, number) != block:
+                block, held, forest = (size, number), [], None
+            if not asked:
+                held.append(rows)
+            elif held:
+                if forest is None:
+                    ids = np.concatenate([part["vec_id"].to_numpy(np.int64) for part in held])
+                    vectors = np.concatenate([np.stack(part["vec"]) for part in held])
+                    forest = Forest(vectors)
+                queries = np.stack(rows["vec"])
+                for own, query, near in zip(rows["vec_id"].to_numpy(np.int64), queries, forest.candidates(queries)):
+                    near = near[ids[near] != own]
+                    score = np.sqrt(((vectors[near] - query) ** 2).sum(axis=1))
+                    best = np.lexsort((ids[near], score))[:k]
+                    found += zip([own] * len(best), ids[near[best]], score[best])
+        yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
 
 def usable_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:
@@ -98,15 +112,12 @@ def nearest(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     equal = Window.partitionBy("vec").orderBy("vec_id")
     distinct = stored(index.withColumn("_n", F.row_number().over(equal)).where(F.col("_n") <= k + 1).drop("_n"),
                       "neighbour-index")
-    blocks, chunks = (n // size + 1 for n, size in ((distinct.count(), BLOCK_ROWS), (queries.count(), QUERY_ROWS)))
-    size, place = F.size("vec").alias("size"), F.xxhash64("vec_id")
-    held = distinct.select("vec_id", "vec", size, F.pmod(place, F.lit(blocks)).cast("int").alias("block"),
-                           F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk"))
-    asked = queries.select("vec_id", "vec", size, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
-                           F.pmod(place, F.lit(chunks)).cast("int").alias("chunk"))
-    keys = ["size", "block", "chunk"]
-    found = asked.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInPandas(
-        lambda q, b: _search(q, b, k), "query_id long, vec_id long, score double")
+    blocks = distinct.count() // BLOCK_ROWS + 1
+    columns = ["vec_id", "vec", F.size("vec").alias("size")]
+    held = distinct.select(*columns, F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"), F.lit(False).alias("asked"))
+    asked = queries.select(*columns, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(True).alias("asked"))
+    by_block = held.unionByName(asked).repartition("size", "block").sortWithinPartitions("size", "block", "asked")
+    found = by_block.mapInPandas(lambda batches: _search(batches, k), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")

@@ -2,14 +2,12 @@
 
 import numpy as np
 
-from ledgerframe.llm import neighbours
 from ledgerframe.llm.neighbours import nearest, usable_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, vec string, score int"
 
 
-def test_recall_and_order(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "QUERY_ROWS", 40)
+def test_recall_and_order(spark):
     rng = np.random.default_rng(4)
     points = rng.normal(size=(12_000, 64)).astype(np.float32)
     points /= np.linalg.norm(points, axis=1, keepdims=True)

@@ -3,8 +3,9 @@
 The patterns find e-mail addresses, IP addresses, card and phone numbers that
 follow the rules to the letter.  A linear-chain conditional random field over
 word shapes adds what they miss, such as phone numbers without a country
-code.  It learns from a small labelled table in a second or two, and tags the
-lines that hold a digit or an @, which every kind of personal data here does.
+code.  It learns from a small labelled table in a second or two.  Each line is a
+chain of its own, and every kind of personal data holds a digit or an @, so lines
+without either cannot add a find and are not tagged.
 """
 
 from __future__ import annotations
@@ -83,9 +84,8 @@ def hinted_lines(text: str) -> Iterator[tuple[int, int]]:
 
 
 def shape(word: str) -> str:
-    """A word's pattern of digits, letters and signs; long runs are cut."""
-    signs = re.sub(r"[^\W\d_]+", "x", word[:80])
-    return re.sub(r"[0-9]+", lambda m: f"d{min(len(m[0]), 9)}", signs)[:40]
+    """A word's pattern of digits, letters and signs."""
+    return re.sub(r"[0-9]+", lambda m: f"d{min(len(m[0]), 9)}", re.sub(r"[^\W\d_]+", "x", word))
 
 
 def word_features(words: list[str]) -> list[list[str]]:
@@ -190,19 +190,40 @@ class Tagger:
             tags[:, t - 1] = back[np.arange(len(tags)), t, tags[:, t]]
         return [row[:len(words)] for row, words in zip(tags, lines)]
 
+    def labels_of_long_line(self, text: str, places: np.ndarray) -> np.ndarray:
+        """``best_labels`` of one line of any length, whose words are seen ``CELLS`` at a time."""
+        best, back = np.zeros(len(LABELS)), np.zeros((len(places), len(LABELS)), dtype=np.int8)
+        for start in range(0, len(places), CELLS):
+            first, end = max(start - 1, 0), min(start + CELLS, len(places))
+            words = [text[a:b] for a, b in places[first:end + 1]]  # with a neighbour on either side
+            score = self.weights[self._padded([word_features(words)])[0][0]].sum(axis=1)[start - first:end - first]
+            for t, own in enumerate(score, start):
+                step = best[:, None] + (self.moves if t else 0)
+                back[t], best = step.argmax(axis=0), step.max(axis=0) + own
+        tags = np.zeros(len(places), dtype=int)
+        tags[-1] = best.argmax()
+        for t in range(len(places) - 1, 0, -1):
+            tags[t - 1] = back[t, tags[t]]
+        return tags
+
     def spans(self, texts: list[str]) -> list[list[Span]]:
         """What the tagger finds in each text, without the signs around it."""
-        lines = [(i, list(WORD.finditer(text, *line))) for i, text in enumerate(texts) for line in hinted_lines(text)]
+        lines = [(i, np.fromiter((x for word in WORD.finditer(text, *line) for x in word.span()), np.int64).reshape(-1, 2))
+                 for i, text in enumerate(texts) for line in hinted_lines(text)]
         lines.sort(key=lambda line: len(line[1]))
         found: list[list[Span]] = [[] for _ in texts]
         while lines:
             some = max(1, CELLS // len(lines[-1][1]))
             part, lines = lines[-some:], lines[:-some]
-            for (i, words), tags in zip(part, self.best_labels([[w[0] for w in words] for _, words in part])):
+            if len(part[0][1]) > CELLS:
+                labels = [self.labels_of_long_line(texts[part[0][0]], part[0][1])]
+            else:
+                labels = self.best_labels([[texts[i][a:b] for a, b in words] for i, words in part])
+            for (i, words), tags in zip(part, labels):
                 for at in np.flatnonzero(tags):
                     kind, joined = LABELS[tags[at]][2:], LABELS[tags[at]][0] == "I" and at and tags[at - 1]
-                    start = found[i].pop()[1] if joined and found[i] else words[at].start()
-                    found[i].append((kind, start, words[at].end()))
+                    start = found[i].pop()[1] if joined and found[i] else int(words[at, 0])
+                    found[i].append((kind, start, int(words[at, 1])))
         return [[s for s in (self._trimmed(text, *span) for span in spans) if s] for text, spans in zip(texts, found)]
 
     @staticmethod
@@ -212,7 +233,7 @@ class Tagger:
         while start < end and text[start] in ",;:\"'|<":
             start += 1
         digits = len(NOT_DIGIT.sub("", text[start:end]))
-        fits = {"email": True, "ip": 4 <= digits <= 12, "card": 16 <= digits <= 19, "phone": 7 <= digits <= 15}
+        fits = {"email": "@" in text[start:end], "ip": 4 <= digits <= 12, "card": 16 <= digits <= 19, "phone": 7 <= digits <= 15}
         return (kind, start, end) if end > start and fits[kind] else None
 
 

@@ -6,7 +6,9 @@ All personal data in this file is made up for the tests.
 import random
 import re
 
+import numpy as np
 
+from ledgerframe.llm import pii
 from ledgerframe.llm.pii import Tagger, find_personal_data, luhn, pattern_spans, redact, spell
 from ledgerframe.llm.pii_examples import EXAMPLES
 
@@ -45,6 +47,21 @@ def test_tagger_learns_from_part_of_the_table():
     assert right >= 0.9 * total
 
 
+def test_long_lines_are_tagged_in_parts(monkeypatch):
+    tagger = Tagger()
+    words = (" ".join(re.sub(r"\{\w+:([^}]*)\}", r"\1", line) for line in EXAMPLES) + " end").split()
+    text, places = " ".join(words), []
+    for word in words:
+        start = places[-1][1] + 1 if places else 0
+        places.append((start, start + len(word)))
+    want, whole = tagger.best_labels([words])[0], tagger.spans([text])
+    assert want.any()
+    for cells in (1, 7, len(words) - 1):
+        monkeypatch.setattr(pii, "CELLS", cells)
+        assert (tagger.labels_of_long_line(text, np.array(places)) == want).all()
+        assert tagger.spans([text]) == whole
+
+
 def test_spans_in_documents(spark):
     texts = [None, "", "clean words only\n" * 50, "call (609) 555-0132 or mail x.y@example.com.", "no 12 of 30",
              "é 4111111111111111 4012888888881881 é", "\n\n192.0.2.1", "word " * 50_000 + "192.0.2.1"]

@@ -46,9 +46,10 @@ def _no_mark() -> F.Column:
     return F.lit("0001-01-01").cast("date")
 
 
-def pick_winners(rows: DataFrame) -> DataFrame:
+def pick_winners(rows: DataFrame, *within: str) -> DataFrame:
     """Silver rows, one per payment key: latest loaded_at, then greater amount,
-    then greater balance, then is_delinquent true, false, NULL.
+    then greater balance, then is_delinquent true, false, NULL.  With further
+    columns named in ``within``, one per key and combination of those.
 
     The rows, owned payments or silver ones, are grouped by the five key
     columns themselves.  Versions combine map-side, and only winners get their
@@ -56,12 +57,12 @@ def pick_winners(rows: DataFrame) -> DataFrame:
     """
     flag = F.when(F.col("is_delinquent"), 2).when(~F.col("is_delinquent"), 1).otherwise(0)
     best = F.max(F.struct("loaded_at", "payment_amount", "balance", flag.alias("flag")))
-    won = rows.groupBy(*KEY_COLUMNS).agg(best.alias("_w")).select(*KEY_COLUMNS, "_w.*")
+    won = rows.groupBy(*KEY_COLUMNS, *within).agg(best.alias("_w")).select(*KEY_COLUMNS, *within, "_w.*")
     return won.select(
         payment_key(*KEY_COLUMNS).alias("payment_key"), *KEY_COLUMNS, "payment_amount",
         F.when(F.col("flag") > 0, F.col("flag") == 2).alias("is_delinquent"), "balance", "loaded_at",
-        month_start("payment_date").alias("payment_month"),
-    ).select(*SILVER_COLUMNS)
+        month_start("payment_date").alias("payment_month"), *within,
+    ).select(*SILVER_COLUMNS, *within)
 
 
 def full_refresh(owned: DataFrame) -> DataFrame:

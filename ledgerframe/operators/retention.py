@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from ..functions.columns import (
     DEFAULT_AS_OF, as_date, engagement_drop, in_window, month_windows, norm_type, retention_score, risk_tier,
-    total_outstanding, within_days, zero_fill,
+    safe_ratio, total_outstanding, within_days, zero_fill,
 )
 from .gold import account_products, tag_payments
 
@@ -304,6 +304,27 @@ def training_set(customers: DataFrame, accounts: DataFrame, payments: dict[str,
                        (zero_fill("closing") > 0).alias("asked_to_close"))
 
 
+def score_backtest(rows: DataFrame) -> DataFrame:
+    """How well the risk score picked out the customers who then asked to close.
+
+    ``rows`` are those of ``training_set``, so each score uses only what was known
+    on its date.  Per date and score: the customers with it and the closers among
+    them, and the shares of all customers and of all closers that a cut-off at
+    this score reaches.
+    """
+    rate = safe_ratio("delinquent_payments", "total_payments")
+    score = retention_score("close_requests_90d", "complaints_90d", engagement_drop("logins_last_3m", "logins_prior_3m"), rate)
+    scores = rows.groupBy("as_of_date", score.alias("risk_score")).agg(
+        F.count("*").alias("customers"), F.count_if("asked_to_close").alias("closers"))
+    date = Window.partitionBy("as_of_date")
+    reached = date.orderBy(F.desc("risk_score"))
+    share = lambda c: safe_ratio(F.sum(c).over(reached), F.sum(c).over(date))
+    return scores.select(
+        "as_of_date", "risk_score", risk_tier("risk_score").alias("risk_tier"), "customers", "closers",
+        safe_ratio("closers", "customers").alias("close_share"), share("customers").alias("reached_share"),
+        share("closers").alias("captured_share"))
+
+
 def tier_transitions(history: DataFrame, before, after) -> DataFrame:
     """Customers per (tier_before, tier_after) from a risk history holding
     both dates; one pass over the history, one row per custkey."""

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import (
-    diagnostics, gold, hierarchy, identity, incremental, propensity, quality, reports, retention, timelines, vintage,
+    diagnostics, engagement, gold, hierarchy, identity, incremental, payers, propensity, quality, reports, retention,
+    revisions, timelines, vintage,
 )
 from ..session import apply_conf, fresh_folder, stored
 from ..sources.raw import CORE_TABLES, PAYMENT_FEEDS, stream_path
@@ -437,6 +438,18 @@ def daily_risk_refresh(spark, root, run_day: dt.date = RUN_DAY, location: str |
                       ).select("custkey", *[f"{c}_{side}" for c in figures for side in ("before", "after")])
 
 
+def payers_by_month_span(spark, root):
+    """Payers of every span of months, from stored monthly sets of payers."""
+    m = models(spark, root)
+    path = fresh_folder(spark, "month-payers")
+    payers.store_month_payers(m.stg_accounts, m.payments, path)
+    return payers.payers_by_month_span(payers.read_month_payers(spark, path))
+
+
+def payment_report_revisions(spark, root):
+    return revisions.payment_report_revisions(models(spark, root).owned_payments())
+
+
 # learned scores ----------------------------------------------------------------
 
 def retention_close_request_model(spark, root):
@@ -617,5 +630,21 @@ def retention_training_set(spark, root):
                                   m.bronze_crm_digital_activity, retention.month_ends(*TRAINING_MONTHS))
 
 
+def retention_score_backtest(spark, root):
+    return retention.score_backtest(retention_training_set(spark, root))
+
+
+def login_drop_month(spark, root):
+    m = models(spark, root)
+    return engagement.login_drop_month(m.bronze_crm_digital_activity, m.as_of)
+
+
+def channel_payer_overlap(spark, root):
+    """Customers who both paid and made contact, estimated from stored daily sketches."""
+    m = models(spark, root)
+    daily = payers.daily_customer_sketches(m.bronze_crm_interactions, m.stg_accounts, m.payments)
+    return payers.channel_payer_overlap(stored(daily, "customer-sketches"))
+
+
 def complaint_episodes(spark, root):
     return retention.complaint_episodes(models(spark, root).bronze_crm_interactions)

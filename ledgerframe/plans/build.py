@@ -112,15 +112,16 @@ BUILD_SCHEMA = "layer string, model string, status string, row_count bigint, fai
 
 def layer_build(
     spark: SparkSession, root: str, *, with_crm: bool = False, incremental_payments: bool = False,
-    warehouse: Warehouse | None = None, checks=quality.DECLARED_CHECKS,
+    warehouse: Warehouse | None = None, checks=quality.DECLARED_CHECKS, raw: Sources | None = None,
 ) -> DataFrame:
     """Build every model of the plan; one row per model with its status,
-    stored row count and number of failed checks."""
+    stored row count and number of failed checks.  ``raw`` replaces the tables
+    under ``root``, for instance by those without erased customers."""
     wh = warehouse or Warehouse(spark)
     stored: dict[str, DataFrame] = {}
     bad: set[str] = set()
     rows = []
-    for step in build_plan(spark, Sources(spark, root), with_crm=with_crm, incremental_payments=incremental_payments):
+    for step in build_plan(spark, raw or Sources(spark, root), with_crm=with_crm, incremental_payments=incremental_payments):
         if any(r in bad for r in step.reads):
             bad.add(step.model)
             rows.append((step.layer, step.model, "skipped", None, None))

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import (
-    diagnostics, engagement, gold, hierarchy, identity, incremental, payers, propensity, quality, reports, retention,
-    revisions, timelines, vintage,
+    diagnostics, engagement, erasure, gold, hierarchy, identity, incremental, payers, propensity, quality, reports,
+    retention, revisions, timelines, vintage,
 )
 from ..session import apply_conf, fresh_folder, stored
 from ..sources.raw import CORE_TABLES, PAYMENT_FEEDS, stream_path
@@ -533,6 +533,42 @@ def bronze_refresh_if_stale(spark, root):
     return build.refresh_bronze_if_stale(spark, root, STALE_AFTER)
 
 
+# erasure ----------------------------------------------------------------------
+
+CUSTOMER_TABLES = (
+    "stg_customers", "stg_accounts", "stg_customer_profiles", "stg_product_profiles", "stg_credit_card_payments",
+    "stg_mortgage_payments", "stg_auto_loan_payments", "bronze_crm_interactions", "bronze_crm_digital_activity",
+    "slv_payments", "slv_customer_360", "dim_customers", "fct_payments", "rpt_customer_risk", "dp_customer_retention_risk",
+)
+
+
+def customer_table(m: BankModels, name: str) -> DataFrame:
+    """A model that holds rows of single customers."""
+    return incremental.full_refresh(m.owned_payments()) if name == "slv_payments" else getattr(m, name)
+
+
+def erase_customers(spark, root, demanded: DataFrame | None = None, location: str | None = None):
+    """Erase the customers in ``demanded`` (custkey) from every stored table that holds them.
+
+    ``location`` names the folder of the tables; those that it lacks are built there
+    first, without customers erased earlier.  Unless told otherwise, the job builds
+    a copy of its own and erases the customers whose key ends in 77."""
+    m = models(spark, root)
+    base = (location or fresh_folder(spark, "erase_customers")).rstrip("/")
+    if demanded is None:
+        demanded = m.raw.bank_customer.where(F.col("custkey").endswith("77")).select("custkey")
+    noted = f"{base}/erased_customers"
+    left = BankModels(spark, root, raw=erasure.RemainingSources(spark, root, erasure.erased_customers(spark, noted)))
+    tables = {name: f"{base}/{name}" for name in CUSTOMER_TABLES}
+    for name, path in tables.items():
+        if read_parquet_or_none(spark, path) is None:
+            if name == "slv_payments":
+                incremental.write_months(customer_table(left, name), path)
+            else:
+                customer_table(left, name).write.parquet(path)
+    return erasure.erase_customers(spark, tables, demanded, noted, partitions={"slv_payments": ["payment_month"]})
+
+
 # CRM, customer 360 and the retention-risk data product -------------------------
 
 RISK_HISTORY_MONTHS = ("2026-03", "2026-08")

@@ -21,10 +21,10 @@ from ..sources.raw import Sources
 class BankModels:
     """Lazy bronze and gold models over the raw tables under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, as_of=DEFAULT_AS_OF):
+    def __init__(self, spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, raw: Sources | None = None):
         self.spark = spark
         self.root = root
-        self.raw = Sources(spark, root)
+        self.raw = raw or Sources(spark, root)
         self.as_of = as_of
 
     # bronze

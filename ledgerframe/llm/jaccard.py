@@ -74,15 +74,18 @@ def _rows(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def _without_loners(sets: DataFrame, shingles: str) -> DataFrame:
-    """``sets`` (key, n, and an array of shingles) without those that have too many shingles to themselves."""
+    """The ``key`` of each of ``sets`` (key, n, and an array of shingles) but those with too many shingles to themselves.
+
+    Stored, so that few keys are broadcast and the sets stay where they are."""
     alone = sets.select("key", F.explode(shingles).alias("s")).groupBy("s").agg(
         F.min("key").alias("_key"), F.max("key").alias("last")).where("_key = last").groupBy("_key").agg(F.count("*").alias("alone"))
     few = (100 * F.coalesce("alone", F.lit(0)) <= (100 - PERCENT) * F.col("n"))
-    return sets.join(alone, F.col("key") == F.col("_key"), "left").where(few).drop("_key", "alone")
+    keys = sets.select("key", "n").distinct()
+    return stored(keys.join(alone, F.col("key") == F.col("_key"), "left").where(few).select("key"), "shingle-kept")
 
 
 def _full_sets(docs: DataFrame, classes: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``key``, ``n`` and all ``shingles`` of each of ``classes`` (key, n, first), read from its first document."""
+    """``key``, ``n`` and all ``shingles`` of each of ``classes`` (key, n, first), read from its first document, once per copy of that row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingle_set(body.as_py()) for body in batch.column(2)]
@@ -91,7 +94,7 @@ def _full_sets(docs: DataFrame, classes: DataFrame, doc_id: str, text: str) -> D
 
     first = classes.select("key", "n", F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_text"))
     rows = _rows(docs, doc_id, text).join(first, (F.col("doc_id") == F.col("_id")) & (F.col("text_hash") == F.col("_text")))
-    return rows.select("key", "n", "text").mapInArrow(run, "key long, n long, shingles array<long>").dropDuplicates(["key"])
+    return rows.select("key", "n", "text").mapInArrow(run, "key long, n long, shingles array<long>")
 
 
 def _families(sets: DataFrame) -> DataFrame:
@@ -166,10 +169,13 @@ def block_links(inside: list[tuple[int, np.ndarray]], outside: Iterator[tuple[in
 def set_links(sets: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) between different sets (key, n, shingles), enough to connect all partners."""
     families = stored(_families(sets), "shingle-families")
-    members = stored(sets.join(families, "key"), "family-sets")
+    members = sets.select("key", "n").join(families, "key")
     blocks = members.groupBy("family").agg((F.sum("n") / BLOCK_SHINGLES).cast("int").alias("more"))
-    placed = members.join(blocks, "family").withColumn("home", F.pmod(F.xxhash64("key"), F.col("more") + 1))
-    dealt = placed.select("family", "key", "shingles", "home", F.explode(F.sequence(F.lit(0), "more")).alias("block")).select(
+    # placed by key alone, so that the sets themselves move once
+    placed = stored(members.join(blocks, "family").select("key", "family", "more"), "family-places")
+    home = F.pmod(F.xxhash64("key"), F.col("more") + 1)
+    dealt = sets.join(placed, "key").select(
+        "family", "key", "shingles", home.alias("home"), F.explode(F.sequence(F.lit(0), "more")).alias("block")).select(
         "family", "block", (F.col("home") != F.col("block")).alias("outside"), "key", "shingles")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -205,11 +211,13 @@ def overlap_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     sets = stored(_sets(docs, doc_id, text), "shingle-sets")
     classes = stored(sets.where("n > 0").groupBy("key").agg(
         F.min(F.struct("doc_id", "text_hash")).alias("first"), F.first("n").alias("n")), "shingle-classes")
-    kept = _without_loners(sets.where("n > 0").select("key", "n", "sample"), "sample").select("key").distinct()
+    kept = _without_loners(sets.where("n > 0").select("key", "n", "sample"), "sample")
     # stored first, so that few classes are broadcast and the texts stay where they are
     chosen = stored(classes.join(kept, "key"), "shingle-chosen")
     whole = stored(_full_sets(docs, chosen, doc_id, text), "shingle-wholes")
-    parts = connected_components(set_links(stored(_without_loners(whole, "shingles"), "shingle-shared")), "a", "b")
+    if whole.count() > chosen.count():  # rows repeated whole give their set again
+        whole = stored(whole.dropDuplicates(["key"]), "shingle-wholes")
+    parts = connected_components(set_links(whole.join(_without_loners(whole, "shingles"), "key")), "a", "b")
     placed = classes.join(parts, F.col("key") == F.col("node"), "left").select(
         F.col("key").alias("_key"), F.col("first.doc_id").alias("first"), F.coalesce("component", "key").alias("component"))
     first = placed.groupBy("component").agg(F.min("first").alias("component_id"))

@@ -244,7 +244,8 @@ def _ranked(pieces: DataFrame) -> DataFrame:
 
 
 def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """``pieces`` (doc_id, piece, start, length, ids_crc32) plus ``sequence_id`` and ``offset``."""
+    """The place of each of ``pieces`` (row, doc_id, piece, length, ids_crc32): its
+    ``row``, ``sequence_id`` and ``offset``."""
     spark = pieces.sparkSession
     # at most one row per length up to the capacity
     counts = {r.length: r.n for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
@@ -257,27 +258,27 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
         for batch in batches:
             length, rank = batch["length"].to_numpy(np.int64), batch["rank"].to_numpy(np.int64)
             at = table[np.searchsorted(keys, length << 48 | rank, side="right") - 1]
-            yield batch.drop(columns="rank").assign(sequence_id=at[:, 3] + rank - at[:, 1], offset=at[:, 4])
+            yield pd.DataFrame({"row": batch["row"], "sequence_id": at[:, 3] + rank - at[:, 1], "offset": at[:, 4]})
 
     known = _ranked(pieces.withColumn("doc_id", F.coalesce("doc_id", F.lit(LAST_ID))))
-    columns = "doc_id long, piece int, start long, length long, ids_crc32 long"
-    placed = known.select("doc_id", "piece", "start", "length", "ids_crc32", "rank").mapInPandas(
-        run, f"{columns}, sequence_id long, offset long")
-    return placed.withColumn("doc_id", F.nullif("doc_id", F.lit(LAST_ID)))
+    return known.select("row", "length", "rank").mapInPandas(run, "row long, sequence_id long, offset long")
 
 
 def pack_documents(docs: DataFrame, tokenizer_folder: str | None = None, doc_id: str = "doc_id", text: str = "text",
                    capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Where every piece of every document goes: ``sequence_id`` and ``offset``.
+    """Every piece of every document with its token ids and its place.
 
-    Pieces are named by doc_id, piece and the CRC-32 of their ids, as
-    ``token_pieces`` gives them.  Each repeated row is packed on its own.
+    ``sequence_id`` and ``offset`` say where the piece's ``ids`` go: a sequence
+    is the ids of its pieces joined by offset, without gaps.  ``ids`` is as
+    ``token_pieces`` gives it, ``ids_crc32`` its CRC-32.  Each repeated row is
+    packed on its own.
     """
-    pieces = token_pieces(docs, tokenizer_folder, doc_id, text, capacity)
-    narrow = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return place_pieces(stored(narrow, "token-pieces"), capacity)
+    pieces = token_pieces(docs, tokenizer_folder, doc_id, text, capacity).withColumn("ids_crc32", F.crc32("ids"))
+    known = stored(pieces.withColumn("row", F.monotonically_increasing_id()), "token-pieces")
+    return known.join(place_pieces(known.drop("ids"), capacity), "row").select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into sequences of 2,048 tokens."""
-    return pack_documents(spark.read.parquet(f"{folder}/documents.parquet"))
+    """The places of all documents in sequences of 2,048 tokens, each piece's ids as their CRC-32."""
+    return pack_documents(spark.read.parquet(f"{folder}/documents.parquet")).drop("ids")

@@ -88,6 +88,7 @@ def test_documents_are_packed_whole(spark):
         cuts = [0, *range(first, len(ids), 2048), len(ids)]
         want.update((doc, i, a, b - a, zlib.crc32(ids[a:b].tobytes())) for i, (a, b) in enumerate(zip(cuts, cuts[1:])))
     assert Counter((r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in got) == want
+    assert all(len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32 for r in got)
 
 
 def test_no_documents(spark):

@@ -1,5 +1,11 @@
 """The stages joined up, on a few documents that the test makes."""
 
+import os
+from collections import Counter
+
+import numpy as np
+from tokenizers import Tokenizer
+
 from corpus_pipeline import STAGES, run
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -26,3 +32,9 @@ def test_stages(spark, tmp_path):
     assert seen[2][5].text == prose(5) and set(seen[3]) <= set(seen[2])
     packed = run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == set(seen[3])
+    encoder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    filled = Counter()
+    for r in packed:  # as stored: each sequence's pieces follow each other
+        assert r.offset == filled[r.sequence_id]
+        filled[r.sequence_id] += r.length
+        assert np.frombuffer(r.ids, "<u4").tolist() == [*encoder.encode(seen[3][r.doc_id].text).ids, 0]

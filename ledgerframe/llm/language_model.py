@@ -1,28 +1,31 @@
-"""Scoring documents with an interpolated n-gram model of the corpus.
-
-A word's probability is that of its class after the two classes before it,
-times that of the word within its class.  The most frequent words are classes
-of their own; all others share classes by their last letters.  With `CLASSES`
-classes there are at most CLASSES^3 different class trigrams, so the model is
-a small table for any corpus, while word counts stay in a distributed table.
-
-Class probabilities mix maximum-likelihood estimates of trigrams, bigrams,
-single classes and a uniform one.  How much each counts depends on how often
-the context was seen: contexts fall into buckets by frequency, and each
-bucket's weights come from expectation-maximisation on counts of a part of the
-training documents that was left out of the estimates.
-
-Frequent words (at most `1 / FREQUENT` of them can exist) are looked up where
-the text is read.  Only rare words travel to the count table.
+"""Scoring documents with an interpolated trigram model of the corpus.
+
+A word's probability after the two words before it mixes four estimates: the
+maximum-likelihood ones of the word trigram, the bigram and the word alone, and
+a uniform one.  How much each counts depends on how often the two words before
+were seen: contexts fall into buckets by frequency, and each bucket's weights
+come from expectation-maximisation on a part of the training documents that was
+left out of the counts.
+
+Each word of a text travels once to the task that counts its n-grams, and comes
+back to its text with three counts: of itself, of the bigram and of the trigram
+that end there.  The counts of its context are those of the word before it.
+
+No n-gram gathers in one task because it is frequent.  Rare words are dealt by
+word.  Frequent words (at most `1 / FREQUENT` can exist) have known counts and
+are dealt by bigram.  Bigrams of the `TOP` most frequent words are counted
+beforehand, and dealt by trigram.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,12 +33,15 @@ from ..session import stored
 from .words import LAST_ID
 
 END = b"\n"  # closes each text; no word can equal it
-TAILS = 32
-CLASSES = 128
+END_HASH = int(np.uint64(xxhash.xxh64_intdigest(END)).astype(np.int64))
+TOP = 512
 FREQUENT = 2**-20
 FOLDS, HELD_OUT, DELETED = 7, 2, 3
 BLOCK_CHARS = 1 << 22
+PART_TOKENS = 1 << 21  # words whose n-grams are counted in one task
 BUCKETS = 24
+LEVELS = 64  # of an estimate, two per halving, where weights are learned
+COUNTED = "block long, part int, weigh boolean, docs binary, folds binary, at binary, one binary, two binary"
 
 
 def fold(doc_id: Column) -> Column:
@@ -58,124 +64,239 @@ def text_blocks(texts: list[str | None]) -> Iterator[tuple[int, list[bytes], np.
             first, words, lengths, chars = i, [], [], 0
 
 
-def tail_class(word: bytes) -> int:
-    """The class of a word by its last two letters; END has its own."""
-    return TAILS if word == END else xxhash.xxh32_intdigest(word[-2:]) % TAILS
+def count_words(docs: DataFrame) -> DataFrame:
+    """``word`` (a hash) and its counts over all ``docs`` (text, fold): ``n``, and ``kept`` without fold `DELETED`."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = batch.column(1).to_numpy(zero_copy_only=False) != DELETED
+            for first, _, hashes, lengths in text_blocks(batch.column(0).to_pylist()):
+                word, back, n = np.unique(hashes, return_inverse=True, return_counts=True)
+                inside = np.bincount(back, np.repeat(kept[first:first + len(lengths)], lengths), len(word)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(n), pa.array(inside)], ["word", "n", "kept"])
+
+    found = docs.select("text", "fold").mapInArrow(run, "word long, n long, kept long")
+    return found.groupBy("word").agg(F.sum("n").alias("n"), F.sum("kept").alias("kept"))
+
+
+def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """One hash of two, which depends on their order."""
+    x = a.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + b.view(np.uint64)
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return (x ^ (x >> np.uint64(32))).view(np.int64)
 
 
-def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``word`` (a hash), its ``tail`` class and its count ``n`` over all texts."""
+def _before(values: np.ndarray, lengths: np.ndarray, start: int) -> np.ndarray:
+    """The value before each one in its text; ``start`` before the first."""
+    before = np.append(start, values[:-1]).astype(np.int64)
+    before[np.cumsum(lengths)[:-1]] = start
+    return before
+
+
+class Frequent:
+    """Counts known before n-grams are dealt: row 0 of all training documents, row 1 without fold `DELETED`."""
+
+    def __init__(self, words: np.ndarray, total: np.ndarray, distinct: np.ndarray) -> None:
+        """``words``: (word, n, kept) of frequent words and of END."""
+        words = words[words[:, 0].argsort()]
+        self.words, self.counts = words[:, 0], words[:, 1:].T
+        self.total, self.distinct = total, distinct
+        self.texts = self.counts[:, self.words == END_HASH].sum(axis=1)
+        self.top = np.full(len(words) + 1, -1)  # the last: of words that are not frequent
+        best = np.argsort(-self.counts[0], kind="stable")[:TOP]
+        self.top[best] = np.arange(len(best))
+        self.pairs = np.zeros((2, TOP * TOP), dtype=np.int64)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The index of each word; -1 for those that are not frequent."""
+        if not len(self.words):
+            return np.full(len(hashes), -1)
+        place = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+        return np.where(self.words[place] == hashes, place, -1)
+
+    def top_pairs(self, found: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The cell in ``pairs`` of the bigram that ends at each word; -1 for bigrams with other words."""
+        now = self.top[found]
+        before = _before(now, lengths, int(self.top[self.find(np.array([END_HASH]))[0]]))
+        return np.where((now >= 0) & (before >= 0), before * TOP + now, -1)
+
+
+def count_top_pairs(docs: DataFrame, known: Frequent) -> np.ndarray:
+    """The counts of all bigrams of the `TOP` most frequent words in ``docs`` (text, fold)."""
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, TOP * TOP), dtype=np.int64)
         for batch in batches:
-            for _, words, hashes, _ in text_blocks(batch.column(0).to_pylist()):
-                word, at, n = np.unique(hashes, return_index=True, return_counts=True)
-                tails = np.array([tail_class(words[i]) for i in at], dtype=np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(tails), pa.array(n)], ["word", "tail", "n"])
+            kept = batch.column(1).to_numpy(zero_copy_only=False) != DELETED
+            for first, _, hashes, lengths in text_blocks(batch.column(0).to_pylist()):
+                cell = shared.value.top_pairs(shared.value.find(hashes), lengths)
+                inside = np.repeat(kept[first:first + len(lengths)], lengths)
+                counts[0] += np.bincount(cell[cell >= 0], minlength=TOP * TOP)
+                counts[1] += np.bincount(cell[(cell >= 0) & inside], minlength=TOP * TOP)
+        cells = np.flatnonzero(counts[0])
+        yield pa.RecordBatch.from_arrays([pa.array(cells), *map(pa.array, counts[:, cells])], ["cell", "n", "kept"])
 
-    found = docs.select(F.col(text).alias("text")).mapInArrow(run, "word long, tail long, n long")
-    return found.groupBy("word").agg(F.first("tail").alias("tail"), F.sum("n").alias("n"))
+    found = docs.select("text", "fold").mapInArrow(run, "cell long, n long, kept long").groupBy("cell").agg(
+        F.sum("n").alias("n"), F.sum("kept").alias("kept")).toPandas()
+    counts = np.zeros((2, TOP * TOP), dtype=np.int64)
+    counts[:, found["cell"].to_numpy(np.int64)] = found[["n", "kept"]].to_numpy(np.int64).T
+    return counts
 
 
-class ClassModel:
-    """Word classes and, once fitted, the gain of each class trigram."""
+def _small(values: np.ndarray) -> bytes:
+    return zlib.compress(values.astype("<i8").tobytes(), 1)
+
+
+def _numbers(rows: list[dict], column: str) -> np.ndarray:
+    return np.concatenate([np.frombuffer(zlib.decompress(r[column]), "<i8") for r in rows] or [np.zeros(0, np.int64)])
 
-    def __init__(self, frequent: np.ndarray, tails: np.ndarray, total: int, distinct: int) -> None:
-        """``frequent``: (word, tail, n) of frequent words; ``tails``: (tail, n, distinct words) of all."""
-        self.total, self.distinct = total, distinct
-        top = frequent[np.lexsort((frequent[:, 0], -frequent[:, 2]))][:CLASSES - TAILS - 1]
-        mass = np.zeros(CLASSES)  # of each class under add-one word probabilities, unscaled
-        np.add.at(mass, tails[:, 0], tails[:, 1] + tails[:, 2])
-        np.subtract.at(mass, top[:, 1], top[:, 2] + 1)
-        mass[TAILS + 1:TAILS + 1 + len(top)] = top[:, 2] + 1
-        mass[:TAILS] += 1 / TAILS  # the share of unseen words
-        self.share = np.maximum(mass, 1 / TAILS) / (total + distinct + 1)
-        order = np.argsort(frequent[:, 0])
-        self.words, self.counts = frequent[order, 0], frequent[order, 2]
-        own = top[:, 0].argsort()
-        self.own_words, self.own_classes = top[own, 0], TAILS + 1 + own
-        self.gains = np.zeros(0)
-
-    def trigrams(self, words: list[bytes], hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The class trigram that ends at each word, as one number; texts start after ENDs."""
-        word, at, back = np.unique(hashes, return_index=True, return_inverse=True)
-        classes = np.array([tail_class(words[i]) for i in at], dtype=np.int64)
-        if len(self.own_words):
-            place = np.minimum(np.searchsorted(self.own_words, word), len(self.own_words) - 1)
-            classes = np.where(self.own_words[place] == word, self.own_classes[place], classes)
-        now = classes[back]
-        end = now[-1]
-        before, earlier = np.append(end, now[:-1]), np.append([end, end], now[:-2])[:len(now)]
-        seconds = np.cumsum(lengths)[:-1] + 1
-        earlier[seconds[seconds < len(now)]] = end
-        return (earlier * CLASSES + before) * CLASSES + now
-
-    def fit(self, kept: np.ndarray, deleted: np.ndarray, rounds: int = 30) -> None:
-        """Learn the weights from ``deleted`` trigram counts, then apply them to all counts."""
-        cells = np.flatnonzero(deleted)
-        n, bucket = deleted[cells], self._buckets(kept)[cells // CLASSES]
-        parts = np.stack([part[cells] for part in self._estimates(kept)])
-        weights = np.full((BUCKETS, 4), 0.25)
-        for _ in range(rounds):
-            mixed = weights[bucket].T * parts
-            mixed *= n / mixed.sum(axis=0)
-            sums = np.stack([np.bincount(bucket, part, BUCKETS) for part in mixed], axis=1)
-            weights = (sums + 0.25) / (sums + 0.25).sum(axis=1, keepdims=True)
-        both = kept + deleted
-        mix, bucket = np.zeros((CLASSES**2, CLASSES)), self._buckets(both)
-        for weight, part in zip(weights.T, self._estimates(both)):
-            mix += weight[bucket, None] * part.reshape(mix.shape)
-        self.gains = np.log10(mix / self.share).ravel()
-
-    @staticmethod
-    def _buckets(counts: np.ndarray) -> np.ndarray:
-        """The bucket of each two-class context: the logarithm of its frequency."""
-        seen = counts.reshape(-1, CLASSES).sum(axis=1)
-        return np.minimum(np.log2(seen + 1).astype(int), BUCKETS - 1)
-
-    @staticmethod
-    def _estimates(counts: np.ndarray) -> Iterator[np.ndarray]:
-        """Maximum-likelihood estimates of each cell's class: uniform, alone, after
-        one class and after two.  An unseen context counts as a shorter one."""
-        cube = counts.reshape(CLASSES, CLASSES, CLASSES).astype(float)
-        part = np.full(CLASSES, 1 / CLASSES)
-        yield np.broadcast_to(part, cube.shape).ravel()
-        for table in (cube.sum(axis=(0, 1)), cube.sum(axis=0), cube):
-            seen = table.sum(axis=-1, keepdims=True)
-            part = np.where(seen > 0, table / np.maximum(seen, 1), part)
-            yield np.broadcast_to(part, cube.shape).ravel()
-
-
-def count_trigrams(docs: DataFrame, model: ClassModel) -> tuple[np.ndarray, np.ndarray]:
-    """Class trigram counts of ``docs`` (text, deleted): kept and deleted documents."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+def deal_words(rows: DataFrame, known: Frequent) -> DataFrame:
+    """Every word of ``rows`` (doc_id, fold, text), dealt to the ``part`` that counts its n-grams.
+
+    A block of texts gives one row that names its documents, and one per part:
+    the words' places, their known counts (-1: to be counted), ``word`` hashes
+    of rare words, and ``gram``: 40 bits for the bigram and 24 for the word
+    before it, or 64 for a trigram whose bigram has a known count.  Documents
+    of fold `DELETED` come a second time to learn weights (``weigh``).
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(known)
+    parts = int(known.total[0]) // PART_TOKENS + 1
+    names = [c.split()[0] for c in COUNTED.split(", ")] + ["word", "gram"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, CLASSES**3), dtype=np.int64)
+        m, block = shared.value, TaskContext.get().partitionId() << 32
         for batch in batches:
-            deleted = np.array(batch.column(1).to_pylist(), dtype=np.int64)
-            for first, words, hashes, lengths in text_blocks(batch.column(0).to_pylist()):
-                part = np.repeat(deleted[first:first + len(lengths)], lengths)
-                cells, n = np.unique(part * CLASSES**3 + shared.value.trigrams(words, hashes, lengths), return_counts=True)
-                counts.reshape(-1)[cells] += n
-        cells = np.flatnonzero(counts.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(cells), *map(pa.array, counts[:, cells])], ["cell", "kept", "deleted"])
-
-    found = docs.mapInArrow(run, "cell long, kept long, deleted long").groupBy("cell").agg(
-        F.sum("kept").alias("kept"), F.sum("deleted").alias("deleted")).toPandas()
-    counts = np.zeros((2, CLASSES**3), dtype=np.int64)
-    counts[:, found["cell"].to_numpy(np.int64)] = found[["kept", "deleted"]].to_numpy(np.int64).T
-    return counts[0], counts[1]
-
-
-def train(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
-    """The model of ``docs`` (text, deleted) and the stored counts of their words."""
+            ids, folds = (batch.column(c).to_numpy(zero_copy_only=False).astype("<i8") for c in ("doc_id", "fold"))
+            texts = batch.column("text").to_pylist()
+            for weigh in (False, True):
+                chosen = np.flatnonzero(folds == DELETED) if weigh else np.arange(len(folds))
+                for first, _, hashes, lengths in text_blocks([texts[i] for i in chosen]):
+                    docs = chosen[first:first + len(lengths)]
+                    found, before = m.find(hashes), _before(hashes, lengths, END_HASH)
+                    pair, cell = _mixed(before, hashes), m.top_pairs(found, lengths)
+                    earlier = _before(before, lengths, END_HASH)
+                    trigram = _mixed(earlier, pair)
+                    gram = np.where(cell >= 0, trigram, pair & ~0xFFFFFF | earlier & 0xFFFFFF)
+                    one = np.where(found >= 0, m.counts[int(weigh)][found], -1) if len(m.words) else found
+                    two = np.where(cell >= 0, m.pairs[int(weigh)][cell], -1)
+                    key = np.where(cell >= 0, trigram, np.where(found >= 0, pair, hashes))
+                    part = (key.view(np.uint64) % np.uint64(parts)).astype(np.int64)
+                    fold_of = np.repeat(folds[docs], lengths)
+                    out = [(block, block % parts, weigh, ids[docs].tobytes(), _small(folds[docs]), _small(lengths),
+                            None, None, None, None)]
+                    order = np.argsort(part, kind="stable")
+                    for at in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+                        out.append((block, part[at[0]], weigh, None, _small(fold_of[at]), _small(np.diff(at, prepend=0)),
+                                    _small(one[at]), _small(two[at]), hashes[at][one[at] < 0].tobytes(), gram[at].tobytes()))
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (
+                        pa.int64(), pa.int32(), pa.bool_(), *[pa.binary()] * 7))], names)
+                    block += 1
+
+    return rows.mapInArrow(run, f"{COUNTED}, word binary, gram binary")
+
+
+def count_ngrams(dealt: DataFrame) -> DataFrame:
+    """``dealt`` with all counts: ``one``, ``two`` and ``three`` of the n-grams that end at each word."""
+    names = [c.split()[0] for c in COUNTED.split(", ")] + ["three"]
+
+    def count(table: pa.Table) -> pa.Table:
+        rows = table.to_pylist()
+        words = [r for r in rows if r["docs"] is None]
+        sizes = [len(r["gram"]) // 8 for r in words]
+        weigh, fold_of = np.repeat([r["weigh"] for r in words], sizes).astype(bool), _numbers(words, "folds")
+        trained = ~weigh & (fold_of != HELD_OUT)
+        kept = trained & (fold_of != DELETED)
+
+        def tally(keys: np.ndarray, of: np.ndarray) -> np.ndarray:
+            """How often each key of the words ``of`` occurs in training; without `DELETED` where weights are learned."""
+            _, back = np.unique(keys, return_inverse=True)
+            return np.where(weigh[of], np.bincount(back, kept[of])[back], np.bincount(back, trained[of])[back])
+
+        one, two = _numbers(words, "one"), _numbers(words, "two")
+        gram = np.frombuffer(b"".join(r["gram"] for r in words), "<i8")
+        if len(gram):
+            rare, open_pair = np.flatnonzero(one < 0), np.flatnonzero(two < 0)
+            if len(rare):
+                one[rare] = tally(np.frombuffer(b"".join(r["word"] for r in words), "<i8"), rare)
+            if len(open_pair):
+                two[open_pair] = tally(gram[open_pair] >> 24, open_pair)
+            three = tally(gram, np.arange(len(gram)))
+            cuts = np.cumsum(sizes)[:-1]
+            for row, *counts in zip(words, *(np.split(x, cuts) for x in (one, two, three))):
+                row["one"], row["two"], row["three"] = map(_small, counts)
+                row["folds"] = None
+        return pa.Table.from_pydict({c: [r.get(c) for r in rows] for c in names}, pa.schema(
+            [*(table.schema.field(c) for c in names[:-1]), pa.field("three", pa.binary())]))
+
+    return dealt.groupBy("part").applyInArrow(count, f"{COUNTED}, three binary")
+
+
+class Block:
+    """The texts of one block with the counts of their n-grams."""
+
+    def __init__(self, table: pa.Table, known: Frequent) -> None:
+        rows = table.to_pylist()
+        frame = next(r for r in rows if r["docs"] is not None)
+        self.docs, self.folds = np.frombuffer(frame["docs"], "<i8"), _numbers([frame], "folds")
+        self.lengths, self.side = _numbers([frame], "at"), int(frame["weigh"])
+        one, two, three = counts = np.zeros((3, self.lengths.sum()), dtype=np.int64)
+        for row in rows:
+            if row["docs"] is None:
+                counts[:, np.cumsum(_numbers([row], "at"))] = [_numbers([row], c) for c in ("one", "two", "three")]
+        self.one, texts = one, int(known.texts[self.side])
+        before = _before(two, self.lengths, texts)
+        self.bucket = buckets(before)
+        self.parts = estimates(one, two, three, _before(one, self.lengths, texts), before,
+                               int(known.total[self.side]), int(known.distinct[self.side]))
+
+    def per_text(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(np.repeat(np.arange(len(self.lengths)), self.lengths), values, len(self.lengths))
+
+
+def buckets(context: np.ndarray) -> np.ndarray:
+    """The bucket of each two-word context: the logarithm of its frequency."""
+    return np.minimum(np.log2(context + 1.0).astype(int), BUCKETS - 1)
+
+
+def estimates(one: np.ndarray, two: np.ndarray, three: np.ndarray, word_before: np.ndarray, context: np.ndarray,
+              total: int, distinct: int) -> np.ndarray:
+    """Estimates of each word: uniform (one share is for all unseen words), alone, after one
+    word and after two.  An unseen context counts as a shorter one."""
+    parts = [np.full(len(one), 1 / (distinct + 1))]
+    for n, seen in ((one, np.full(len(one), total)), (two, word_before), (three, context)):
+        parts.append(np.where(seen > 0, n / np.maximum(seen, 1), parts[-1]))
+    return np.stack(parts)
+
+
+def learn_weights(cells: np.ndarray, n: np.ndarray, distinct: int, rounds: int = 30) -> np.ndarray:
+    """Each bucket's weights of the four estimates, from how often (``n``) each cell of `weight_cells` occurs."""
+    levels = np.stack([cells // LEVELS**i % LEVELS for i in range(3)])
+    parts = np.vstack([np.full(len(cells), 1 / (distinct + 1)), np.where(levels == LEVELS - 1, 0, 2.0 ** (-levels / 2))])
+    bucket, weights = cells // LEVELS**3, np.full((BUCKETS, 4), 0.25)
+    for _ in range(rounds):
+        mixed = weights[bucket].T * parts
+        mixed *= n / mixed.sum(axis=0)
+        sums = np.stack([np.bincount(bucket, part, BUCKETS) for part in mixed], axis=1)
+        weights = (sums + 0.25) / (sums + 0.25).sum(axis=1, keepdims=True)
+    return weights
+
+
+def weight_cells(bucket: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """A word's bucket and three counted estimates as one number, each estimate rounded to one of `LEVELS`."""
+    level = np.where(parts[1:] > 0, np.clip(np.round(-2 * np.log2(np.maximum(parts[1:], 1e-300))), 0, LEVELS - 2), LEVELS - 1)
+    return bucket * LEVELS**3 + (level.astype(np.int64) * LEVELS ** np.arange(3)[:, None]).sum(axis=0)
+
+
+def know_frequent(docs: DataFrame) -> Frequent:
+    """What is known of ``docs`` (text, fold) before their n-grams are dealt."""
     counts = stored(count_words(docs), "word-counts")
-    tails = counts.groupBy("tail").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas().to_numpy(np.int64)
-    total, distinct = int(tails[:, 1].sum()), int(tails[:, 2].sum())
-    frequent = counts.where(F.col("n") >= max(2, total * FREQUENT)).toPandas()[["word", "tail", "n"]].to_numpy(np.int64)
-    model = ClassModel(frequent.reshape(-1, 3), tails.reshape(-1, 3), total, distinct)
-    model.fit(*count_trigrams(docs, model))
-    return model, counts
+    sums = counts.agg(*(F.coalesce(x, F.lit(0)) for x in (
+        F.sum("n"), F.sum("kept"), F.count("*"), F.count_if(F.col("kept") > 0)))).first()
+    frequent = counts.where((F.col("n") >= max(2, sums[0] * FREQUENT)) | (F.col("word") == END_HASH)).toPandas()
+    known = Frequent(frequent[["word", "n", "kept"]].to_numpy(np.int64).reshape(-1, 3), np.array(sums[:2]), np.array(sums[2:]))
+    known.pairs = count_top_pairs(docs, known)
+    return known
 
 
 def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -185,57 +306,35 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     words and the end; n_known those seen in training.  A NULL text is empty
     and a NULL id falls into the fold of the empty text.
     """
-    rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST_ID)).alias("doc_id"), fold(F.col(doc_id))
-                       .alias("fold"), F.col(text).alias("text"), F.xxhash64(F.col(text)).alias("text_hash"))
-    model, counts = train(rows.where(F.col("fold") != HELD_OUT).select(
-        "text", (F.col("fold") == DELETED).cast("int").alias("deleted")))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    names = ["doc_id", "text_hash", "held_out", "word", "n", "tokens", "known", "base", "gain"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
-        for batch in batches:
-            ids, folds, hashed = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "fold", "text_hash"))
-            for first, words, hashes, lengths in text_blocks(batch.column("text").to_pylist()):
-                doc = np.repeat(np.arange(len(lengths)), lengths)
-                place = np.minimum(np.searchsorted(m.words, hashes), max(len(m.words) - 1, 0))
-                near = m.words[place] == hashes if len(m.words) else np.zeros(len(hashes), dtype=bool)
-                base = np.log10(np.where(near, m.counts[place], 0) + 1.0) if len(m.words) else np.zeros(len(hashes))
-                per_doc = [np.bincount(doc, x, len(lengths)) for x in (near, base, m.gains[m.trigrams(words, hashes, lengths)])]
-                # one row per text, spread by its hash, then one per rare word of each text
-                rare, n = _pairs(doc[~near], hashes[~near])
-                at = np.append(np.arange(len(lengths)), rare[0]) + first
-                pad = lambda x, kind: np.append(x, np.zeros(len(n))).astype(kind)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
-                    ids[at], hashed[at], folds[at] == HELD_OUT,
-                    np.append(hashed[first:first + len(lengths)], rare[1]), np.append(np.zeros(len(lengths), int), n),
-                    pad(lengths, np.int64), pad(per_doc[0], np.int64), pad(per_doc[1], float), pad(per_doc[2], float))],
-                    names)
-
-    kinds = ["long", "long", "boolean", "long", "long", "long", "long", "double", "double"]
-    parts = rows.mapInArrow(run, ", ".join(map(" ".join, zip(names, kinds))))
-    looked_up = parts.join(counts.select("word", F.col("n").alias("c")), "word", "left")
-    n, c = F.col("n"), F.coalesce("c", F.lit(0))
-    sums = looked_up.groupBy("doc_id", "text_hash", "held_out").agg(
-        F.sum((n == 0).cast("long")).alias("copies"), F.sum("tokens").alias("tokens"),
-        F.sum(F.col("known") + F.when(c > 0, n).otherwise(0)).alias("known"),
-        F.sum(F.col("base") + n * F.log10(c + 1.0)).alias("base"), F.sum("gain").alias("gain"))
-    # rows equal in id and text were summed together; they come apart again here
-    each = {k: F.col(k) / F.col("copies") for k in ("tokens", "known", "base", "gain")}
-    base = each["base"] - each["tokens"] * float(np.log10(model.total + model.distinct + 1))
-    return sums.select(
-        F.nullif("doc_id", F.lit(LAST_ID)).alias("doc_id"), "held_out", each["tokens"].cast("long").alias("n_tokens"),
-        each["known"].cast("long").alias("n_known"), F.lit(model.total).cast("long").alias("train_tokens"),
-        base.alias("base_score"), (base + each["gain"]).alias("score"),
-        F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))).alias("_copy")).drop("_copy")
-
-
-def _pairs(doc: np.ndarray, word: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
-    """Distinct (document, word) pairs and how often each occurs."""
-    order = np.lexsort((word, doc))
-    doc, word = doc[order], word[order]
-    starts = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (word[1:] != word[:-1])))[:len(doc)]
-    return (doc[starts], word[starts]), np.diff(np.append(starts, len(doc)))
+    rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST_ID)).alias("doc_id"),
+                       fold(F.col(doc_id)).alias("fold"), F.col(text).alias("text"))
+    known = know_frequent(rows.where(F.col("fold") != HELD_OUT))
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+    counted = stored(count_ngrams(deal_words(rows, known)), "ngram-counts")
+
+    def cells(table: pa.Table) -> pa.Table:
+        block = Block(table, shared.value)
+        cell, n = np.unique(weight_cells(block.bucket, block.parts), return_counts=True)
+        return pa.table({"cell": cell, "n": n})
+
+    found = counted.where("weigh").groupBy("block").applyInArrow(cells, "cell long, n long").groupBy("cell").agg(
+        F.sum("n").alias("n")).toPandas().to_numpy(np.int64).reshape(-1, 2)
+    weights = learn_weights(found[:, 0], found[:, 1], int(known.distinct[1]))
+    unit = float(np.log10(known.total[0] + known.distinct[0] + 1))
+
+    def score(table: pa.Table) -> pa.Table:
+        block = Block(table, shared.value)
+        mixed = (weights[block.bucket].T * block.parts).sum(axis=0)
+        return pa.table({
+            "doc_id": block.docs, "held_out": block.folds == HELD_OUT, "n_tokens": block.lengths,
+            "n_known": block.per_text(block.one > 0).astype(np.int64),
+            "base_score": block.per_text(np.log10(block.one + 1.0)) - block.lengths * unit,
+            "score": block.per_text(np.log10(mixed))})
+
+    scored = counted.where("not weigh").groupBy("block").applyInArrow(
+        score, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+    return scored.select(F.nullif("doc_id", F.lit(LAST_ID)).alias("doc_id"), "held_out", "n_tokens", "n_known",
+                         F.lit(int(known.total[0])).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from ledgerframe.llm.language_model import CLASSES, ClassModel, score_documents
+from ledgerframe.llm.language_model import BUCKETS, buckets, estimates, score_documents
 
 SCHEMA = "doc_id long, text string, word string, n int"
 
@@ -43,13 +43,30 @@ def test_scores(spark):
 
 def test_class_probabilities_sum_to_one():
     rng = np.random.default_rng(1)
-    frequent = np.stack([np.arange(200), rng.integers(0, 32, 200), rng.integers(5, 99, 200)], axis=1)
-    tails = np.array([[t, frequent[frequent[:, 1] == t, 2].sum() + 7, (frequent[:, 1] == t).sum() + 3] for t in range(32)])
-    model = ClassModel(frequent, tails, int(tails[:, 1].sum()), int(tails[:, 2].sum()))
-    cells = rng.integers(0, CLASSES**3, (2, 5000))
-    model.fit(*[np.bincount(c, minlength=CLASSES**3) for c in cells])
-    after = (10**model.gains).reshape(-1, CLASSES) * model.share
-    assert after.sum(axis=1) == pytest.approx(1)
+    text = rng.integers(0, 12, 400).tolist()
+    one, two, three = Counter(text), Counter(zip(text, text[1:])), Counter(zip(text, text[1:], text[2:]))
+    weights = rng.dirichlet(np.ones(4), BUCKETS)
+    words = [*one, "unseen"]
+    for u, v in [*two, ("unseen", 3), ("unseen", "unseen")]:
+        follow = [[n[k] for k in keys] for n, keys in (
+            (one, words), (two, [(v, w) for w in words]), (three, [(u, v, w) for w in words]))]
+        before = [np.full(len(words), sum(x)) for x in follow[1:]]
+        parts = estimates(*map(np.array, follow), *before, len(text), len(one))
+        assert (weights[buckets(before[1])].T * parts).sum() == pytest.approx(1)
+
+
+def test_words_keep_their_own_context(spark):
+    # made up: "york" follows "new" and "fork" follows "old"; all four are rare beside the other words
+    rng = random.Random(3)
+    filler = lambda n: " ".join(f"w{int(rng.paretovariate(0.6)) % 3000}" for _ in range(n))
+    texts = [f"{filler(40)} {pair} {filler(40)}" for pair in ("new york", "old fork") * 200]
+    ids = [i for i in range(5000) if zlib.crc32(str(i).encode()) % 7 != 2][:len(texts)]
+    asked = [i for i in range(5000, 6000) if zlib.crc32(str(i).encode()) % 7 == 2][:4]
+    rows = [*zip(ids, texts), *zip(asked, ("new york", "new fork", "old fork", "old york"))]
+    got = {r.doc_id: r.score - r.base_score for r in score_documents(
+        spark.createDataFrame([(*r, "x", 1) for r in rows], SCHEMA)).collect()}
+    right, wrong, right_too, wrong_too = (got[i] for i in asked)
+    assert min(right, right_too) > max(wrong, wrong_too) + 1
 
 
 def test_no_documents(spark):

@@ -65,6 +65,11 @@ def pick_winners(rows: DataFrame, *within: str) -> DataFrame:
     ).select(*SILVER_COLUMNS, *within)
 
 
+def with_payment_key(rows: DataFrame) -> DataFrame:
+    """Silver rows that were moved or stored without their payment key."""
+    return rows.select(payment_key(*KEY_COLUMNS).alias("payment_key"), *rows.columns)
+
+
 def full_refresh(owned: DataFrame) -> DataFrame:
     """Silver payments rebuilt from all owned payments."""
     return pick_winners(owned)
@@ -74,12 +79,17 @@ def write_months(df: DataFrame, path: str, mode: str = "overwrite", replace_all:
     """Write silver rows partitioned by payment_month.  Only the months present
     in ``df`` are replaced, unless ``replace_all`` drops all earlier contents.
 
-    The rows are first range-partitioned on (payment_month, payment_key):
+    The rows are first range-partitioned on the month and the payment key:
     each task then holds a contiguous slice of one or two months, so the
     table gets about one file per task instead of one per task and month,
     and a month far larger than the others is still split over many tasks.
+    Rows without a payment key, half of a row's bytes, get it after they have
+    moved; the columns that it is made of deal them.
     """
-    ranged = df.repartitionByRange("payment_month", "payment_key")
+    if "payment_key" in df.columns:
+        ranged = df.repartitionByRange("payment_month", "payment_key")
+    else:
+        ranged = with_payment_key(df.repartitionByRange("payment_month", *KEY_COLUMNS))
     ranged.write.mode(mode).option(
         "partitionOverwriteMode", "static" if replace_all else "dynamic").partitionBy("payment_month").parquet(path)
 
@@ -284,9 +294,10 @@ def repair_months(spark: SparkSession, target_path: str, right: DataFrame) -> Da
     """Bring the stored silver table to the rows of ``right`` and report what each month gained.
 
     Only months that differ are rewritten.  ``right`` must hold every month of
-    the table, as a full refresh of the same payments does.
+    the table, as a full refresh of the same payments does; it may come without payment keys.
     """
-    report = stored(month_repairs(spark.read.parquet(target_path), right), "silver-repairs")
+    keyed = right if "payment_key" in right.columns else with_payment_key(right)
+    report = stored(month_repairs(spark.read.parquet(target_path), keyed), "silver-repairs")
     months = [r.payment_month for r in report.select("payment_month").collect()]  # bounded by the calendar
     if months:
         write_months(right.where(month_filter(months)), target_path)
@@ -296,5 +307,5 @@ def repair_months(spark: SparkSession, target_path: str, right: DataFrame) -> Da
 def backfill(spark: SparkSession, owned: DataFrame, days: DataFrame, target_path: str, audit_path: str) -> None:
     """Write the replayed table, in place of any contents, and its audit rows (one per run day)."""
     table, audit = replay_daily_loads(owned, days)
-    write_months(table, target_path, replace_all=True)
+    write_months(table.drop("payment_key"), target_path, replace_all=True)
     audit.withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(audit_path)

@@ -213,3 +213,11 @@ def test_daily_refresh_is_repeatable_and_quiet_without_arrivals(spark, work_dir)
     assert_same_rows(rows_of_spark(spark.read.parquet(f"{work_dir}/table")), table)
     # A day before any payment arrived.
     assert jobs.daily_risk_refresh(spark, root, dt.date(2000, 1, 1)).count() == 0
+
+
+def test_rows_moved_without_their_key_get_it_back(spark, work_dir):
+    right = inc.full_refresh(_owned(spark, _feeds(spark)))
+    inc.write_months(right.where("product_type = 'mortgage'").drop("payment_key"), f"{work_dir}/t", replace_all=True)
+    assert inc.repair_months(spark, f"{work_dir}/t", right.drop("payment_key")).count() > 0
+    table = spark.read.parquet(f"{work_dir}/t").select(*right.columns)
+    assert_same_rows(rows_of_spark(table), rows_of_spark(right))

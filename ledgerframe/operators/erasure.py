@@ -15,6 +15,7 @@ from ..session import stored
 from ..sources.raw import PAYMENT_FEEDS, RAW_SCHEMAS, Sources
 from ..sources.sinks import read_parquet_or_none
 from .gold import account_products
+from .incremental import with_payment_key
 
 ACCOUNTS = "stg_accounts"
 # Tables of payments without a custkey, cleaned and raw, and the product each holds.
@@ -90,10 +91,12 @@ def erase_customers(
         table, lost = held()
         before = table.count()
         if lost:
-            kept = stored(remaining(name, table, erased, products), f"remaining-{name}")
+            # a payment key, half of a row's bytes, is made again instead of copied
+            kept = stored(remaining(name, table, erased, products).drop("payment_key"), f"remaining-{name}")
+            kept = with_payment_key(kept) if "payment_key" in table.columns else kept
             by = (partitions or {}).get(name, [])
-            (kept.repartitionByRange(*by) if by else kept).write.mode("overwrite").option(
-                "partitionOverwriteMode", "static").partitionBy(*by).parquet(tables[name])
+            # the rows stay in their order, so a partition gets no more files than it had
+            kept.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by).parquet(tables[name])
             table, left = held()
             if left:
                 raise RuntimeError(f"{name} still holds {left} rows of erased customers")

@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from bank_data import rows_of_spark, sf_dir
+from ledgerframe.functions.columns import payment_key
 from ledgerframe.operators import erasure
+from ledgerframe.operators.incremental import KEY_COLUMNS
 from ledgerframe.plans import jobs
 from ledgerframe.plans.models import BankModels
 
@@ -37,3 +39,14 @@ def test_joint_products_stay(spark):
         "*", "custkey acctkey", "1 cc_balance", "1 mortgage_balance", "1 auto_loan_balance")
     gone = erasure.erased_products(accounts, spark.createDataFrame([("A",), ("A",)], "custkey string"))
     assert sorted(rows_of_spark(gone)) == [("credit_card", "c1"), ("credit_card", "c2 ")]
+
+
+def test_first_build_compares_nothing_and_keys_are_not_copied(spark, work_dir, monkeypatch):
+    copied, stored = {}, erasure.stored
+    monkeypatch.setattr(erasure, "stored", lambda df, name: copied.update({name: df.columns}) or stored(df, name))
+    monkeypatch.setattr(erasure, "RemainingSources", None)  # nobody was erased earlier
+    report = {r.table_name: r for r in jobs.erase_customers(spark, sf_dir("odd"), location=f"{work_dir}/bank").collect()}
+    assert report["slv_payments"].rows_erased > 0
+    assert "payment_date" in copied["remaining-slv_payments"] and "payment_key" not in copied["remaining-slv_payments"]
+    table = spark.read.parquet(f"{work_dir}/bank/slv_payments")
+    assert table.where(F.col("payment_key") != payment_key(*KEY_COLUMNS)).isEmpty() and not table.isEmpty()

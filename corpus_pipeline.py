@@ -40,7 +40,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def sequence_packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The training sequences: the token ids of every piece of every document, those
     of one sequence next to each other by offset."""
-    return pack_documents(docs).repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
+    return pack_documents(docs, together=True)
 
 
 STAGES = [

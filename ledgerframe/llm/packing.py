@@ -21,14 +21,17 @@ from __future__ import annotations
 
 import base64
 import os
+import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from ..session import stored
 from .words import LAST_ID
@@ -41,7 +44,7 @@ BUCKET_ROWS = 200_000
 # How the vocabulary's tokenizer splits text before merging, and its one special token.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
-PIECES = "doc_id long, piece int, start long, length long, ids binary"
+PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 
 
 def load_encoder(folder: str):
@@ -69,14 +72,26 @@ def load_encoder(folder: str):
     return encode
 
 
+def small_ids(ids: np.ndarray) -> bytes:
+    """Token ids, all below 65,536, in a third of their bytes, to be stored and moved."""
+    return pa.compress(ids.astype("<u2").tobytes(), codec="zstd", asbytes=True)
+
+
+@F.pandas_udf(BinaryType())
+def whole_ids(small: pd.Series, length: pd.Series) -> pd.Series:
+    """The ``length`` ids that `small_ids` made small, as little-endian unsigned 32-bit ones."""
+    return pd.Series([np.frombuffer(pa.decompress(x, 2 * n, "zstd", asbytes=True), "<u2").astype("<u4").tobytes()
+                      for x, n in zip(small, length)], dtype=object)
+
+
 def token_pieces(docs: DataFrame, tokenizer_folder: str | None = None, doc_id: str = "doc_id", text: str = "text",
                  capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Every document's token ids (its text's, then ``END_ID``) in pieces.
 
     A document of up to ``capacity`` ids is one piece; a longer one is cut so
-    that all pieces but the first are full.  ``ids`` holds little-endian
-    unsigned 32-bit ids.  A NULL text is empty.  ``tokenizer_folder`` defaults
-    to the environment's TOKENIZER_DIR on each executor.
+    that all pieces but the first are full.  ``ids`` holds them small (see
+    `whole_ids`), ``ids_crc32`` is the CRC-32 of the whole ones.  A NULL text is empty.
+    ``tokenizer_folder`` defaults to the environment's TOKENIZER_DIR on each executor.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = load_encoder(tokenizer_folder or os.environ["TOKENIZER_DIR"])
@@ -85,8 +100,8 @@ def token_pieces(docs: DataFrame, tokenizer_folder: str | None = None, doc_id: s
             for doc, body in zip(batch["doc_id"], batch["text"]):
                 ids = np.append(encode(body), np.uint32(END_ID)).astype("<u4")
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids), capacity), len(ids)]
-                rows += [(doc, i, a, b - a, ids[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
+                rows += [(doc, i, a, b - a, zlib.crc32(ids[a:b]), small_ids(ids[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
 
     rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST_ID)).alias("doc_id"),
                        F.coalesce(F.col(text), F.lit("")).alias("text"))
@@ -265,18 +280,22 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
 
 
 def pack_documents(docs: DataFrame, tokenizer_folder: str | None = None, doc_id: str = "doc_id", text: str = "text",
-                   capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+                   capacity: int = SEQUENCE_TOKENS, together: bool = False) -> DataFrame:
     """Every piece of every document with its token ids and its place.
 
     ``sequence_id`` and ``offset`` say where the piece's ``ids`` go: a sequence
-    is the ids of its pieces joined by offset, without gaps.  ``ids`` is as
-    ``token_pieces`` gives it, ``ids_crc32`` its CRC-32.  Each repeated row is
-    packed on its own.
+    is the ids of its pieces joined by offset, without gaps.  ``ids`` holds
+    little-endian unsigned 32-bit ids, ``ids_crc32`` is their CRC-32.  Each
+    repeated row is packed on its own.  With ``together``, the pieces of one
+    sequence are next to each other by offset.
     """
-    pieces = token_pieces(docs, tokenizer_folder, doc_id, text, capacity).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = token_pieces(docs, tokenizer_folder, doc_id, text, capacity)
     known = stored(pieces.withColumn("row", F.monotonically_increasing_id()), "token-pieces")
-    return known.join(place_pieces(known.drop("ids"), capacity), "row").select(
-        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
+    packed = known.join(place_pieces(known.drop("ids"), capacity), "row")
+    if together:
+        packed = packed.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset",
+                         whole_ids("ids", "length").alias("ids"))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
+from ledgerframe.llm import packing
 from ledgerframe.llm.packing import load_encoder, pack_documents, plan_sequences
 
 SCHEMA = "doc_id long, text string, length int, rank string"
@@ -91,5 +92,17 @@ def test_documents_are_packed_whole(spark):
     assert all(len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32 for r in got)
 
 
+def test_ids_are_stored_small_and_given_whole(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(packing, "stored", lambda df, name: kept.append(df.cache()) or kept[-1])
+    docs = spark.createDataFrame([(i, f"{i} is one of many numbers " * 300, 1, "x") for i in range(20)], SCHEMA)
+    got = pack_documents(docs, together=True).collect()
+    assert all(zlib.crc32(r.ids) == r.ids_crc32 and len(r.ids) == 4 * r.length for r in got)
+    places = [(r.sequence_id, r.offset) for r in got]
+    starts = [s for i, (s, _) in enumerate(places) if not i or places[i - 1][0] != s]
+    assert len(starts) == len(set(starts)) and all(a[0] != b[0] or a[1] < b[1] for a, b in zip(places, places[1:]))
+    assert sum(len(r.ids) for r in kept[0].collect()) < 2 * sum(r.length for r in got)
+
+
 def test_no_documents(spark):
     assert pack_documents(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -9,6 +9,7 @@ from ledgerframe.operators import erasure
 from ledgerframe.operators.incremental import KEY_COLUMNS
 from ledgerframe.plans import jobs
 from ledgerframe.plans.models import BankModels
+from ledgerframe.sources.raw import RAW_SCHEMAS
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
@@ -42,11 +43,18 @@ def test_joint_products_stay(spark):
 
 
 def test_first_build_compares_nothing_and_keys_are_not_copied(spark, work_dir, monkeypatch):
+    rows = {
+        "bank_customer": [{"custkey": "177"}, {"custkey": "2"}],
+        "bank_account": [{"custkey": k, "acctkey": k, "cc_number": f"c{k}"} for k in ("177", "2")],
+        "credit_card_payment": [{"cc_number": c, "payment_date": "2026-1-5"} for c in ("c177", "c2", "c2")]}
+    for name, schema in RAW_SCHEMAS.items():
+        spark.createDataFrame(rows.get(name, []), schema).write.parquet(f"{work_dir}/{name}.parquet")
     copied, stored = {}, erasure.stored
     monkeypatch.setattr(erasure, "stored", lambda df, name: copied.update({name: df.columns}) or stored(df, name))
     monkeypatch.setattr(erasure, "RemainingSources", None)  # nobody was erased earlier
-    report = {r.table_name: r for r in jobs.erase_customers(spark, sf_dir("odd"), location=f"{work_dir}/bank").collect()}
-    assert report["slv_payments"].rows_erased > 0
+    report = {r.table_name: r for r in jobs.erase_customers(spark, work_dir, location=f"{work_dir}/bank").collect()}
+    assert tuple(report["slv_payments"])[1:] == (2, 1, 1)
+    assert tuple(report["stg_credit_card_payments"])[1:] == (3, 1, 2)
     assert "payment_date" in copied["remaining-slv_payments"] and "payment_key" not in copied["remaining-slv_payments"]
-    table = spark.read.parquet(f"{work_dir}/bank/slv_payments")
-    assert table.where(F.col("payment_key") != payment_key(*KEY_COLUMNS)).isEmpty() and not table.isEmpty()
+    left = spark.read.parquet(f"{work_dir}/bank/slv_payments").withColumn("again", payment_key(*KEY_COLUMNS)).collect()
+    assert [(r.custkey, r.payment_key) for r in left] == [("2", left[0].again)]

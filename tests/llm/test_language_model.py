@@ -8,7 +8,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerframe.llm import language_model
 from ledgerframe.llm.language_model import BUCKETS, buckets, estimates, score_documents
 
 SCHEMA = "doc_id long, text string, word string, n int"
@@ -69,5 +71,26 @@ def test_words_keep_their_own_context(spark):
     assert min(right, right_too) > max(wrong, wrong_too) + 1
 
 
+def test_little_is_stored_and_moved(spark, monkeypatch):
+    rng = random.Random(5)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.6)) % 30_000}" for _ in range(500)) for _ in range(400)]
+    sizes = {}
+
+    def size(step):
+        def measured(*args):
+            found = step(*args)
+            binary = [F.octet_length(c) for c, kind in found.dtypes if kind == "binary"]
+            sizes[step.__name__] = sum(map(sum, found.select(*binary).collect()))
+            return found
+        return measured
+
+    for name in ("encode_texts", "deal_ngrams", "count_ngrams"):
+        monkeypatch.setattr(language_model, name, size(getattr(language_model, name)))
+    scored = score_documents(spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], SCHEMA).coalesce(1))
+    assert sum(sizes.values()) < 12 * 501 * len(texts)  # bytes for each word
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1, "only counts move to the texts"
+
+
 def test_no_documents(spark):
     assert score_documents(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -35,6 +35,7 @@ from .words import LAST_ID
 SHINGLE_WORDS, PERCENT = 5, 80
 SAMPLE = 3  # one shingle in so many is counted first
 BLOCK_SHINGLES = 1 << 22  # in one task's inverted lists
+MARKS = 1 << 24  # bits of the map that finds documents before their texts move
 
 
 def shingle_set(text: str | None, words: int = SHINGLE_WORDS) -> np.ndarray:
@@ -84,6 +85,18 @@ def _without_loners(sets: DataFrame, shingles: str) -> DataFrame:
     return stored(keys.join(alone, F.col("key") == F.col("_key"), "left").where(few).select("key"), "shingle-kept")
 
 
+def _marked(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` (doc_id, text_hash, text) without most of those that are not ``wanted`` (_id, _text).
+
+    Each wanted row sets one of `MARKS` bits.  The bits are broadcast, however many rows
+    are wanted, so other texts stay where they are; a few of them share a bit and are kept."""
+    mark = lambda *columns: F.pmod(F.xxhash64(*columns), F.lit(MARKS))
+    bits = wanted.select(mark("_id", "_text").alias("mark")).groupBy(F.expr("mark div 64").alias("_slot")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(mark % 64 as int)))").alias("_bits"))
+    found = rows.withColumn("_mark", mark("doc_id", "text_hash")).join(F.broadcast(bits), F.expr("_mark div 64 = _slot"))
+    return found.where(F.getbit("_bits", F.col("_mark") % 64) == 1).select(rows.columns)
+
+
 def _full_sets(docs: DataFrame, classes: DataFrame, doc_id: str, text: str) -> DataFrame:
     """``key``, ``n`` and all ``shingles`` of each of ``classes`` (key, n, first), read from its first document, once per copy of that row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,7 +106,7 @@ def _full_sets(docs: DataFrame, classes: DataFrame, doc_id: str, text: str) -> D
                                              ["key", "n", "shingles"])
 
     first = classes.select("key", "n", F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_text"))
-    rows = _rows(docs, doc_id, text).join(first, (F.col("doc_id") == F.col("_id")) & (F.col("text_hash") == F.col("_text")))
+    rows = _marked(_rows(docs, doc_id, text), first).join(first, (F.col("doc_id") == F.col("_id")) & (F.col("text_hash") == F.col("_text")))
     return rows.select("key", "n", "text").mapInArrow(run, "key long, n long, shingles array<long>")
 
 
@@ -212,7 +225,6 @@ def overlap_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     classes = stored(sets.where("n > 0").groupBy("key").agg(
         F.min(F.struct("doc_id", "text_hash")).alias("first"), F.first("n").alias("n")), "shingle-classes")
     kept = _without_loners(sets.where("n > 0").select("key", "n", "sample"), "sample")
-    # stored first, so that few classes are broadcast and the texts stay where they are
     chosen = stored(classes.join(kept, "key"), "shingle-chosen")
     whole = stored(_full_sets(docs, chosen, doc_id, text), "shingle-wholes")
     if whole.count() > chosen.count():  # rows repeated whole give their set again

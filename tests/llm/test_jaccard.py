@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from ledgerframe.llm import jaccard
 from ledgerframe.llm.jaccard import overlap_groups
 
@@ -63,3 +65,20 @@ def test_repeated_rows_and_missing_ids(spark):
     got = sorted(map(tuple, overlap_groups(spark.createDataFrame(rows, SCHEMA)).collect()), key=repr)
     assert got == sorted([(5, 3, 5), (5, 3, 5), (None, 3, 5), (None, 0, None), (7, 0, 7), (7, 0, 7)], key=repr)
     assert overlap_groups(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_texts_without_partners_do_not_move(spark):
+    docs = spark.createDataFrame([(i, f"a b c d e {i}", 1, "") for i in range(2000)], SCHEMA)
+    rows = jaccard._rows(docs, "doc_id", "text")
+    classes = rows.where("doc_id < 20").select(
+        F.col("doc_id").alias("key"), F.lit(2).cast("long").alias("n"), F.struct("doc_id", "text_hash").alias("first"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were too many classes to broadcast
+    try:
+        whole = jaccard._full_sets(docs, classes, "doc_id", "text")
+        assert "BroadcastHashJoin" in whole._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.key for r in whole.collect()) == list(range(20))
+        wanted = classes.select(F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_text"))
+        assert 20 <= jaccard._marked(rows, wanted).count() < 25
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
